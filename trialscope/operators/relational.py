@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialscope.session import ensure_checkpoint_dir
 
 
 def _cols(cols: Iterable[Column | str]) -> list[Column]:
@@ -148,21 +147,21 @@ def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N without gaps in ``order_by`` order, without one-task windows.
 
-    The rows are range-partitioned on the sort keys and sorted within each
-    partition, so partition order is key order. That layout is checkpointed to
-    the shared checkpoint folder (fixing the sampled range boundaries and
-    surviving executor loss), each row's position inside its partition is read
-    off a monotonically increasing id, and the row counts of all earlier
-    partitions, a table of one row per partition, are broadcast and added.
+    The rows are range-partitioned on the sort keys into an explicit number of
+    partitions and sorted within each, so partition order is key order. Each
+    row's position inside its partition is read off a monotonically
+    increasing id, and the row counts of all earlier partitions (a table of
+    one row per partition) are broadcast and added. Both branches read the
+    same range exchange, which Spark computes once and reuses; adaptive
+    execution never coalesces a shuffle with an explicit partition count, so
+    partition ids agree between the branches.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = _cols(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .withColumn("__mid", F.monotonically_increasing_id()))
     counts = laid_out.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__off"))
