@@ -419,3 +419,150 @@ def cohort_detail_extract_job(spark: SparkSession, root: str, out: str | None =
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables, stating what
+# each cohort job returns; tests compare the jobs with them.
+
+COHORT_CTES = """
+WITH sel AS (
+  SELECT DISTINCT t.nct_id, t.atc_7, t.a, t.b, t.enrollment, t.conditions, t.nct_id_link,
+         t.official_title, t.comparator
+  FROM trials t
+  WHERE t.wider_grouping IN ('A10B ORAL GLUCOSE REGULATORS', 'R03A INHALED ADRENERGIC AGENTS',
+                             'R03B OTHER INHALED AIRWAY AGENTS', 'R03D SYSTEMIC AIRWAY AGENTS')
+    AND t.comparator IN ('plac_stnd', 'poss_plac_stnd', 'undefined')
+    AND EXISTS (SELECT 1 FROM conditions_lkp c WHERE c.nct_id = t.nct_id
+                AND c.mesh_broad_label IN ('Lung Diseases, Obstructive', 'Diabetes Mellitus, Type 1',
+                                           'Diabetes Mellitus, Type 2', 'Diabetes Mellitus'))
+), simp AS (
+  SELECT DISTINCT nct_id, atc_7, a, b, enrollment,
+    CASE WHEN contains(conditions, 'Diabetes Mellitus, Type 2') THEN 'Diabetes Mellitus, Type 2'
+         WHEN contains(conditions, 'Pulmonary Disease, Chronic Obstructive') THEN 'Pulmonary Disease, Chronic Obstructive'
+         WHEN contains(conditions, 'Asthma') THEN 'Asthma' END AS conditions,
+    nct_id_link, official_title, comparator
+  FROM sel WHERE conditions IS NOT NULL AND conditions <> 'Diabetes Mellitus, Type 1'
+), dec AS (
+  SELECT DISTINCT subject AS nct_id, decision FROM review_log WHERE kind = 'comparator'
+), res_all AS (
+  SELECT s.nct_id, s.atc_7, s.b, s.enrollment, s.conditions, s.nct_id_link, s.official_title,
+    CASE WHEN s.comparator = 'undefined' THEN
+      CASE WHEN EXISTS (SELECT 1 FROM dec d WHERE d.nct_id = s.nct_id
+                        AND d.decision IN ('placebo', 'standard care')) THEN 'plac_stnd' ELSE 'head to head' END
+    ELSE s.comparator END AS comparator
+  FROM simp s
+  WHERE s.conditions IN ('Diabetes Mellitus, Type 2', 'Diabetes Mellitus, Type 1', 'Diabetes Mellitus')
+    AND NOT EXISTS (SELECT 1 FROM dec d WHERE d.nct_id = s.nct_id
+                    AND d.decision IN ('non randomised comparison', 'delivery method', 'timing study'))
+), res AS (
+  SELECT * FROM res_all WHERE comparator = 'plac_stnd'
+), arm_rows AS (
+  SELECT nct_id, arms FROM (SELECT DISTINCT nct_id, number_of_arms AS arms FROM studies
+                            WHERE number_of_arms IS NOT NULL)
+  UNION ALL
+  SELECT nct_id, arms FROM (SELECT DISTINCT subject AS nct_id, arms_looked_up AS arms FROM review_log
+                            WHERE kind = 'comparator' AND arms_looked_up IS NOT NULL)
+), attached AS (
+  SELECT r.*, a.arms FROM res r JOIN arm_rows a ON a.nct_id = r.nct_id
+), drug_name AS (
+  SELECT code, arg_min(name, line_no) AS drug_class FROM atc_names WHERE kind = 'drug' GROUP BY code
+), title_name AS (
+  SELECT code, arg_min(name, line_no) AS title FROM atc_names WHERE kind = 'title' GROUP BY code
+), sized AS (
+  SELECT a.nct_id, a.b AS drug, a.atc_7 AS atc,
+    CAST(CASE WHEN a.arms <> 0 THEN trunc(a.enrollment / a.arms) END AS INTEGER) AS n_per_grp,
+    substr(a.atc_7, 1, 5) AS atc_5, n.drug_class
+  FROM attached a JOIN drug_name n ON n.code = substr(a.atc_7, 1, 5)
+), split AS (
+  SELECT DISTINCT * FROM (
+    SELECT s.nct_id, d.decision AS a, s.b, s.atc_7, CAST(NULL AS VARCHAR) AS atc_7_a, 'plac_stnd' AS comparator
+    FROM simp s JOIN dec d ON d.nct_id = s.nct_id WHERE d.decision IN ('placebo', 'standard care')
+    UNION ALL
+    SELECT s.nct_id, d.decision AS a, s.b, s.atc_7, n.code AS atc_7_a, 'drug_class_not_compared'
+    FROM simp s JOIN dec d ON d.nct_id = s.nct_id
+    JOIN atc_names n ON n.kind = 'drug' AND n.name = d.decision
+    WHERE d.decision NOT IN ('placebo', 'standard care', 'non randomised comparison', 'delivery method',
+                             'timing study'))
+), split_lvl AS (
+  SELECT *, CASE WHEN substr(atc_7, 1, 7) = substr(atc_7_a, 1, 7) THEN 3
+                 WHEN substr(atc_7, 1, 5) = substr(atc_7_a, 1, 5) THEN 2
+                 WHEN substr(atc_7, 1, 4) = substr(atc_7_a, 1, 4) THEN 1 ELSE 0 END AS lvl
+  FROM split WHERE comparator = 'drug_class_not_compared'
+), expanded AS (
+  SELECT DISTINCT t.nct_id, t.atc_7, t.a, t.b, t.enrollment, c.condition_preferred AS condition, t.comparator
+  FROM trials t JOIN conditions_lkp c ON c.nct_id = t.nct_id
+  WHERE c.condition_preferred IN ('Arthritis, Rheumatoid', 'Arthritis, Psoriatic', 'Spondylitis, Ankylosing',
+                                  'Psoriasis')
+    AND t.comparator IN ('plac_stnd', 'poss_plac_stnd', 'undefined')
+)
+"""
+
+SIMILARITY_CASE = """CASE max(lvl) WHEN 3 THEN 'same_drug' WHEN 2 THEN 'same_5' WHEN 1 THEN 'same_4'
+                          ELSE 'diff_class' END"""
+
+SELECT_COHORT_SQL = COHORT_CTES + "SELECT * FROM sel"
+SIMPLIFY_CONDITIONS_SQL = COHORT_CTES + "SELECT * FROM simp"
+COMPARATOR_REVIEW_EXPORT_SQL = COHORT_CTES + """
+SELECT DISTINCT nct_id, official_title, nct_id_link, a, b, comparator FROM simp
+WHERE comparator IN ('undefined', 'poss_plac_stnd')"""
+SPLIT_REVIEWED_SQL = COHORT_CTES + "SELECT * FROM split"
+CLASSIFY_COMPARATOR_SQL = COHORT_CTES + f"""
+SELECT DISTINCT s.nct_id, s.a, s.b, s.atc_7, g.comparator
+FROM split_lvl s JOIN (SELECT a, {SIMILARITY_CASE} AS comparator FROM split_lvl GROUP BY a) g ON g.a = s.a"""
+CLASSIFY_COMPARATOR_PER_TRIAL_SQL = COHORT_CTES + f"""
+SELECT DISTINCT s.nct_id, s.a, s.b, s.atc_7, g.comparator
+FROM split_lvl s JOIN (SELECT nct_id, a, {SIMILARITY_CASE} AS comparator FROM split_lvl GROUP BY nct_id, a) g
+  ON g.a = s.a AND g.nct_id = s.nct_id"""
+RESOLVE_COMPARATORS_SQL = COHORT_CTES + "SELECT * FROM res"
+ATTACH_ARMS_SQL = COHORT_CTES + "SELECT * FROM attached"
+SIZE_ARMS_SQL = COHORT_CTES + "SELECT * FROM sized"
+CLASS_SUMMARY_SQL = COHORT_CTES + """
+SELECT 'overall' AS level, NULL::VARCHAR AS atc_5, NULL::VARCHAR AS drug_class, NULL::VARCHAR AS drug,
+       NULL::VARCHAR AS atc, count(DISTINCT drug_class)::BIGINT AS classes, count(DISTINCT drug)::BIGINT AS drugs,
+       count(*)::BIGINT AS trials,
+       CASE WHEN count(n_per_grp) = count(*) THEN coalesce(sum(2 * n_per_grp), 0) END::BIGINT AS participants
+FROM sized
+UNION ALL
+SELECT 'class', atc_5, drug_class, NULL, NULL, NULL, count(DISTINCT drug), count(*),
+       CASE WHEN count(n_per_grp) = count(*) THEN sum(2 * n_per_grp) END::BIGINT
+FROM sized GROUP BY atc_5, drug_class
+UNION ALL
+SELECT 'drug', atc_5, drug_class, drug, atc, NULL, NULL, count(*),
+       CASE WHEN count(n_per_grp) = count(*) THEN sum(2 * n_per_grp) END::BIGINT
+FROM sized GROUP BY atc_5, drug_class, drug, atc"""
+CLASS_LEVEL_SUMMARY_SQL = COHORT_CTES + """
+SELECT atc_5, drug_class, count(DISTINCT drug)::BIGINT AS drugs, count(*)::BIGINT AS trials,
+       CASE WHEN count(n_per_grp) = count(*) THEN sum(2 * n_per_grp) END::BIGINT AS participants
+FROM sized GROUP BY atc_5, drug_class"""
+COVERAGE_AUDIT_SQL = COHORT_CTES + """
+, ids AS (SELECT DISTINCT nct_id FROM res)
+SELECT nct_id, 'imputed_enrollment' AS issue FROM ids i
+WHERE EXISTS (SELECT 1 FROM studies s WHERE s.nct_id = i.nct_id
+              AND (s.enrollment_type IS NULL OR s.enrollment_type <> 'Actual'))
+UNION ALL
+SELECT nct_id, 'no_arm_count' FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM studies s WHERE s.nct_id = i.nct_id AND s.number_of_arms IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM review_log r WHERE r.kind = 'comparator' AND r.subject = i.nct_id
+                  AND r.arms_looked_up IS NOT NULL)
+UNION ALL
+SELECT nct_id, 'no_planned_outcome' FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM design_outcomes d WHERE d.nct_id = i.nct_id)
+UNION ALL
+SELECT nct_id, 'no_study_record' FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM studies s WHERE s.nct_id = i.nct_id)"""
+EXPAND_COHORT_BY_CONDITION_SQL = COHORT_CTES + "SELECT * FROM expanded"
+ARM_COUNT_HISTOGRAM_SQL = COHORT_CTES + """
+SELECT s.number_of_arms AS arms, count(DISTINCT s.nct_id)::BIGINT AS trials
+FROM studies s WHERE s.number_of_arms IS NOT NULL AND s.nct_id IN (SELECT nct_id FROM expanded)
+GROUP BY s.number_of_arms"""
+DESIGN_COUNTS_SQL = COHORT_CTES + """
+SELECT intervention_model, count(DISTINCT nct_id)::BIGINT AS trials FROM studies
+WHERE intervention_model IS NOT NULL AND nct_id IN (SELECT nct_id FROM sized)
+GROUP BY intervention_model"""
+COHORT_DETAIL_EXTRACT_SQL = COHORT_CTES + """
+, ids AS (SELECT DISTINCT nct_id FROM expanded)
+SELECT 'studies' AS table_name, count(*)::BIGINT AS rows FROM studies WHERE nct_id IN (SELECT nct_id FROM ids)
+UNION ALL SELECT 'outcomes', count(*) FROM outcomes WHERE nct_id IN (SELECT nct_id FROM ids)
+UNION ALL SELECT 'outcome_analyses', count(*) FROM outcome_analyses WHERE nct_id IN (SELECT nct_id FROM ids)
+UNION ALL SELECT 'design_outcomes', count(*) FROM design_outcomes WHERE nct_id IN (SELECT nct_id FROM ids)"""

@@ -53,3 +53,13 @@ def comparison_network_components_job(spark: SparkSession, root: str) -> DataFra
 
 def placebo_distance_job(spark: SparkSession, root: str) -> DataFrame:
     return placebo_distance(RegistryTables(spark, root).trials)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over a view named after the trials table.
+
+DRUG_COMPARISON_PAIRS_SQL = r"""
+WITH r AS (SELECT b, regexp_replace(regexp_replace(lower(a), '\s+', ' ', 'g'), '^ | $', '', 'g') AS comparator,
+                  nct_id, max(enrollment) AS enrollment
+           FROM trials WHERE a IS NOT NULL GROUP BY ALL)
+SELECT b, comparator, count(*)::BIGINT AS trials, sum(enrollment)::BIGINT AS participants FROM r GROUP BY b, comparator"""

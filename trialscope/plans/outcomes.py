@@ -45,7 +45,7 @@ def hba1c_flag_crosstab(flags: DataFrame) -> DataFrame:
 def outcomes_without_hba1c(outcomes: DataFrame, pattern: str = P.HBA1C_PATTERN) -> DataFrame:
     """Every outcome of trials that report no HbA1c outcome."""
     with_h = outcomes.where(is_hba1c("title", pattern)).select("nct_id")
-    return outcomes.join(with_h, "nct_id", "left_anti")
+    return outcomes.join(with_h, "nct_id", "left_anti").select(*outcomes.columns)
 
 
 def longest_followup(outcomes: DataFrame, legacy: bool = True,
@@ -220,3 +220,109 @@ def endpoint_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def outcome_result_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     return outcome_result_gaps(t.outcomes, t.outcome_measurements)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables.
+
+HBA1C_CTES = """
+WITH h AS (
+  SELECT *, regexp_matches(lower(title), 'a1c|glycos') AS is_h,
+         regexp_matches(lower(title), 'a1c|glycos') AND contains(lower(title), 'change')
+           AND contains(lower(title), 'baseline') AS is_change
+  FROM outcomes
+), flags AS (
+  SELECT nct_id, coalesce(bool_or(is_h), false) AS hba1c,
+         CASE WHEN bool_or(is_h AND outcome_type = 'Primary') THEN true
+              WHEN count(*) > count(is_h AND outcome_type = 'Primary') THEN NULL ELSE false END AS hba1c_primary
+  FROM h GROUP BY nct_id
+), run AS (
+  SELECT *, regexp_extract(time_frame, '([0-9]+)[^0-9]*$', 1) AS digits FROM h
+  WHERE is_change AND param_type = 'Mean' AND dispersion_type = 'Standard Deviation'
+), weeks AS (
+  SELECT *, CASE WHEN digits <> '' THEN
+              CASE WHEN rtrim(digits, '0') = '' THEN 0 ELSE TRY_CAST(rtrim(digits, '0') AS INTEGER) END END AS week,
+            CASE WHEN digits <> '' THEN TRY_CAST(digits AS INTEGER) END AS week_true
+  FROM run
+), chosen AS (
+  SELECT nct_id, id, title, time_frame, week FROM (
+    SELECT *, row_number() OVER (PARTITION BY nct_id ORDER BY week DESC NULLS LAST, id) AS rn FROM weeks)
+  WHERE rn = 1
+), chosen_true AS (
+  SELECT nct_id, id, title, time_frame, week_true AS week FROM (
+    SELECT *, row_number() OVER (PARTITION BY nct_id ORDER BY week_true DESC NULLS LAST, id) AS rn FROM weeks)
+  WHERE rn = 1
+)
+"""
+
+SUMMARY_SELECT = """
+SELECT count(v)::BIGINT AS n, (count(*) - count(v))::BIGINT AS n_null, avg(v) AS mean, stddev_samp(v) AS sd,
+       quantile_cont(v, 0.0) AS q00, quantile_cont(v, 0.1) AS q10, quantile_cont(v, 0.25) AS q25,
+       quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, quantile_cont(v, 0.9) AS q90,
+       quantile_cont(v, 1.0) AS q100
+"""
+
+HBA1C_OUTCOME_FLAGS_SQL = HBA1C_CTES + "SELECT * FROM flags"
+HBA1C_FLAG_CROSSTAB_SQL = HBA1C_CTES + """
+SELECT hba1c, hba1c_primary, count(*)::BIGINT AS trials FROM flags GROUP BY hba1c, hba1c_primary"""
+OUTCOMES_WITHOUT_HBA1C_SQL = HBA1C_CTES + """
+SELECT * FROM outcomes WHERE nct_id NOT IN (SELECT nct_id FROM h WHERE is_h)"""
+LONGEST_FOLLOWUP_SQL = HBA1C_CTES + "SELECT * FROM chosen"
+LONGEST_FOLLOWUP_CORRECTED_SQL = HBA1C_CTES + "SELECT * FROM chosen_true"
+DISPERSION_SUMMARY_SQL = HBA1C_CTES + """
+, per AS (
+  SELECT nct_id, CASE WHEN count(dispersion_value_num) = count(*) THEN avg(dispersion_value_num) END AS v
+  FROM outcome_measurements WHERE outcome_id IN (SELECT id FROM chosen) GROUP BY nct_id)
+""" + SUMMARY_SELECT + " FROM per"
+EFFECT_SUMMARY_SQL = HBA1C_CTES + """
+, per AS (
+  SELECT nct_id, avg(param_value) AS v FROM outcome_analyses
+  WHERE outcome_id IN (SELECT id FROM h WHERE is_change) GROUP BY nct_id HAVING avg(param_value) IS NOT NULL)
+""" + SUMMARY_SELECT + " FROM per"
+OUTCOME_RESULT_GAPS_SQL = """
+SELECT o.nct_id, o.id AS outcome_id, count(m.id)::BIGINT AS measurements
+FROM outcomes o LEFT JOIN outcome_measurements m ON m.outcome_id = o.id
+GROUP BY o.nct_id, o.id HAVING count(m.param_value_num) = 0"""
+
+
+def _cardio_sql(tail: str) -> str:
+    from trialscope.plans.cohort import COHORT_CTES
+    return COHORT_CTES + r"""
+, est AS (SELECT DISTINCT nct_id FROM sized WHERE atc_5 IN ('A10BH', 'A10BJ', 'A10BK'))
+, orows AS (
+  SELECT 0 AS source, id, nct_id, outcome_type, title, description FROM outcomes
+  WHERE nct_id IN (SELECT nct_id FROM est)
+  UNION ALL
+  SELECT 1, id, nct_id, outcome_type, measure, description FROM design_outcomes
+  WHERE nct_id IN (SELECT nct_id FROM est))
+, flagged AS (
+  SELECT *, regexp_matches(title, '\b(cardio|myocard|mace|cv|heart|coronar|ischaemic)')
+            OR regexp_matches(description, '\b(cardio|myocard|mace|cv|heart|coronar|ischaemic)') AS cv
+  FROM orows)
+, tiers0 AS (
+  SELECT nct_id,
+    CASE WHEN bool_or(lower(outcome_type) = 'primary') THEN true
+         WHEN count(*) > count(lower(outcome_type) = 'primary') THEN NULL ELSE false END AS "primary",
+    CASE WHEN bool_or(lower(outcome_type) = 'secondary') THEN true
+         WHEN count(*) > count(lower(outcome_type) = 'secondary') THEN NULL ELSE false END AS secondary,
+    CASE WHEN bool_or(lower(outcome_type) = 'other') THEN true
+         WHEN count(*) > count(lower(outcome_type) = 'other') THEN NULL ELSE false END AS other
+  FROM flagged WHERE cv AND NOT contains(title, 'Change From Baseline') GROUP BY nct_id)
+, tiers AS (
+  SELECT nct_id, "primary",
+    CASE WHEN "primary" THEN false WHEN "primary" IS NULL THEN NULL ELSE secondary END AS secondary, other
+  FROM tiers0)
+""" + tail
+
+
+OUTCOME_CATALOGUE_SQL = _cardio_sql("""
+SELECT cv, title, arg_min(description, (source, id)) AS description FROM flagged GROUP BY title, cv""")
+ENDPOINT_TIERS_SQL = _cardio_sql("SELECT * FROM tiers")
+ENDPOINT_SUMMARY_SQL = _cardio_sql("""
+, d AS (
+  SELECT DISTINCT s.atc_5, s.drug, s.nct_id IN (SELECT nct_id FROM tiers WHERE "primary" OR secondary) AS mace,
+         2 * CAST(s.n_per_grp AS BIGINT) AS participants
+  FROM sized s WHERE s.atc_5 IN ('A10BH', 'A10BJ', 'A10BK') AND s.nct_id IN (SELECT nct_id FROM sponsors))
+SELECT atc_5, coalesce(mace, false) AS mace, count(*)::BIGINT AS trials, count(DISTINCT drug)::BIGINT AS drugs,
+       CASE WHEN count(participants) = count(*) THEN sum(participants) END::BIGINT AS participants
+FROM d GROUP BY atc_5, coalesce(mace, false)""")

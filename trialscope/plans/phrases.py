@@ -52,3 +52,25 @@ def frequent_ngrams_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_bigram_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_bigram_counts(RegistryTables(spark, root).design_outcomes)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables.
+
+NGRAM_CTES = r"""
+WITH texts AS (SELECT DISTINCT measure AS text FROM design_outcomes WHERE measure IS NOT NULL),
+w AS (SELECT regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+') AS ws FROM texts),
+g AS (
+  SELECT n AS ngrams, array_to_string(ws[i:i + n - 1], ' ') AS mygram
+  FROM w, range(2, 9) r(n), range(1, 100000) s(i)
+  WHERE i + n - 1 <= len(ws)),
+c AS (SELECT ngrams, mygram, count(*) AS n FROM g GROUP BY ngrams, mygram),
+tot AS (SELECT ngrams, sum(n) AS total FROM c GROUP BY ngrams)
+"""
+
+FREQUENT_NGRAMS_SQL = NGRAM_CTES + """
+SELECT c.ngrams::INTEGER AS ngrams, c.mygram, c.n::BIGINT AS n, c.n / tot.total AS m
+FROM c JOIN tot USING (ngrams) WHERE c.n > 10"""
+APPROX_BIGRAM_COUNTS_SQL = NGRAM_CTES + """
+SELECT mygram, n::BIGINT AS n_est FROM c
+WHERE ngrams = 2 AND n >= (SELECT total FROM tot WHERE ngrams = 2) * 0.00075"""

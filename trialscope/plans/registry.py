@@ -99,3 +99,32 @@ def approx_trials_per_class_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_enrollment_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_enrollment_quantiles(RegistryTables(spark, root).trials)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables.
+
+CONDITION_CLASS_COUNTS_SQL = """
+SELECT c.condition_preferred, t.atc_3, t.comparator, count(DISTINCT t.nct_id)::BIGINT AS trials
+FROM trials t JOIN conditions_lkp c ON c.nct_id = t.nct_id GROUP BY ALL"""
+REPOSITORY_COVERAGE_BY_CLASS_SQL = """
+SELECT atc_3, count(DISTINCT nct_id)::BIGINT AS trials,
+       count(DISTINCT nct_id) FILTER (WHERE nct_id IN (SELECT nct_id FROM repo_listings))::BIGINT AS listed,
+       count(DISTINCT nct_id) FILTER (WHERE nct_id IN (SELECT nct_id FROM repo_listings))
+         / count(DISTINCT nct_id) AS share
+FROM trials GROUP BY atc_3"""
+LISTING_LAG_BY_REPOSITORY_SQL = """
+WITH l AS (SELECT DISTINCT ON (listing_id) * FROM repo_listings),
+j AS (SELECT l.repository, l.nct_id,
+             date_diff('day', s.first_received_date, CAST(timezone('UTC', l.listed_at) AS DATE)) AS lag
+      FROM l JOIN studies s ON s.nct_id = l.nct_id)
+SELECT repository, count(*)::BIGINT AS listings, count(DISTINCT nct_id)::BIGINT AS trials,
+       quantile_cont(lag, 0.5) AS median_lag, quantile_cont(lag, 0.9) AS p90_lag
+FROM j GROUP BY repository"""
+ENROLLMENT_BY_CLASS_SQL = """
+WITH t AS (SELECT DISTINCT atc_5, nct_id, enrollment FROM trials)
+SELECT atc_5, count(DISTINCT nct_id)::BIGINT AS trials,
+       count(DISTINCT nct_id) FILTER (WHERE enrollment IS NULL)::BIGINT AS n_null,
+       avg(enrollment) AS mean, stddev_samp(enrollment) AS sd, quantile_cont(enrollment, 0.1) AS q10,
+       quantile_cont(enrollment, 0.5) AS q50, quantile_cont(enrollment, 0.9) AS q90
+FROM t GROUP BY atc_5"""

@@ -228,3 +228,81 @@ def attach_mechanisms_job(spark: SparkSession, root: str, out: str | None = None
     if out is not None:
         write_csv(result, out, single_file=True)
     return result
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables.
+
+REQUESTED_CTE = """
+WITH req AS (SELECT DISTINCT nct_id FROM repo_listings WHERE requests > 0),
+ids AS (SELECT DISTINCT nct_id FROM trials)
+"""
+
+REPOSITORY_MEMBERSHIP_SQL = REQUESTED_CTE + """
+, held AS (SELECT DISTINCT repository, nct_id FROM repo_listings
+           WHERE repository IN ('csdr', 'yoda', 'biolincc') AND nct_id IN (SELECT nct_id FROM ids))
+SELECT repository, nct_id FROM held
+UNION ALL
+SELECT 'other', nct_id FROM ids WHERE nct_id NOT IN (SELECT nct_id FROM held)"""
+SPONSOR_REQUESTS_SQL = REQUESTED_CTE + """
+SELECT name, count(*)::BIGINT AS n_tot, count(*) FILTER (WHERE nct_id IN (SELECT nct_id FROM req))::BIGINT AS n_req,
+       (count(*) - count(*) FILTER (WHERE nct_id IN (SELECT nct_id FROM req)))::BIGINT AS n_not
+FROM sponsors WHERE lead_or_collaborator = 'lead' AND nct_id IN (SELECT nct_id FROM ids)
+GROUP BY name"""
+POLICY_CTES = """
+WITH pol AS (SELECT DISTINCT subject, decision AS sponsor_policy FROM review_log
+             WHERE kind = 'sponsor_policy'
+               AND (decision IS NULL OR decision NOT IN ('No', 'Not reviewed', 'Yes', 'NIH'))),
+listed AS (SELECT DISTINCT nct_id, atc_5 FROM trials WHERE atc_3 IN ('C09', 'A10')),
+j AS (SELECT s.nct_id, s.id, s.name, l.atc_5, p.sponsor_policy FROM sponsors s
+      JOIN listed l ON l.nct_id = s.nct_id JOIN pol p ON p.subject = s.name),
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nct_id
+                          ORDER BY id, atc_5, coalesce(sponsor_policy, ''), sponsor_policy IS NOT NULL) AS rn
+                        FROM j) WHERE rn = 1),
+names AS (SELECT sponsor_policy, string_agg(DISTINCT name, ', ' ORDER BY name) AS names
+          FROM kept GROUP BY sponsor_policy),
+matrix AS (SELECT k.sponsor_policy, n.names, k.atc_5, count(*)::BIGINT AS n
+           FROM kept k JOIN names n ON n.sponsor_policy IS NOT DISTINCT FROM k.sponsor_policy
+           GROUP BY k.sponsor_policy, n.names, k.atc_5)
+"""
+SPONSOR_POLICY_MATRIX_SQL = POLICY_CTES + "SELECT * FROM matrix"
+CODE_LEGEND_SQL = POLICY_CTES + """
+, titles AS (SELECT code, arg_min(name, line_no) AS title FROM atc_names WHERE kind = 'title' GROUP BY code)
+SELECT string_agg(c.atc_5 || '-' || coalesce(t.title, 'NA'), ', ' ORDER BY c.atc_5) AS legend
+FROM (SELECT DISTINCT atc_5 FROM matrix) c LEFT JOIN titles t ON t.code = c.atc_5"""
+DRUG_AVAILABILITY_CTES = REQUESTED_CTE + """
+, got AS (SELECT nct_id FROM repo_listings WHERE repository = 'yoda'
+          UNION SELECT nct_id FROM repo_listings WHERE repository = 'csdr'
+            AND nct_id IN (SELECT nct_id FROM sponsors WHERE contains(lower(name), 'novart'))),
+titles AS (SELECT code, arg_min(name, line_no) AS title FROM atc_names WHERE kind = 'title' GROUP BY code),
+avail AS (
+  SELECT c.b AS name, c.atc_7, t.title, c.got_now, c.trials FROM (
+    SELECT b, atc_3, atc_4, atc_5, atc_7, nct_id IN (SELECT nct_id FROM got) AS got_now,
+           count(DISTINCT nct_id)::BIGINT AS trials
+    FROM trials WHERE atc_3 IN ('L04', 'L01') AND nct_id IN (SELECT nct_id FROM req)
+    GROUP BY ALL) c LEFT JOIN titles t ON t.code = c.atc_5)
+"""
+DRUG_AVAILABILITY_SQL = DRUG_AVAILABILITY_CTES + "SELECT * FROM avail"
+MECHANISM_REVIEW_EXPORT_SQL = DRUG_AVAILABILITY_CTES + """
+SELECT DISTINCT atc_7, name FROM avail
+WHERE title IN ('Selective immunosuppressants', 'Other immunosuppressants', 'Interleukin inhibitors')"""
+ATTACH_MECHANISMS_SQL = DRUG_AVAILABILITY_CTES + """
+, rev AS (SELECT DISTINCT subject, decision AS mechanism, note FROM review_log WHERE kind = 'mechanism')
+SELECT a.*, r.mechanism, r.note FROM avail a LEFT JOIN rev r ON r.subject = a.name"""
+
+
+def _sponsored_sql(tail: str) -> str:
+    from trialscope.plans.cohort import COHORT_CTES
+    return COHORT_CTES + """
+, sponsored AS (
+  SELECT s.*, p.id AS sponsor_id, p.lead_or_collaborator, p.name
+  FROM sized s JOIN sponsors p ON p.nct_id = s.nct_id WHERE s.atc_5 IN ('A10BH', 'A10BJ', 'A10BK'))
+""" + tail
+
+
+SPONSORED_COHORT_SQL = _sponsored_sql("SELECT * FROM sponsored")
+AVAILABILITY_GAP_SQL = _sponsored_sql("""
+, held AS (SELECT DISTINCT nct_id FROM repo_listings WHERE repository IN ('csdr', 'yoda', 'biolincc')
+           AND nct_id IN (SELECT nct_id FROM sponsored WHERE lead_or_collaborator = 'lead'))
+SELECT name, count(*)::BIGINT AS n_all, count(*) FILTER (WHERE lead_or_collaborator = 'lead')::BIGINT AS n_lead
+FROM sponsored WHERE nct_id NOT IN (SELECT nct_id FROM held) GROUP BY name""")
