@@ -169,3 +169,74 @@ def category_shares_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_report_job(spark: SparkSession, root: str) -> DataFrame:
     return category_report(category_shares_job(spark, root), RegistryTables(spark, root).studies)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables.
+
+DEMOGRAPHICS_CTES = """
+WITH totals AS (
+  SELECT nct_id, classification,
+         CASE WHEN count(param_value_num) = count(*) THEN coalesce(sum(param_value_num), 0) END AS n
+  FROM baseline_measurements WHERE regexp_matches(title, '^Race|race') GROUP BY nct_id, classification),
+trial AS (SELECT nct_id, CASE WHEN count(n) = count(*) THEN coalesce(sum(n), 0) END AS s FROM totals GROUP BY nct_id),
+vocab AS (
+  SELECT t.classification, count(*)::BIGINT AS trials FROM totals t JOIN trial USING (nct_id)
+  WHERE s IS NOT NULL AND ((s <> 0 AND t.n / s >= 0) OR (s = 0 AND t.n > 0))
+  GROUP BY t.classification),
+numbered AS (SELECT classification, trials, CAST(row_number() OVER (ORDER BY classification NULLS LAST) AS INTEGER) AS x
+             FROM vocab),
+tagged AS (
+  SELECT *, regexp_matches(lower(classification), 'caucasian|white|europe') AS white,
+         regexp_matches(lower(classification), 'black|african amer') AS black_or_african_american,
+         regexp_matches(lower(classification), 'asian') AS asian,
+         regexp_matches(lower(classification), 'hispan|latin') AS hispanic_y_n,
+         regexp_matches(lower(classification), 'native|india') AND regexp_matches(lower(classification), 'america|alaska')
+           AS american_indian_or_alaska_native,
+         regexp_matches(lower(classification), 'pacific|native hawai') AS native_hawaiian_or_other_pacific_islanders
+  FROM numbered),
+reviewed AS (SELECT DISTINCT subject AS classification, decision AS assigned_category FROM review_log
+             WHERE kind = 'race_label' AND decision IS NOT NULL),
+crosswalk AS (
+  SELECT DISTINCT * FROM (
+    SELECT classification, assigned_category FROM (
+      UNPIVOT (SELECT * FROM tagged WHERE classification NOT IN (SELECT classification FROM reviewed))
+      ON white, black_or_african_american, asian, hispanic_y_n, american_indian_or_alaska_native,
+         native_hawaiian_or_other_pacific_islanders INTO NAME assigned_category VALUE hit)
+    WHERE hit
+    UNION ALL SELECT classification, assigned_category FROM reviewed)),
+mapped AS (
+  SELECT t.nct_id, CASE WHEN c.assigned_category IN ('Unknown', 'NoRollUp', 'Other')
+                        THEN 'Unknown, unable to collapse or other' ELSE c.assigned_category END AS assigned_category, t.n
+  FROM totals t JOIN crosswalk c ON c.classification = t.classification
+  WHERE c.assigned_category NOT IN ('hispanic_y_n', 'Ethnicity')),
+per AS (SELECT nct_id, assigned_category, CASE WHEN count(n) = count(*) THEN coalesce(sum(n), 0) END AS n
+        FROM mapped GROUP BY nct_id, assigned_category),
+ptot AS (SELECT nct_id, CASE WHEN count(n) = count(*) THEN coalesce(sum(n), 0) END AS total FROM per GROUP BY nct_id),
+shares AS (
+  SELECT p.nct_id, p.assigned_category, CAST(p.n AS DOUBLE) AS n,
+         CAST(round_even(100.0 * p.n / nullif(t.total, 0), 0) AS DOUBLE) AS prop,
+         array_to_string(list_transform(string_split(replace(p.assigned_category, '_', ' '), ' '),
+           lambda w, i: CASE WHEN i > 1 AND w IN ('or', 'and', 'of', 'the', 'a', 'an', 'in', 'on', 'to', 'for', 'by', 'with')
+                          THEN w ELSE upper(substr(w, 1, 1)) || substr(w, 2) END), ' ') AS race_category
+  FROM per p JOIN ptot t USING (nct_id))
+"""
+
+CATEGORY_TOTALS_SQL = DEMOGRAPHICS_CTES + "SELECT * FROM totals"
+LABEL_VOCABULARY_SQL = DEMOGRAPHICS_CTES + "SELECT * FROM numbered"
+TAG_LABELS_SQL = DEMOGRAPHICS_CTES + "SELECT * FROM tagged"
+CATEGORY_CROSSWALK_SQL = DEMOGRAPHICS_CTES + "SELECT * FROM crosswalk"
+CATEGORY_SHARES_SQL = DEMOGRAPHICS_CTES + "SELECT * FROM shares"
+CATEGORY_REPORT_SQL = DEMOGRAPHICS_CTES + """
+, q AS (SELECT race_category, quantile_cont(prop, 0.25) AS q1, quantile_cont(prop, 0.5) AS median,
+               quantile_cont(prop, 0.75) AS q3, count(*)::BIGINT AS rows
+        FROM shares WHERE prop IS NOT NULL GROUP BY race_category)
+SELECT q.race_category, q.rows, q.q1, q.median, q.q3,
+       min(s.prop) FILTER (WHERE s.prop >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower,
+       max(s.prop) FILTER (WHERE s.prop <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper,
+       count(*) FILTER (WHERE s.prop < q.q1 - 1.5 * (q.q3 - q.q1) OR s.prop > q.q3 + 1.5 * (q.q3 - q.q1))::BIGINT
+         AS outliers,
+       (SELECT count(DISTINCT nct_id) FROM shares)::BIGINT AS trials_reporting,
+       (SELECT count(DISTINCT nct_id) FROM studies)::BIGINT AS all_trials
+FROM q JOIN shares s ON s.race_category = q.race_category AND s.prop IS NOT NULL
+GROUP BY q.race_category, q.rows, q.q1, q.median, q.q3"""

@@ -280,3 +280,93 @@ def remove_repository_job(spark: SparkSession, root: str) -> DataFrame:
 
 def node_details_job(spark: SparkSession, root: str) -> DataFrame:
     return node_details(_selected(spark, root)[1])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the registry tables, for the
+# default selection (A10B grouping, type 2 diabetes, every comparator type and
+# repository choice).
+
+NETWORK_CTES = """
+WITH ids AS (SELECT DISTINCT nct_id FROM trials),
+held AS (SELECT DISTINCT repository, nct_id FROM repo_listings
+         WHERE repository IN ('csdr', 'yoda', 'biolincc') AND nct_id IN (SELECT nct_id FROM ids)),
+membership AS (SELECT repository, nct_id FROM held
+               UNION ALL SELECT 'other', nct_id FROM ids WHERE nct_id NOT IN (SELECT nct_id FROM held)),
+sel AS (
+  SELECT CAST(row_number() OVER (ORDER BY wider_grouping, atc_3, atc_4, atc_5, nct_id, b, a, atc_7, comparator,
+                                 enrollment, conditions, official_title, nct_id_link, first_received_date
+                                 NULLS LAST) AS INTEGER) AS seq,
+         nct_id, a, b, atc_3, atc_4, atc_5, atc_7, wider_grouping, comparator, enrollment, conditions,
+         official_title, nct_id_link, first_received_date
+  FROM trials t
+  WHERE wider_grouping IN ('A10B ORAL GLUCOSE REGULATORS')
+    AND comparator IN ('plac_stnd', 'poss_plac_stnd', 'diff_class', 'same_4', 'same_5', 'undefined')
+    AND nct_id IN (SELECT nct_id FROM conditions_lkp WHERE condition_preferred IN ('Diabetes Mellitus, Type 2'))
+    AND nct_id IN (SELECT nct_id FROM membership WHERE repository IN ('csdr', 'yoda', 'biolincc', 'other'))),
+titles AS (SELECT code, arg_min(name, line_no) AS title FROM atc_names WHERE kind = 'title' GROUP BY code),
+total AS (SELECT CASE WHEN count(enrollment) = count(*) THEN coalesce(sum(enrollment), 0) END AS total FROM sel),
+edges_all AS (
+  SELECT 'trial' AS type_of_edge, b AS "from", nct_id AS "to", atc_3, atc_4, wider_grouping, 0 AS prio, seq FROM sel
+  UNION ALL SELECT 'drug', atc_5, b, atc_3, atc_4, wider_grouping, 1, seq FROM sel
+  UNION ALL SELECT 'e4_5', atc_4, atc_5, atc_3, atc_4, wider_grouping, 2, seq FROM sel
+  UNION ALL SELECT 'e3_4', atc_3, atc_4, atc_3, atc_4, wider_grouping, 3, seq FROM sel),
+nodes_all AS (
+  SELECT nct_id AS id, conditions AS title, wider_grouping, atc_5 AS "group", nct_id AS label,
+         CAST(12.5 * enrollment / (SELECT total FROM total) AS DOUBLE) AS value,
+         CASE comparator WHEN 'plac_stnd' THEN 'star' WHEN 'undefined' THEN 'dot' WHEN 'diff_class' THEN 'square'
+              WHEN 'same_4' THEN 'triangle' WHEN 'same_5' THEN 'triangleDown' ELSE 'diamond' END AS shape,
+         'NA' AS atc_level, 0 AS rank, seq FROM sel
+  UNION ALL SELECT b, NULL, wider_grouping, atc_5, b, 1.0, 'rectangle', atc_7, 1, seq FROM sel
+  UNION ALL SELECT s.atc_3, t.title, wider_grouping, atc_5, s.atc_3, 1.0, 'circle', 'atc_3', 2, seq
+            FROM sel s JOIN titles t ON t.code = s.atc_3
+  UNION ALL SELECT s.atc_4, t.title, wider_grouping, atc_5, s.atc_4, 1.0, 'circle', 'atc_4', 3, seq
+            FROM sel s JOIN titles t ON t.code = s.atc_4
+  UNION ALL SELECT s.atc_5, t.title, wider_grouping, atc_5, s.atc_5, 1.0, 'circle', 'atc_5', 4, seq
+            FROM sel s JOIN titles t ON t.code = s.atc_5),
+dn AS (SELECT id, min(rank) AS rank,
+              arg_min(atc_level, (rank, seq)) AS atc_level, arg_min(seq, (rank, seq)) AS seq
+       FROM nodes_all GROUP BY id),
+de AS (SELECT "from", "to", arg_min(type_of_edge, (prio, seq)) AS type_of_edge FROM edges_all GROUP BY "from", "to"),
+numbered AS (SELECT id, CAST(row_number() OVER (ORDER BY rank, seq, id) AS INTEGER) AS no FROM dn)
+"""
+
+ELEMENTS = """
+SELECT 'node' AS element, id, NULL::VARCHAR AS "from", NULL::VARCHAR AS "to", NULL::VARCHAR AS type_of_edge FROM {nodes}
+UNION ALL
+SELECT 'edge', NULL, "from", "to", type_of_edge FROM {edges}
+"""
+
+NETWORK_SELECTION_SQL = NETWORK_CTES + "SELECT * FROM sel"
+HIERARCHY_EDGES_SQL = NETWORK_CTES + """
+SELECT DISTINCT type_of_edge, "from", "to", atc_3, atc_4, wider_grouping FROM edges_all"""
+HIERARCHY_NODES_SQL = NETWORK_CTES + """
+SELECT DISTINCT id, title, wider_grouping, "group", label, value, shape, atc_level FROM nodes_all"""
+DEDUPE_GRAPH_SQL = NETWORK_CTES + ELEMENTS.format(nodes="dn", edges="de")
+INDEX_GRAPH_SQL = NETWORK_CTES + """
+SELECT e.type_of_edge, e."from", e."to", f.no AS from_no, t.no AS to_no
+FROM de e LEFT JOIN numbered f ON f.id = e."from" LEFT JOIN numbered t ON t.id = e."to" """
+PRUNE_LEVELS_SQL = NETWORK_CTES + ELEMENTS.format(
+    nodes="(SELECT * FROM dn WHERE atc_level <> 'NA')", edges="(SELECT * FROM de WHERE type_of_edge <> 'trial')")
+COLLAPSE_GRAPH_SQL = NETWORK_CTES + ELEMENTS.format(
+    nodes="(SELECT * FROM dn WHERE rank >= 1)", edges="(SELECT * FROM de WHERE type_of_edge IN ('e3_4', 'e4_5', 'drug'))")
+REMOVE_REPOSITORY_SQL = NETWORK_CTES + """
+, gone AS (SELECT id FROM dn WHERE rank = 0 AND id IN (SELECT nct_id FROM membership WHERE repository = 'csdr'))
+""" + ELEMENTS.format(
+    nodes="(SELECT * FROM dn WHERE id NOT IN (SELECT id FROM gone))",
+    edges='(SELECT * FROM de WHERE "from" NOT IN (SELECT id FROM gone) AND "to" NOT IN (SELECT id FROM gone))')
+NODE_DETAILS_SQL = NETWORK_CTES + """
+SELECT DISTINCT nct_id_link, official_title, enrollment, conditions, first_received_date FROM sel
+WHERE 'A10BH' IN (nct_id, b, atc_3, atc_4, atc_5)"""
+FACET_OPTIONS_SQL = NETWORK_CTES + """
+, conds AS (
+  SELECT DISTINCT c.condition_preferred AS condition FROM trials t JOIN conditions_lkp c ON c.nct_id = t.nct_id
+  WHERE t.wider_grouping = 'A10B ORAL GLUCOSE REGULATORS'
+    AND t.comparator IN ('plac_stnd', 'poss_plac_stnd', 'diff_class', 'same_4', 'same_5', 'undefined')
+    AND t.nct_id IN (SELECT nct_id FROM membership))
+SELECT condition, CAST(row_number() OVER (ORDER BY condition) AS INTEGER) AS rank FROM conds"""
+DEFAULT_GROUPINGS_SQL = NETWORK_CTES + """
+SELECT wider_grouping, 1 AS rank FROM (
+  SELECT min(t.wider_grouping) AS wider_grouping FROM trials t JOIN conditions_lkp c ON c.nct_id = t.nct_id
+  WHERE t.comparator IN ('plac_stnd', 'poss_plac_stnd', 'diff_class', 'same_4', 'same_5', 'undefined')
+    AND t.nct_id IN (SELECT nct_id FROM membership)) WHERE wider_grouping IS NOT NULL"""
