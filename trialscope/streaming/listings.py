@@ -122,3 +122,20 @@ def listing_ingest_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "listing_ingest_dedup")
     run_to_end(start_listing_ingest(_feed(spark, root), f"{base}/store", f"{base}/checkpoint"))
     return stored_listings(spark, f"{base}/store")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view of the whole listing feed: what the stored
+# tables hold once every row has arrived.
+
+LISTING_STREAM_COUNTS_SQL = """
+SELECT repository, CAST(date_trunc('month', timezone('UTC', listed_at)) AS DATE) AS month,
+       count(DISTINCT listing_id)::BIGINT AS listings, count(DISTINCT nct_id)::BIGINT AS trials
+FROM repo_listings GROUP BY ALL"""
+REQUEST_TOTALS_STREAM_SQL = """
+WITH l AS (SELECT DISTINCT ON (listing_id) * FROM repo_listings)
+SELECT repository, count(DISTINCT nct_id)::BIGINT AS listed_trials, coalesce(sum(requests), 0)::BIGINT AS requests,
+       count(DISTINCT nct_id) FILTER (WHERE requests > 0)::BIGINT AS requested_trials
+FROM l GROUP BY repository"""
+LISTING_INGEST_DEDUP_SQL = """
+SELECT DISTINCT ON (listing_id) listing_id, nct_id, repository, listed_at, recorded_at, requests FROM repo_listings"""

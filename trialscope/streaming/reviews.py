@@ -69,3 +69,16 @@ def review_decisions_current_job(spark: SparkSession, root: str) -> DataFrame:
     feed = read_feed(spark, f"{root.rstrip('/')}/review_log.parquet", "review_log", max_files_per_trigger=1)
     run_to_end(start_decision_upsert(feed, f"{base}/store", f"{base}/checkpoint"))
     return stored_decisions(spark, f"{base}/store")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over a view of the whole review log.
+
+REVIEW_DECISIONS_CURRENT_SQL = """
+WITH once AS (SELECT DISTINCT ON (review_id) review_id, kind, subject, decision, arms_looked_up, note, reviewed_at
+              FROM review_log)
+SELECT review_id, kind, subject, decision, arms_looked_up, note, reviewed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind, subject ORDER BY reviewed_at DESC, review_id DESC) AS rn
+  FROM once WHERE kind IN ('race_label', 'mechanism', 'sponsor_policy')) WHERE rn = 1
+UNION ALL
+SELECT * FROM once WHERE kind NOT IN ('race_label', 'mechanism', 'sponsor_policy')"""
