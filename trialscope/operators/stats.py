@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.operators.relational import dense_index
+
 DEFAULT_PROBS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 
 
@@ -15,6 +17,42 @@ def quantile_name(p: float) -> str:
     return "q00" if p == 0 else f"q{round(p * 100):02d}"
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
+                    names: Sequence[str] | None = None, bounded_groups: bool = True) -> DataFrame:
+    """Exact quantiles interpolated linearly at position ``(n - 1) * p``, per group.
+
+    No group is gathered in one task: the non-null values are numbered in
+    ``(group, value)`` order by a range-partitioned gap-free index, so a large
+    group spreads over many partitions. Each group's first number and size
+    (one row per group, broadcast when the groups are a bounded vocabulary)
+    turn positions into ranks, and only the at most two rows around each
+    position are kept and interpolated.
+    """
+    names = list(names or [quantile_name(p) for p in probs])
+    v = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("__v"))
+    ranked = dense_index(v, [*by, "__v"], "__x")
+    groups = ranked.groupBy(*by).agg(F.min("__x").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    joined = ranked.join(F.broadcast(groups) if bounded_groups else groups, list(by)) if by else \
+        ranked.crossJoin(F.broadcast(groups))
+    local = F.col("__x") - F.col("__start")
+    pos = [(F.col("__n") - 1) * F.lit(float(p)) for p in probs]
+    lo = [F.floor(x) for x in pos]
+    hi = [F.ceil(x) for x in pos]
+    keep = None
+    for a, b in zip(lo, hi):
+        c = (local == a) | (local == b)
+        keep = c if keep is None else keep | c
+    near = joined.where(keep)
+    aggs = []
+    for i, (x, a, b) in enumerate(zip(pos, lo, hi)):
+        lo_v = F.max(F.when(local == a, F.col("__v")))
+        hi_v = F.max(F.when(local == b, F.col("__v")))
+        frac = F.max(x - a)
+        aggs.append((lo_v + (hi_v - lo_v) * frac).alias(names[i]))
+    out = near.groupBy(*by).agg(*aggs) if by else near.agg(*aggs)
+    return out
+
+
 def describe_distribution(df: DataFrame, col: str, probs: Sequence[float] = DEFAULT_PROBS,
                           by: Sequence[str] = (), approx: bool = False,
                           accuracy: int = 10_000) -> DataFrame:
@@ -23,17 +61,23 @@ def describe_distribution(df: DataFrame, col: str, probs: Sequence[float] = DEFA
     Quantiles are interpolated linearly at position ``(n - 1) * p`` of the
     sorted non-null values. Null inputs are counted in ``n_null`` and left out
     of the statistics, which are all null for a group with no value. The exact
-    quantile keeps a group's distinct values in memory; ``approx=True`` uses
-    a bounded-memory sketch instead (``percentile_approx``), whose answers are
-    observed values rather than interpolations.
+    quantiles come from ``exact_quantiles``, which never gathers a group in
+    one task; ``approx=True`` uses a bounded-memory sketch instead
+    (``percentile_approx``), whose answers are observed values.
     """
     c = F.col(col).cast("double")
-    q = (F.percentile_approx(c, list(probs), accuracy) if approx else F.percentile(c, list(probs)))
     stats = [F.count(c).alias("n"), (F.count(F.lit(1)) - F.count(c)).alias("n_null"),
-             F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"), q.alias("__q")]
+             F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")]
+    names = [quantile_name(p) for p in probs]
+    if approx:
+        stats.append(F.percentile_approx(c, list(probs), accuracy).alias("__q"))
     agg = df.groupBy(*by).agg(*stats) if by else df.agg(*stats)
-    return agg.select(*by, "n", "n_null", "mean", "sd",
-                      *[F.col("__q")[i].cast("double").alias(quantile_name(p)) for i, p in enumerate(probs)])
+    if approx:
+        return agg.select(*by, "n", "n_null", "mean", "sd",
+                          *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+    q = exact_quantiles(df, col, probs, by, names)
+    joined = agg.join(q, list(by), "left") if by else agg.crossJoin(q)
+    return joined.select(*by, "n", "n_null", "mean", "sd", *[F.col(n).cast("double") for n in names])
 
 
 def box_stats(df: DataFrame, by: Sequence[str], col: str, bounded_groups: bool = True) -> DataFrame:
@@ -44,9 +88,7 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, bounded_groups: bool =
     that one-row-per-group table is broadcast; otherwise it is shuffled.
     """
     c = F.col(col)
-    quart = df.groupBy(*by).agg(F.percentile(c.cast("double"), [0.25, 0.5, 0.75]).alias("__q"))
-    quart = quart.select(*by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                         F.col("__q")[2].alias("q3"))
+    quart = exact_quantiles(df, col, (0.25, 0.5, 0.75), by, ("q1", "median", "q3"), bounded_groups)
     right = F.broadcast(quart) if bounded_groups else quart
     joined = df.join(right, list(by), "inner")
     iqr = F.col("q3") - F.col("q1")

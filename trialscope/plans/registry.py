@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions import utc_date
 from trialscope.operators.relational import flag_membership
-from trialscope.operators.stats import describe_distribution
+from trialscope.operators.stats import describe_distribution, exact_quantiles
 from trialscope.sources.tables import RegistryTables
 
 
@@ -37,10 +37,10 @@ def listing_lag_by_repository(listings: DataFrame, studies: DataFrame) -> DataFr
     once = listings.dropDuplicates(["listing_id"])
     j = once.join(studies.select("nct_id", "first_received_date"), "nct_id")
     j = j.withColumn("lag", F.datediff(utc_date("listed_at"), F.col("first_received_date")))
-    return j.groupBy("repository").agg(
-        F.count(F.lit(1)).alias("listings"), F.count_distinct("nct_id").alias("trials"),
-        F.percentile(F.col("lag").cast("double"), 0.5).alias("median_lag"),
-        F.percentile(F.col("lag").cast("double"), 0.9).alias("p90_lag"))
+    counts = j.groupBy("repository").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_distinct("nct_id").alias("trials"))
+    q = exact_quantiles(j, "lag", (0.5, 0.9), ("repository",), ("median_lag", "p90_lag"))
+    return counts.join(q, "repository", "left").select("repository", "listings", "trials", "median_lag", "p90_lag")
 
 
 def enrollment_by_class(trials: DataFrame) -> DataFrame:
