@@ -26,8 +26,10 @@ def test_no_python_or_cartesian(spark, data_dir, mod, name):
 
 
 def test_cohort_filters_reach_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     df = cohort.select_cohort_job(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [" in plan and "In(comparator" in plan and "In(wider_grouping" in plan
     assert "In(mesh_broad_label" in plan
 
