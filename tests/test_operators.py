@@ -153,3 +153,18 @@ def test_hop_distance_matches_bfs(spark):
     assert got == {"placebo": 0, "a": 1, "c": 1, "b": 2, "x": None, "y": None}
     none = hop_distance(spark.createDataFrame([("x", "y")], "src string, dst string"), "placebo").collect()
     assert all(r.hops is None for r in none)
+
+
+def test_sort_rows_nulls_last(spark):
+    from trialscope.operators.relational import sort_rows
+    df = spark.createDataFrame([(None, 1), (12, 2), (24, 3)], "w int, i int")
+    assert [r.w for r in sort_rows(df, ("w", "desc"), "i").collect()] == [24, 12, None]
+
+
+def test_group_flag_and_label(spark):
+    from trialscope.operators.relational import group_flag, group_label
+    df = spark.createDataFrame([("g", "b", False), ("g", "a", None), ("h", "c", True)], "k string, v string, f boolean")
+    flags = {r.v: r.any_f for r in group_flag(df, ["k"], F.col("f"), "any_f").collect()}
+    assert flags == {"b": None, "a": None, "c": True}
+    labels = {r.v: r.lab for r in group_label(df, ["k"], "v", "lab").collect()}
+    assert labels == {"b": "a, b", "a": "a, b", "c": "c"}

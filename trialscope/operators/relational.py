@@ -169,3 +169,33 @@ def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
     return (laid_out.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__off") + local + 1).cast("int"))
             .drop("__pid", "__mid", "__off"))
+
+
+def sort_rows(df: DataFrame, *keys: tuple[str, str] | str) -> DataFrame:
+    """Multi-key sort with nulls last; a key is a name (ascending) or ``(name, "desc")``.
+
+    End the keys with a unique tie-break where the order must be reproducible.
+    """
+    cols = []
+    for k in keys:
+        name, direction = (k, "asc") if isinstance(k, str) else k
+        cols.append(F.desc_nulls_last(name) if direction == "desc" else F.asc_nulls_last(name))
+    return df.orderBy(*cols)
+
+
+def group_flag(df: DataFrame, by: Sequence[str], cond: Column, name: str, how: str = "any") -> DataFrame:
+    """Put a group's three-valued any/all of ``cond`` on each of its rows.
+
+    An aggregate joined back rather than a window, so a very large group is
+    combined map-side instead of sorted in one task.
+    """
+    from trialscope.functions.aggregates import all_true, any_true
+    agg = (any_true if how == "any" else all_true)(cond)
+    flags = df.groupBy(*by).agg(agg.alias(name))
+    return df.join(flags, list(by), "left")
+
+
+def group_label(df: DataFrame, by: Sequence[str], col: str, name: str, sep: str = ", ") -> DataFrame:
+    """Put a group's sorted distinct non-null values, joined by ``sep``, on each of its rows."""
+    labels = sorted_values(df, by, col, name, sep)
+    return df.join(labels, list(by), "left")

@@ -33,17 +33,21 @@ def membership_ids(trials: DataFrame, listings: DataFrame, repositories: tuple[s
 
 
 def select_network_rows(trials: DataFrame, conditions: DataFrame, listings: DataFrame,
-                        spec: P.NetworkSpec = P.NetworkSpec()) -> DataFrame:
+                        spec: P.NetworkSpec = P.NetworkSpec(), numbered: bool = True) -> DataFrame:
     """Trial rows in the chosen groupings, conditions, comparator types and repositories.
 
     Repeated rows are kept. Each row gets ``seq``, its position in selection
     order (grouping, class levels, trial, drug, comparator, then the other
-    columns as tie-breaks), numbered without a single-task window.
+    columns as tie-breaks), numbered without a single-task window. Outputs
+    that do not depend on the order (node ids, edge types) pass
+    ``numbered=False`` and skip the numbering; ``seq`` is then null.
     """
     rows = trials.where(is_in("wider_grouping", spec.groupings) & is_in("comparator", spec.types))
     cond = conditions.where(is_in("condition_preferred", spec.conditions)).select("nct_id")
     rows = rows.join(cond, "nct_id", "left_semi").join(
         membership_ids(trials, listings, spec.repositories), "nct_id", "left_semi")
+    if not numbered:
+        return rows.select(F.lit(None).cast("int").alias("seq"), *SELECTED_COLUMNS)
     order = [F.asc_nulls_last(c) for c in SELECTION_ORDER + SELECTION_TIES]
     return dense_index(rows.select(*SELECTED_COLUMNS), order, "seq").select("seq", *SELECTED_COLUMNS)
 
@@ -215,13 +219,15 @@ def node_details(selected: DataFrame, node_ids: tuple[str, ...] = ("A10BH",)) ->
 # ---------------------------------------------------------------- jobs
 
 
-def _selected(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpec()) -> tuple[RegistryTables, DataFrame]:
+def _selected(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpec(),
+              numbered: bool = True) -> tuple[RegistryTables, DataFrame]:
     t = RegistryTables(spark, root)
-    return t, select_network_rows(t.trials, t.conditions_lkp, t.repo_listings, spec)
+    return t, select_network_rows(t.trials, t.conditions_lkp, t.repo_listings, spec, numbered)
 
 
-def deduped_graph(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpec()):
-    t, sel = _selected(spark, root, spec)
+def deduped_graph(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpec(), numbered: bool = False):
+    """The de-duplicated graph; ``numbered`` keeps selection order for node numbering."""
+    t, sel = _selected(spark, root, spec, numbered)
     nodes = hierarchy_nodes(sel, t.atc_names, spec.shapes, keep_order=True)
     edges = hierarchy_edges(sel, spec.compact, len(spec.groupings), keep_order=True)
     return t, dedupe_graph(nodes, edges)
@@ -246,11 +252,11 @@ def default_groupings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hierarchy_edges_job(spark: SparkSession, root: str) -> DataFrame:
     spec = P.NetworkSpec()
-    return hierarchy_edges(_selected(spark, root, spec)[1], spec.compact, len(spec.groupings))
+    return hierarchy_edges(_selected(spark, root, spec, numbered=False)[1], spec.compact, len(spec.groupings))
 
 
 def hierarchy_nodes_job(spark: SparkSession, root: str) -> DataFrame:
-    t, sel = _selected(spark, root)
+    t, sel = _selected(spark, root, numbered=False)
     return hierarchy_nodes(sel, t.atc_names)
 
 
@@ -259,7 +265,7 @@ def dedupe_graph_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_graph_job(spark: SparkSession, root: str) -> DataFrame:
-    return index_graph(*deduped_graph(spark, root)[1])[1]
+    return index_graph(*deduped_graph(spark, root, numbered=True)[1])[1]
 
 
 def prune_levels_job(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +285,7 @@ def remove_repository_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_details_job(spark: SparkSession, root: str) -> DataFrame:
-    return node_details(_selected(spark, root)[1])
+    return node_details(_selected(spark, root, numbered=False)[1])
 
 
 # ---------------------------------------------------------------- reference SQL
