@@ -168,3 +168,9 @@ def test_group_flag_and_label(spark):
     assert flags == {"b": None, "a": None, "c": True}
     labels = {r.v: r.lab for r in group_label(df, ["k"], "v", "lab").collect()}
     assert labels == {"b": "a, b", "a": "a, b", "c": "c"}
+
+
+def test_ngram_counts_per_group(spark):
+    df = spark.createDataFrame([("g", "a b c"), ("g", "a b"), ("h", "a b")], "k string, t string")
+    got = {(r.k, r.mygram): (r.n, r.m) for r in ngram_counts(df, "t", (2,), by=("k",)).collect()}
+    assert got == {("g", "a b"): (2, 2 / 3), ("g", "b c"): (1, 1 / 3), ("h", "a b"): (1, 1.0)}

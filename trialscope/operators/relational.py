@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.session import ensure_checkpoint_dir
+
 
 
 def _cols(cols: Iterable[Column | str]) -> list[Column]:
@@ -150,18 +152,21 @@ def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
     The rows are range-partitioned on the sort keys into an explicit number of
     partitions and sorted within each, so partition order is key order. Each
     row's position inside its partition is read off a monotonically
-    increasing id, and the row counts of all earlier partitions (a table of
-    one row per partition) are broadcast and added. Both branches read the
-    same range exchange, which Spark computes once and reuses; adaptive
-    execution never coalesces a shuffle with an explicit partition count, so
-    partition ids agree between the branches.
+    increasing id. That layout is checkpointed once to the shared checkpoint
+    folder: the sampled range boundaries and ids are then fixed, an executor
+    lost later re-reads files instead of recomputing the input, and every
+    consumer of the numbered rows reads the same files. The row counts of all
+    earlier partitions (a table of one row per partition) are broadcast and
+    added.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     keys = _cols(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mid", F.monotonically_increasing_id()))
+                .withColumn("__mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     counts = laid_out.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__off"))
@@ -199,3 +204,13 @@ def group_label(df: DataFrame, by: Sequence[str], col: str, name: str, sep: str
     """Put a group's sorted distinct non-null values, joined by ``sep``, on each of its rows."""
     labels = sorted_values(df, by, col, name, sep)
     return df.join(labels, list(by), "left")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+
+    Used where one intermediate feeds several branches of a plan, so the
+    branches neither recompute it nor carry its lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

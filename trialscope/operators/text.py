@@ -34,14 +34,18 @@ def word_ngrams(df: DataFrame, col: str, sizes: Sequence[int] = tuple(range(2, 9
             .select(*keep, F.inline(grams)))
 
 
-def ngram_counts(df: DataFrame, col: str, sizes: Sequence[int] = tuple(range(2, 9))) -> DataFrame:
+def ngram_counts(df: DataFrame, col: str, sizes: Sequence[int] = tuple(range(2, 9)),
+                 by: Sequence[str] = ()) -> DataFrame:
     """Occurrences ``n`` per (size, n-gram) and their share ``m`` of all occurrences of that size.
 
     Counting is a hash aggregation with map-side combining, so a very common
-    n-gram costs one partial count per task. The per-size totals form a table
-    with one row per size and are broadcast back.
+    n-gram costs one partial count per task. Corpus-wide, the per-size totals
+    form a table with one row per size and are broadcast back; with ``by``
+    the counts and totals are per group and the totals are shuffled.
     """
-    counts = word_ngrams(df, col, sizes).groupBy("ngrams", "mygram").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("ngrams").agg(F.sum("n").alias("__total"))
-    return (counts.join(F.broadcast(totals), "ngrams")
+    keys = [*by, "ngrams"]
+    counts = word_ngrams(df, col, sizes, keep=by).groupBy(*keys, "mygram").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("__total"))
+    totals = F.broadcast(totals) if not by else totals
+    return (counts.join(totals, keys)
             .withColumn("m", F.col("n") / F.col("__total")).drop("__total"))

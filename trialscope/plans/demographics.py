@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trialscope import presets as P
 from trialscope.functions import display_label, is_in, percent, strict_sum
-from trialscope.operators.relational import dense_index
+from trialscope.operators.relational import dense_index, materialize
 from trialscope.operators.stats import box_stats
 from trialscope.schemas import TABLE_NAMES
 from trialscope.sources.tables import RegistryTables
@@ -120,6 +120,7 @@ def category_report(shares: DataFrame, studies: DataFrame) -> DataFrame:
     Categories are a small vocabulary, so the per-category quartiles are
     broadcast back; the two trial counts are one-row aggregates.
     """
+    shares = materialize(shares.select("nct_id", "race_category", "prop"))
     stats = box_stats(shares.where(F.col("prop").isNotNull()), ["race_category"], "prop")
     reporting = shares.agg(F.count_distinct("nct_id").alias("trials_reporting"))
     overall = studies.agg(F.count_distinct("nct_id").alias("all_trials"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trialscope import presets as P
 from trialscope.functions import is_in, recode
-from trialscope.operators.relational import dense_index, share_of_total
+from trialscope.operators.relational import dense_index, materialize, share_of_total
 from trialscope.plans.sponsors import repository_membership
 from trialscope.sources.tables import RegistryTables
 
@@ -226,8 +226,13 @@ def _selected(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpe
 
 
 def deduped_graph(spark: SparkSession, root: str, spec: P.NetworkSpec = P.NetworkSpec(), numbered: bool = False):
-    """The de-duplicated graph; ``numbered`` keeps selection order for node numbering."""
+    """The de-duplicated graph; ``numbered`` keeps selection order for node numbering.
+
+    The selection feeds both the node and the edge branch, so it is written
+    once and both read it.
+    """
     t, sel = _selected(spark, root, spec, numbered)
+    sel = materialize(sel)
     nodes = hierarchy_nodes(sel, t.atc_names, spec.shapes, keep_order=True)
     edges = hierarchy_edges(sel, spec.compact, len(spec.groupings), keep_order=True)
     return t, dedupe_graph(nodes, edges)

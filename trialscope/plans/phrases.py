@@ -17,15 +17,19 @@ def distinct_texts(df: DataFrame, col: str) -> DataFrame:
 
 
 def frequent_ngrams(df: DataFrame, col: str = "measure", sizes: tuple[int, ...] = NGRAM_SIZES,
-                    above: int = 10) -> DataFrame:
+                    above: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
     """N-grams occurring more than ``above`` times over the distinct texts.
 
     ``n`` counts occurrences over all texts; ``m`` is the share of all
-    occurrences of that size, taken before the threshold is applied.
+    occurrences of that size, taken before the threshold is applied. With
+    ``by``, texts are distinct within each group and counts and shares are
+    per group.
     """
-    counts = ngram_counts(distinct_texts(df, col), "text", sizes)
+    texts = (df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("text")).distinct()
+             if by else distinct_texts(df, col))
+    counts = ngram_counts(texts, "text", sizes, by)
     return counts.where(F.col("n") > above).select(
-        F.col("ngrams").cast("int"), "mygram", F.col("n").cast("long"), "m")
+        *by, F.col("ngrams").cast("int"), "mygram", F.col("n").cast("long"), "m")
 
 
 def approx_bigram_counts(df: DataFrame, col: str = "measure", support: float = 0.001,

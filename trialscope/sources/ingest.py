@@ -10,6 +10,8 @@ overwrites the bundle with the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,22 +59,30 @@ def typed_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def ingest_snapshot(spark: SparkSession, root: str, bundle: str,
-                    names: tuple[str, ...] = tuple(SCHEMAS)) -> DataFrame:
+                    names: tuple[str, ...] = tuple(SCHEMAS), parallel: int = 4) -> DataFrame:
     """Check and store each table of the snapshot at ``root`` under ``bundle``.
 
     Layout: ``bundle/tables/<name>`` and ``bundle/quarantine/<name>`` (with a
     ``failed_rule`` column). All schemas are checked before anything is
-    written. Returns one row per table with read, stored and quarantined counts,
+    written. Tables are independent, so up to ``parallel`` of them are written
+    at once from separate threads (Spark runs their jobs concurrently).
+    Returns one row per table with read, stored and quarantined counts,
     counted from the written files.
     """
     root, bundle = root.rstrip("/"), bundle.rstrip("/")
     typed = {n: typed_table(spark, f"{root}/{n}.parquet", n) for n in names}
-    parts = []
-    for name, df in typed.items():
+
+    def store(name: str) -> None:
+        df = typed[name]
         rule = failed_rule(REQUIRED.get(name, ()))
         df.where(rule.isNull()).write.mode("overwrite").parquet(f"{bundle}/tables/{name}")
         df.withColumn("failed_rule", rule).where(F.col("failed_rule").isNotNull()) \
             .write.mode("overwrite").parquet(f"{bundle}/quarantine/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(store, typed))
+    parts = []
+    for name in typed:
         stored = spark.read.parquet(f"{bundle}/tables/{name}").agg(F.count(F.lit(1)).alias("rows_stored"))
         quarantined = spark.read.parquet(f"{bundle}/quarantine/{name}").agg(
             F.count(F.lit(1)).alias("rows_quarantined"))
