@@ -3,12 +3,16 @@
 A report materialises its shared intermediate (the sized cohort, the network
 selection, the label totals) once as a stored table in the bundle, reads it
 back, and derives every output from that table, so the outputs neither
-recompute the selection nor carry its lineage. Each report returns one row
-per output with its row count, read from the stored files.
+recompute the selection nor carry its lineage. Outputs that do not depend on
+each other are written together, from separate threads, so Spark schedules
+their jobs concurrently. Each report returns one row per output with its row
+count, read from the stored files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,13 @@ class Bundle:
         self.names.append(name)
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def save_all(self, outputs: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent outputs concurrently; returns them read back, by name."""
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+            list(pool.map(lambda item: save_table(item[1], f"{self.root}/{item[0]}"), outputs.items()))
+        self.names.extend(outputs)
+        return {n: self.spark.read.parquet(f"{self.root}/{n}") for n in outputs}
+
     def summary(self) -> DataFrame:
         parts = [self.spark.read.parquet(f"{self.root}/{n}").agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(n).alias("output"), "rows") for n in self.names]
@@ -47,35 +58,46 @@ def cohort_report(t: RegistryTables, bundle: Bundle, spec: P.CohortSpec) -> Data
     """Selection, review, arms, outcome statistics, class summaries, sponsors and endpoints."""
     decisions = C.comparator_decisions(t.review_log)
     select_rows = C.select_cohort(t.trials, t.conditions_lkp, spec.groupings, spec.comparators,
-                                           spec.broad_conditions, distinct=False)
+                                  spec.broad_conditions, distinct=False)
     simplified = bundle.save("simplified", C.simplify_conditions(select_rows, spec.simplify_rules,
                                                                  spec.simplify_exclude))
-    bundle.save("review_queue", C.review_queue(simplified))
-    split = bundle.save("split_reviewed", C.split_reviewed(simplified, decisions, t.atc_names))
-    bundle.save("comparator_similarity", C.classify_comparator(split))
-    resolved = bundle.save("resolved", C.resolve_comparators(simplified, decisions, spec.analysis_conditions,
-                                                             spec.placebo_only, spec.promote))
+    first = bundle.save_all({
+        "review_queue": C.review_queue(simplified),
+        "split_reviewed": C.split_reviewed(simplified, decisions, t.atc_names),
+        "resolved": C.resolve_comparators(simplified, decisions, spec.analysis_conditions,
+                                          spec.placebo_only, spec.promote),
+        "hba1c_flags": O.hba1c_outcome_flags(t.outcomes),
+        "longest_followup": O.longest_followup(t.outcomes),
+        "effect_summary": O.effect_summary(t.outcome_analyses, t.outcomes),
+    })
+    resolved = first["resolved"]
+    second = {
+        "comparator_similarity": C.classify_comparator(first["split_reviewed"]),
+        "coverage_audit": C.coverage_audit(resolved, t.studies, t.review_log, t.design_outcomes),
+        "sized": C.size_arms(C.attach_arms(resolved, t.studies, t.review_log), t.atc_names),
+        "hba1c_crosstab": O.hba1c_flag_crosstab(first["hba1c_flags"]),
+        "dispersion_summary": O.dispersion_summary(t.outcome_measurements, first["longest_followup"]),
+    }
     if not spec.placebo_only:
-        bundle.save("head_to_head_queue", C.review_queue(resolved, ("head to head", "poss_plac_stnd"),
-                                                         C.RESOLVED_COLUMNS, distinct=False))
-    bundle.save("coverage_audit", C.coverage_audit(resolved, t.studies, t.review_log, t.design_outcomes))
-    sized = bundle.save("sized", C.size_arms(C.attach_arms(resolved, t.studies, t.review_log), t.atc_names))
-    bundle.save("class_summary", C.class_summary(sized))
-    bundle.save("design_counts", C.design_counts(sized, t.studies))
-    flags = bundle.save("hba1c_flags", O.hba1c_outcome_flags(t.outcomes))
-    bundle.save("hba1c_crosstab", O.hba1c_flag_crosstab(flags))
-    chosen = bundle.save("longest_followup", O.longest_followup(t.outcomes))
-    bundle.save("dispersion_summary", O.dispersion_summary(t.outcome_measurements, chosen))
-    bundle.save("effect_summary", O.effect_summary(t.outcome_analyses, t.outcomes))
-    sponsored = bundle.save("sponsored", SP.sponsored_cohort(sized, t.sponsors))
-    bundle.save("sponsored_studies", SP.sponsored_studies(sponsored, t.studies))
-    bundle.save("availability_gap", SP.availability_gap(sponsored, t.repo_listings))
+        second["head_to_head_queue"] = C.review_queue(resolved, ("head to head", "poss_plac_stnd"),
+                                                      C.RESOLVED_COLUMNS, distinct=False)
+    sized = bundle.save_all(second)["sized"]
     established = sized.where(F.col("atc_5").isin(list(P.ESTABLISHED_CLASSES)))
     rows = O.outcome_rows(t.outcomes, t.design_outcomes, established)
-    bundle.save("outcome_catalogue", O.outcome_catalogue(rows))
-    tiers = bundle.save("endpoint_tiers", O.endpoint_tiers(rows))
-    bundle.save("endpoint_tier_totals", O.endpoint_tier_totals(tiers))
-    bundle.save("endpoint_summary", O.endpoint_summary(sized, t.sponsors, tiers))
+    third = bundle.save_all({
+        "class_summary": C.class_summary(sized),
+        "design_counts": C.design_counts(sized, t.studies),
+        "sponsored": SP.sponsored_cohort(sized, t.sponsors),
+        "outcome_catalogue": O.outcome_catalogue(rows),
+        "endpoint_tiers": O.endpoint_tiers(rows),
+    })
+    sponsored, tiers = third["sponsored"], third["endpoint_tiers"]
+    bundle.save_all({
+        "sponsored_studies": SP.sponsored_studies(sponsored, t.studies),
+        "availability_gap": SP.availability_gap(sponsored, t.repo_listings),
+        "endpoint_tier_totals": O.endpoint_tier_totals(tiers),
+        "endpoint_summary": O.endpoint_summary(sized, t.sponsors, tiers),
+    })
     return bundle.summary()
 
 
@@ -94,12 +116,14 @@ def condition_cohort_extract_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     b = Bundle(spark, run_folder(spark, "condition_cohort_extract"))
     expanded = b.save("cohort", C.expand_cohort_by_condition(t.trials, t.conditions_lkp))
-    b.save("review_queue", C.review_queue(expanded, cols=C.EXPANDED_COLUMNS))
-    b.save("coverage_audit", C.coverage_audit(expanded, t.studies, t.review_log, t.design_outcomes))
-    b.save("arm_count_histogram", C.arm_count_histogram(expanded, t.studies))
     names = ("studies", "outcomes", "outcome_analyses", "design_outcomes")
-    for name, df in C.detail_extracts(expanded, {n: t[n] for n in names}).items():
-        b.save(f"extract_{name}", df)
+    outputs = {
+        "review_queue": C.review_queue(expanded, cols=C.EXPANDED_COLUMNS),
+        "coverage_audit": C.coverage_audit(expanded, t.studies, t.review_log, t.design_outcomes),
+        "arm_count_histogram": C.arm_count_histogram(expanded, t.studies),
+    }
+    outputs.update({f"extract_{n}": df for n, df in C.detail_extracts(expanded, {n: t[n] for n in names}).items()})
+    b.save_all(outputs)
     return b.summary()
 
 
@@ -108,24 +132,29 @@ def explore_network_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     spec = P.NetworkSpec()
     b = Bundle(spark, run_folder(spark, "explore_network"))
-    facets = b.save("condition_facets", N.condition_facets(t.trials, t.conditions_lkp, t.repo_listings))
-    b.save("facet_options", N.facet_options(facets, spec.groupings))
-    b.save("default_groupings", N.default_groupings(facets))
-    sel = b.save("selection", N.select_network_rows(t.trials, t.conditions_lkp, t.repo_listings, spec))
+    first = b.save_all({
+        "condition_facets": N.condition_facets(t.trials, t.conditions_lkp, t.repo_listings),
+        "selection": N.select_network_rows(t.trials, t.conditions_lkp, t.repo_listings, spec),
+        "membership": SP.repository_membership(t.trials, t.repo_listings),
+    })
+    facets, sel = first["condition_facets"], first["selection"]
     nodes = N.hierarchy_nodes(sel, t.atc_names, spec.shapes, keep_order=True)
     edges = N.hierarchy_edges(sel, spec.compact, len(spec.groupings), keep_order=True)
-    b.save("nodes", nodes.drop("seq"))
-    b.save("edges", edges.drop("seq"))
     dn, de = N.dedupe_graph(nodes, edges)
-    dn, de = b.save("graph_nodes", dn), b.save("graph_edges", de)
+    second = b.save_all({
+        "facet_options": N.facet_options(facets, spec.groupings),
+        "default_groupings": N.default_groupings(facets),
+        "nodes": nodes.drop("seq"), "edges": edges.drop("seq"),
+        "graph_nodes": dn, "graph_edges": de, "node_details": N.node_details(sel),
+    })
+    dn, de = second["graph_nodes"], second["graph_edges"]
     numbered, indexed = N.index_graph(dn, de)
-    b.save("indexed_nodes", numbered)
-    b.save("indexed_edges", indexed)
-    b.save("pruned", N.graph_elements(*N.prune_levels(dn, de, True, spec.compact, len(spec.groupings))))
-    b.save("collapsed", N.graph_elements(*N.collapse_graph(dn, de, "drug")))
-    membership = SP.repository_membership(t.trials, t.repo_listings)
-    b.save("without_csdr", N.graph_elements(*N.remove_repository(dn, de, membership, "csdr")))
-    b.save("node_details", N.node_details(sel))
+    b.save_all({
+        "indexed_nodes": numbered, "indexed_edges": indexed,
+        "pruned": N.graph_elements(*N.prune_levels(dn, de, True, spec.compact, len(spec.groupings))),
+        "collapsed": N.graph_elements(*N.collapse_graph(dn, de, "drug")),
+        "without_csdr": N.graph_elements(*N.remove_repository(dn, de, first["membership"], "csdr")),
+    })
     return b.summary()
 
 
@@ -134,12 +163,15 @@ def demographics_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     b = Bundle(spark, run_folder(spark, "demographics_report"))
     from trialscope.schemas import TABLE_NAMES
-    b.save("race_columns", DM.find_columns({n: t[n] for n in TABLE_NAMES}))
-    totals = b.save("category_totals", DM.category_totals(t.baseline_measurements))
+    first = b.save_all({"race_columns": DM.find_columns({n: t[n] for n in TABLE_NAMES}),
+                        "category_totals": DM.category_totals(t.baseline_measurements)})
+    totals = first["category_totals"]
     tagged = b.save("tagged_labels", DM.tag_labels(DM.label_vocabulary(totals)))
-    b.save("label_review_queue", DM.review_queue(tagged))
-    crosswalk = b.save("crosswalk", DM.category_crosswalk(tagged.drop("x"), DM.reviewed_labels(t.review_log)))
-    shares = b.save("category_shares", DM.category_shares(totals, crosswalk))
+    second = b.save_all({
+        "label_review_queue": DM.review_queue(tagged),
+        "crosswalk": DM.category_crosswalk(tagged.drop("x"), DM.reviewed_labels(t.review_log)),
+    })
+    shares = b.save("category_shares", DM.category_shares(totals, second["crosswalk"]))
     b.save("category_report", DM.category_report(shares, t.studies))
     return b.summary()
 
@@ -148,11 +180,16 @@ def sponsor_drug_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Sponsor requests, policy matrix and legend, drug availability and reviewed mechanisms."""
     t = RegistryTables(spark, root)
     b = Bundle(spark, run_folder(spark, "sponsor_drug_report"))
-    b.save("sponsor_requests", SP.sponsor_requests(t.sponsors, t.trials, t.repo_listings))
-    matrix = b.save("policy_matrix", SP.sponsor_policy_matrix(t.sponsors, t.trials, t.review_log))
-    b.save("policy_matrix_wide", SP.policy_matrix_wide(matrix))
-    b.save("code_legend", SP.code_legend(matrix, t.atc_names))
-    avail = b.save("drug_availability", SP.drug_availability(t.trials, t.repo_listings, t.sponsors, t.atc_names))
-    b.save("mechanism_queue", SP.mechanism_queue(avail))
-    b.save("mechanisms", SP.attach_mechanisms(avail, t.review_log))
+    first = b.save_all({
+        "sponsor_requests": SP.sponsor_requests(t.sponsors, t.trials, t.repo_listings),
+        "policy_matrix": SP.sponsor_policy_matrix(t.sponsors, t.trials, t.review_log),
+        "drug_availability": SP.drug_availability(t.trials, t.repo_listings, t.sponsors, t.atc_names),
+    })
+    matrix, avail = first["policy_matrix"], first["drug_availability"]
+    b.save_all({
+        "policy_matrix_wide": SP.policy_matrix_wide(matrix),
+        "code_legend": SP.code_legend(matrix, t.atc_names),
+        "mechanism_queue": SP.mechanism_queue(avail),
+        "mechanisms": SP.attach_mechanisms(avail, t.review_log),
+    })
     return b.summary()
