@@ -369,11 +369,17 @@ def class_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return class_summary(size_arms_job(spark, root))
 
 
+def class_level(sized: DataFrame) -> DataFrame:
+    """Drugs, trials (rows) and participants per drug class: the class level of ``class_summary``
+    as one plain aggregation."""
+    return sized.groupBy("atc_5", "drug_class").agg(
+        F.count_distinct("drug").alias("drugs"), F.count(F.lit(1)).alias("trials"),
+        strict_sum(F.col("n_per_grp").cast("long") * 2).cast("long").alias("participants"))
+
+
 def class_level_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Drugs, trials and participants per drug class of the placebo-controlled cohort."""
-    s = class_summary(size_arms_job(spark, root))
-    return (s.where(F.col("level") == "class")
-            .select("atc_5", "drug_class", "drugs", "trials", "participants"))
+    return class_level(size_arms_job(spark, root))
 
 
 def coverage_audit_job(spark: SparkSession, root: str) -> DataFrame:

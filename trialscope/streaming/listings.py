@@ -103,7 +103,7 @@ def stored_listings(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_feed(spark, f"{root.rstrip('/')}/repo_listings.parquet", "repo_listings", max_files_per_trigger=1)
+    return read_feed(spark, f"{root.rstrip('/')}/repo_listings.parquet", "repo_listings", max_files_per_trigger=100)
 
 
 def listing_stream_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def stored_decisions(spark: SparkSession, store: str) -> DataFrame:
 
 def review_decisions_current_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "review_decisions_current")
-    feed = read_feed(spark, f"{root.rstrip('/')}/review_log.parquet", "review_log", max_files_per_trigger=1)
+    feed = read_feed(spark, f"{root.rstrip('/')}/review_log.parquet", "review_log", max_files_per_trigger=100)
     run_to_end(start_decision_upsert(feed, f"{base}/store", f"{base}/checkpoint"))
     return stored_decisions(spark, f"{base}/store")
 
