@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,11 +68,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/trialscope/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system layer."""
     jvm = spark.sparkContext._jvm
