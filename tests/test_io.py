@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trialscope.sources import load_bundle, read_csv, save_bundle, write_csv, write_lines
+from trialscope.sources import load_bundle, read_csv, read_tsv, save_bundle, write_csv, write_lines
 from trialscope.sources.ingest import SchemaMismatch, ingest_snapshot
 from trialscope.sources.jdbc import fetch_by_keys
 
@@ -65,3 +65,21 @@ def test_ingest_quarantines_null_promise(spark, scratch):
     assert (r.rows_read, r.rows_stored, r.rows_quarantined) == (3, 2, 1)
     q = spark.read.parquet(f"{scratch}/bundle/quarantine/conditions_lkp").first()
     assert q.failed_rule == "nct_id is null"
+
+
+def test_read_tsv_and_multiline(spark, scratch):
+    path = f"{scratch}/t.txt"
+    with open(path, "w") as f:
+        # Made-up rows for the test: a tab-separated file with a quoted line break and NA.
+        f.write('nct_id\tnote\tn\nNCT1\t"two\nlines"\t3\nNCT2\tNA\t\n')
+    df = read_tsv(spark, path)
+    rows = sorted(df.collect(), key=lambda r: r.nct_id)
+    assert rows[0].note == "two\nlines" and rows[0].n == 3
+    assert rows[1].note is None and rows[1].n is None
+
+
+def test_cli_runs_a_job(spark, data_dir, scratch):
+    from trialscope.__main__ import main, resolve
+    assert resolve("plans.cohort.class_summary").__name__ == "class_summary_job"
+    main(["plans.cohort.design_counts", f"{data_dir}/sf0.001", "--out", f"{scratch}/dc"])
+    assert spark.read.parquet(f"{scratch}/dc").count() > 0

@@ -174,3 +174,18 @@ def test_ngram_counts_per_group(spark):
     df = spark.createDataFrame([("g", "a b c"), ("g", "a b"), ("h", "a b")], "k string, t string")
     got = {(r.k, r.mygram): (r.n, r.m) for r in ngram_counts(df, "t", (2,), by=("k",)).collect()}
     assert got == {("g", "a b"): (2, 2 / 3), ("g", "b c"): (1, 1 / 3), ("h", "a b"): (1, 1.0)}
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(1, 7), st.integers(0, 1000))
+def test_cohort_ignores_partitioning_and_order(spark, data_dir, parts, seed):
+    from trialscope.plans import cohort as C
+    from trialscope.sources.tables import RegistryTables
+    t = RegistryTables(spark, f"{data_dir}/sf0.001")
+    base = sorted(map(tuple, C.class_summary(C.sized_cohort(t)).collect()), key=repr)
+    shuffled = t.trials.orderBy(F.rand(seed)).repartition(parts)
+    cohort = C.select_cohort(shuffled, t.conditions_lkp.repartition(parts), distinct=False)
+    simplified = C.simplify_conditions(cohort)
+    resolved = C.resolve_comparators(simplified, C.comparator_decisions(t.review_log))
+    sized = C.size_arms(C.attach_arms(resolved, t.studies, t.review_log), t.atc_names)
+    assert sorted(map(tuple, C.class_summary(sized).collect()), key=repr) == base

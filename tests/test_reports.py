@@ -14,7 +14,7 @@ def test_cohort_report_outputs_match_jobs(spark, data_dir, scratch):
     t = RegistryTables(spark, root)
     bundle = reports.Bundle(spark, f"{scratch}/report")
     summary = {r.output: r.rows for r in reports.cohort_report(t, bundle, P.CohortSpec()).collect()}
-    assert "head_to_head_queue" not in summary and len(summary) == 21
+    assert "head_to_head_queue" not in summary and len(summary) == 22
 
     def read(name):
         return spark.read.parquet(f"{scratch}/report/{name}")

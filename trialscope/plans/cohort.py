@@ -268,6 +268,14 @@ def coverage_audit(resolved: DataFrame, studies: DataFrame, review_log: DataFram
             .where(F.col("issue").isNotNull()))
 
 
+def results_coverage(cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Cohort trials in total and those with reported results (any reported outcome)."""
+    ids = cohort.select("nct_id").distinct()
+    with_results = ids.join(outcomes.select("nct_id"), "nct_id", "left_semi")
+    return ids.agg(F.count(F.lit(1)).alias("trials")).crossJoin(
+        with_results.agg(F.count(F.lit(1)).alias("with_results")))
+
+
 def expand_cohort_by_condition(trials: DataFrame, conditions: DataFrame,
                                chosen: tuple[str, ...] = P.RHEUMATOLOGY_CONDITIONS,
                                comparators: tuple[str, ...] | None = P.RHEUMATOLOGY_COMPARATORS,
@@ -331,11 +339,12 @@ def simplify_conditions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparator_review_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The comparator review queue; written as a headed CSV (nulls as NA) when ``out`` is given."""
+    """The comparator review queue, written as a headed CSV with nulls as ``NA`` to ``out``
+    (a fresh folder below the shared checkpoint root by default) for the reviewers."""
+    from trialscope.session import run_folder
     from trialscope.sources.files import write_csv
     queue = review_queue(_simplified(RegistryTables(spark, root)))
-    if out is not None:
-        write_csv(queue, out, null_value="NA", single_file=True)
+    write_csv(queue, out or run_folder(spark, "comparator_review_export"), null_value="NA", single_file=True)
     return queue
 
 

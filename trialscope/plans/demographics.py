@@ -146,10 +146,11 @@ def label_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_labels_job(spark: SparkSession, root: str, queue_out: str | None = None) -> DataFrame:
+    """Tagged labels; those no rule matches are written as the review queue (headed CSV)."""
+    from trialscope.session import run_folder
     from trialscope.sources.files import write_csv
     tagged = tag_labels(label_vocabulary_job(spark, root))
-    if queue_out is not None:
-        write_csv(review_queue(tagged), queue_out, single_file=True)
+    write_csv(review_queue(tagged), queue_out or run_folder(spark, "label_review_queue"), single_file=True)
     return tagged
 
 

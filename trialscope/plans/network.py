@@ -269,8 +269,13 @@ def dedupe_graph_job(spark: SparkSession, root: str) -> DataFrame:
     return graph_elements(*deduped_graph(spark, root)[1])
 
 
-def index_graph_job(spark: SparkSession, root: str) -> DataFrame:
-    return index_graph(*deduped_graph(spark, root, numbered=True)[1])[1]
+def index_graph_job(spark: SparkSession, root: str, nodes_out: str | None = None) -> DataFrame:
+    """Edges with node numbers; the numbered node table is saved alongside."""
+    from trialscope.session import run_folder
+    from trialscope.sources.files import save_table
+    numbered, edges = index_graph(*deduped_graph(spark, root, numbered=True)[1])
+    save_table(numbered, nodes_out or run_folder(spark, "index_graph_nodes"))
+    return edges
 
 
 def prune_levels_job(spark: SparkSession, root: str) -> DataFrame:

@@ -207,8 +207,14 @@ def outcome_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     return outcome_catalogue(_established_rows(RegistryTables(spark, root)))
 
 
-def endpoint_tiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return endpoint_tiers(_established_rows(RegistryTables(spark, root)))
+def endpoint_tiers_job(spark: SparkSession, root: str, totals_out: str | None = None) -> DataFrame:
+    """Per-trial tiers; the totals of true values per tier are saved as a table alongside."""
+    from trialscope.operators.relational import materialize
+    from trialscope.session import run_folder
+    from trialscope.sources.files import save_table
+    tiers = materialize(endpoint_tiers(_established_rows(RegistryTables(spark, root))))
+    save_table(endpoint_tier_totals(tiers), totals_out or run_folder(spark, "endpoint_tier_totals"))
+    return tiers
 
 
 def endpoint_summary_job(spark: SparkSession, root: str) -> DataFrame:

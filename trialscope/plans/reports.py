@@ -74,6 +74,7 @@ def cohort_report(t: RegistryTables, bundle: Bundle, spec: P.CohortSpec) -> Data
     second = {
         "comparator_similarity": C.classify_comparator(first["split_reviewed"]),
         "coverage_audit": C.coverage_audit(resolved, t.studies, t.review_log, t.design_outcomes),
+        "results_coverage": C.results_coverage(resolved, t.outcomes),
         "sized": C.size_arms(C.attach_arms(resolved, t.studies, t.review_log), t.atc_names),
         "hba1c_crosstab": O.hba1c_flag_crosstab(first["hba1c_flags"]),
         "dispersion_summary": O.dispersion_summary(t.outcome_measurements, first["longest_followup"]),
@@ -120,6 +121,7 @@ def condition_cohort_extract_job(spark: SparkSession, root: str) -> DataFrame:
     outputs = {
         "review_queue": C.review_queue(expanded, cols=C.EXPANDED_COLUMNS),
         "coverage_audit": C.coverage_audit(expanded, t.studies, t.review_log, t.design_outcomes),
+        "results_coverage": C.results_coverage(expanded, t.outcomes),
         "arm_count_histogram": C.arm_count_histogram(expanded, t.studies),
     }
     outputs.update({f"extract_{n}": df for n, df in C.detail_extracts(expanded, {n: t[n] for n in names}).items()})

@@ -162,48 +162,57 @@ def repository_membership_job(spark: SparkSession, root: str) -> DataFrame:
     return repository_membership(t.trials, t.repo_listings)
 
 
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    from trialscope.session import run_folder
+    return out or run_folder(spark, name)
+
+
 def sponsor_requests_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sponsor request table, also written as one spreadsheet-ready CSV file (nulls empty)."""
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
     result = sponsor_requests(t.sponsors, t.trials, t.repo_listings)
-    if out is not None:
-        write_csv(result, out, null_value="", single_file=True)
+    write_csv(result, _out(spark, out, "sponsor_requests"), null_value="", single_file=True)
     return result
 
 
 def sponsor_policy_matrix_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The long policy matrix; its wide form (one column per class code) is written as CSV, nulls empty."""
+    from trialscope.operators.relational import materialize
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
-    matrix = sponsor_policy_matrix(t.sponsors, t.trials, t.review_log)
-    if out is not None:
-        write_csv(policy_matrix_wide(matrix), out, null_value="", single_file=True)
+    matrix = materialize(sponsor_policy_matrix(t.sponsors, t.trials, t.review_log))
+    write_csv(policy_matrix_wide(matrix), _out(spark, out, "sponsor_policy_matrix"), null_value="", single_file=True)
     return matrix
 
 
 def code_legend_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The legend line, also written as a one-line text file."""
     from trialscope.sources.files import write_lines
     t = RegistryTables(spark, root)
     legend = code_legend(sponsor_policy_matrix(t.sponsors, t.trials, t.review_log), t.atc_names)
-    if out is not None:
-        write_lines(legend.coalesce(1), "legend", out)
+    write_lines(legend.coalesce(1), "legend", _out(spark, out, "code_legend"))
     return legend
 
 
 def sponsored_cohort_job(spark: SparkSession, root: str, studies_out: str | None = None) -> DataFrame:
+    """Sponsored cohort rows; the studies rows of their trials are saved as a table alongside."""
+    from trialscope.operators.relational import materialize
     from trialscope.sources.files import save_table
     t = RegistryTables(spark, root)
-    sponsored = sponsored_cohort(_sized(t), t.sponsors)
-    if studies_out is not None:
-        save_table(sponsored_studies(sponsored, t.studies), studies_out)
+    sponsored = materialize(sponsored_cohort(_sized(t), t.sponsors))
+    save_table(sponsored_studies(sponsored, t.studies), _out(spark, studies_out, "sponsored_studies"))
     return sponsored
 
 
 def availability_gap_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sponsors of trials not yet held; the lead counts are also written as CSV."""
+    from trialscope.operators.relational import materialize
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
-    gap = availability_gap(sponsored_cohort(_sized(t), t.sponsors), t.repo_listings)
-    if out is not None:
-        write_csv(gap.where(F.col("n_lead") > 0).select("name", "n_lead"), out, single_file=True)
+    gap = materialize(availability_gap(sponsored_cohort(_sized(t), t.sponsors), t.repo_listings))
+    write_csv(gap.where(F.col("n_lead") > 0).select("name", "n_lead"), _out(spark, out, "availability_gap"),
+              single_file=True)
     return gap
 
 
@@ -213,20 +222,20 @@ def drug_availability_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mechanism_review_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Drugs needing a mechanism look-up, also written as a headed CSV for the reviewers."""
     from trialscope.sources.files import write_csv
     queue = mechanism_queue(drug_availability_job(spark, root))
-    if out is not None:
-        write_csv(queue, out, single_file=True)
+    write_csv(queue, _out(spark, out, "mechanism_review_export"), single_file=True)
     return queue
 
 
 def attach_mechanisms_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Drug availability with reviewed mechanisms, also written as a headed CSV for clinical review."""
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
     result = attach_mechanisms(drug_availability(t.trials, t.repo_listings, t.sponsors, t.atc_names),
                                t.review_log)
-    if out is not None:
-        write_csv(result, out, single_file=True)
+    write_csv(result, _out(spark, out, "attach_mechanisms"), single_file=True)
     return result
 
 

@@ -96,6 +96,9 @@ SMALL_WORDS = ("or", "and", "of", "the", "a", "an", "in", "on", "to", "for", "by
 COMPARATOR_SHAPES = (("plac_stnd", "star"), ("undefined", "dot"), ("diff_class", "square"),
                      ("same_4", "triangle"), ("same_5", "triangleDown"))
 DEFAULT_SHAPE = "diamond"
+# The notebook drawing of the same graph showed different-class comparisons as diamonds.
+NOTEBOOK_SHAPES = (("plac_stnd", "star"), ("undefined", "dot"), ("diff_class", "diamond"),
+                   ("same_4", "triangle"), ("same_5", "triangleDown"))
 ALL_COMPARATOR_TYPES = ("plac_stnd", "poss_plac_stnd", "diff_class", "same_4", "same_5", "undefined")
 ALL_REPOSITORY_CHOICES = ("csdr", "yoda", "biolincc", "other")
 
