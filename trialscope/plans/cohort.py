@@ -396,6 +396,12 @@ def coverage_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return coverage_audit(_resolved(t), t.studies, t.review_log, t.design_outcomes)
 
 
+def results_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trials of the resolved diabetes cohort, and how many of them have reported results."""
+    t = RegistryTables(spark, root)
+    return results_coverage(_resolved(t), t.outcomes)
+
+
 def expand_cohort_by_condition_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     return expand_cohort_by_condition(t.trials, t.conditions_lkp)
@@ -567,6 +573,10 @@ UNION ALL
 SELECT nct_id, 'no_study_record' FROM ids i
 WHERE NOT EXISTS (SELECT 1 FROM studies s WHERE s.nct_id = i.nct_id)"""
 EXPAND_COHORT_BY_CONDITION_SQL = COHORT_CTES + "SELECT * FROM expanded"
+RESULTS_COVERAGE_SQL = COHORT_CTES + """
+SELECT count(DISTINCT nct_id)::BIGINT AS trials,
+       count(DISTINCT nct_id) FILTER (WHERE nct_id IN (SELECT nct_id FROM outcomes))::BIGINT AS with_results
+FROM res"""
 ARM_COUNT_HISTOGRAM_SQL = COHORT_CTES + """
 SELECT s.number_of_arms AS arms, count(DISTINCT s.nct_id)::BIGINT AS trials
 FROM studies s WHERE s.number_of_arms IS NOT NULL AND s.nct_id IN (SELECT nct_id FROM expanded)
