@@ -7,9 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: UTC timestamps, adaptive execution (partition
-# coalescing, skew-join splitting, runtime broadcast switching) and Arrow.
+# coalescing, skew-join splitting, runtime broadcast switching), Arrow, and a
+# streaming state store that spills to local disk and checkpoints
+# incrementally, since de-duplication state grows with the number of keys.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -4,8 +4,9 @@ Counts are stateful streaming aggregations preceded by streaming
 de-duplication: the de-duplication state holds each key once (listing ids,
 or trial keys for distinct counts), so a copy arriving months later is
 recognised, and late rows still update their month because no watermark
-discards state. On a cluster, set the RocksDB state store provider so that
-state beyond memory spills to local disk and is checkpointed incrementally.
+discards state. Sessions made by ``trialscope.session.build_session`` use
+the RocksDB state store, so state beyond memory spills to local disk and is
+checkpointed incrementally; a checkpoint must keep the provider it began with.
 """
 
 from __future__ import annotations
