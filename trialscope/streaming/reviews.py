@@ -1,10 +1,15 @@
 """Current review decisions maintained from the review log feed.
 
-Each micro-batch of new log rows is merged with the previous current table
-into a new snapshot, written under ``snapshot=<batch id>``. A snapshot depends
-only on the one before it and on its batch, so a batch replayed after a stop
-rewrites the same snapshot: a restarted job ends with the same table as an
-uninterrupted one. Readers take the newest completed snapshot.
+Streaming de-duplication on ``review_id`` passes every log row once. Kinds
+that keep every decision (comparator reviews) are appended: each micro-batch
+writes its rows to ``appended/batch=<id>``. Kinds where the newest decision
+wins (one row per subject) are merged with the previous newest-decision table
+into a new snapshot, ``latest/snapshot=<id>``, so a batch costs the size of
+that small table rather than the whole log. Both outputs of a batch depend
+only on earlier batches and on the batch itself, so a batch replayed after a
+stop rewrites the same files: a restarted job ends with the same table as an
+uninterrupted one. Readers take all appended batches and the newest
+completed snapshot.
 """
 
 from __future__ import annotations
@@ -31,37 +36,50 @@ def current_decisions(rows: DataFrame, latest_wins: tuple[str, ...] = LATEST_WIN
     return newest.unionByName(others)
 
 
-def latest_snapshot(spark: SparkSession, store: str) -> str | None:
-    done = [d for d in list_dirs(spark, store)
-            if d.startswith("snapshot=") and path_exists(spark, f"{store}/{d}/_SUCCESS")]
-    return f"{store}/{max(done, key=lambda d: int(d.split('=')[1]))}" if done else None
+def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest completed ``snapshot=<id>`` below ``folder`` (with an id below ``before``)."""
+    done = [d for d in list_dirs(spark, folder)
+            if d.startswith("snapshot=") and (before is None or int(d.split("=")[1]) < before)
+            and path_exists(spark, f"{folder}/{d}/_SUCCESS")]
+    return f"{folder}/{max(done, key=lambda d: int(d.split('=')[1]))}" if done else None
 
 
-def start_decision_upsert(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+def start_decision_upsert(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True,
+                          latest_wins: tuple[str, ...] = LATEST_WINS_KINDS):
     """Upsert each micro-batch of log rows into the current-decisions table at ``store``."""
     spark = feed.sparkSession
+    unique = feed.select(*DECISION_COLUMNS).dropDuplicates(["review_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prior = [d for d in list_dirs(spark, store) if d.startswith("snapshot=")
-                 and int(d.split("=")[1]) < batch_id and path_exists(spark, f"{store}/{d}/_SUCCESS")]
-        rows = batch.select(*DECISION_COLUMNS)
-        if prior:
-            last = max(prior, key=lambda d: int(d.split("=")[1]))
-            rows = spark.read.parquet(f"{store}/{last}").select(*DECISION_COLUMNS).unionByName(rows)
-        current_decisions(rows).write.mode("overwrite").parquet(f"{store}/snapshot={batch_id}")
-
-    w = feed.writeStream.option("checkpointLocation", f"{checkpoint}/decisions").foreachBatch(upsert)
+        batch.where(~F.col("kind").isin(list(latest_wins))).write.mode("overwrite") \
+            .parquet(f"{store}/appended/batch={batch_id}")
+        keyed = batch.where(F.col("kind").isin(list(latest_wins)))
+        if keyed.isEmpty():
+            return
+        prior = latest_snapshot(spark, f"{store}/latest", before=batch_id)
+        if prior is not None:
+            keyed = spark.read.parquet(prior).select(*DECISION_COLUMNS).unionByName(keyed)
+        current_decisions(keyed, latest_wins).write.mode("overwrite") \
+            .parquet(f"{store}/latest/snapshot={batch_id}")
+
+    w = unique.writeStream.option("checkpointLocation", f"{checkpoint}/decisions").foreachBatch(upsert)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return [w.start()]
 
 
 def stored_decisions(spark: SparkSession, store: str) -> DataFrame:
-    snap = latest_snapshot(spark, store)
-    if snap is None:
-        from trialscope.schemas import SCHEMAS
-        schema = SCHEMAS["review_log"]
-        return spark.createDataFrame([], schema).select(*DECISION_COLUMNS)
-    return spark.read.parquet(snap).select(*DECISION_COLUMNS)
+    from trialscope.schemas import SCHEMAS
+    empty = spark.createDataFrame([], SCHEMAS["review_log"]).select(*DECISION_COLUMNS)
+    parts = []
+    if path_exists(spark, f"{store}/appended"):
+        parts.append(spark.read.parquet(f"{store}/appended").select(*DECISION_COLUMNS))
+    snap = latest_snapshot(spark, f"{store}/latest")
+    if snap is not None:
+        parts.append(spark.read.parquet(snap).select(*DECISION_COLUMNS))
+    out = empty
+    for p in parts:
+        out = out.unionByName(p)
+    return out
 
 
 def review_decisions_current_job(spark: SparkSession, root: str) -> DataFrame:
