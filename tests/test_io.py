@@ -11,6 +11,7 @@ from trialscope.sources.jdbc import fetch_by_keys
 
 
 def test_csv_round_trip_with_na(spark, scratch):
+    # Made-up rows for the test.
     df = spark.createDataFrame([("NCT1", None, 3), ("NCT2", "", None), ("NCT3", 'a "quoted", text', 1)],
                                "nct_id string, a string, n int")
     write_csv(df, f"{scratch}/q", null_value="NA", single_file=True)

@@ -38,6 +38,8 @@ CASES = [
     (reviews, ["review_decisions_current"]),
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
+DUCK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
+              "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def _norm(v):
@@ -74,4 +76,5 @@ def test_job_matches_reference_sql(spark, tables, mod, name):
     df = getattr(mod, f"{name}_job")(spark, root)
     rel = con.sql(getattr(mod, f"{name.upper()}_SQL"))
     assert df.columns == list(rel.columns)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
     assert _rows(df.collect()) == _rows(rel.fetchall())

@@ -1,4 +1,7 @@
-"""Domain rules on small hand-built tables, with results worked out by hand."""
+"""Domain rules on small hand-built tables, with results worked out by hand.
+
+All trials, drugs, sponsors, labels and decisions here are made up for the tests.
+"""
 
 import datetime
 

@@ -1,4 +1,7 @@
-"""Whole results when one key holds a third of the rows, and no window keyed by it."""
+"""Whole results when one key holds a third of the rows, and no window keyed by it.
+
+The trials and sponsors are made up for the tests.
+"""
 
 import random
 
