@@ -11,9 +11,16 @@ from trialscope.sources.tables import RegistryTables
 NGRAM_SIZES = tuple(range(2, 9))
 
 
-def distinct_texts(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null texts: each exact text counts once however often it repeats."""
-    return df.where(F.col(col).isNotNull()).select(F.col(col).alias("text")).distinct()
+def distinct_texts(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct non-null texts: each exact text counts once however often it repeats.
+
+    The n-gram generator multiplies every text into many rows, which adaptive
+    execution cannot foresee from the texts' size, so the distinct texts are
+    spread over an explicit number of partitions (never coalesced) before it.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("text")).distinct()
+    return texts.repartition(n)
 
 
 def frequent_ngrams(df: DataFrame, col: str = "measure", sizes: tuple[int, ...] = NGRAM_SIZES,
@@ -25,9 +32,7 @@ def frequent_ngrams(df: DataFrame, col: str = "measure", sizes: tuple[int, ...]
     ``by``, texts are distinct within each group and counts and shares are
     per group.
     """
-    texts = (df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("text")).distinct()
-             if by else distinct_texts(df, col))
-    counts = ngram_counts(texts, "text", sizes, by)
+    counts = ngram_counts(distinct_texts(df, col, by), "text", sizes, by)
     return counts.where(F.col("n") > above).select(
         *by, F.col("ngrams").cast("int"), "mygram", F.col("n").cast("long"), "m")
 
