@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 # coalescing, skew-join splitting, runtime broadcast switching), Arrow, and a
 # streaming state store that spills to local disk and checkpoints
 # incrementally, since de-duplication state grows with the number of keys.
+# Spark also removes the checkpoint files of this application's DataFrames once
+# they are no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
