@@ -18,7 +18,7 @@ def quantile_name(p: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
-                    names: Sequence[str] | None = None, bounded_groups: bool = True) -> DataFrame:
+                    names: Sequence[str] | None = None, bounded_groups: bool = False) -> DataFrame:
     """Exact quantiles interpolated linearly at position ``(n - 1) * p``, per group.
 
     No group is gathered in one task: the non-null values are numbered in
@@ -55,7 +55,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequenc
 
 def describe_distribution(df: DataFrame, col: str, probs: Sequence[float] = DEFAULT_PROBS,
                           by: Sequence[str] = (), approx: bool = False,
-                          accuracy: int = 10_000) -> DataFrame:
+                          accuracy: int = 10_000, bounded_groups: bool = False) -> DataFrame:
     """``n``, ``n_null``, mean, sample SD and quantiles of ``col``, globally or per group.
 
     Quantiles are interpolated linearly at position ``(n - 1) * p`` of the
@@ -75,12 +75,12 @@ def describe_distribution(df: DataFrame, col: str, probs: Sequence[float] = DEFA
     if approx:
         return agg.select(*by, "n", "n_null", "mean", "sd",
                           *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)])
-    q = exact_quantiles(df, col, probs, by, names)
+    q = exact_quantiles(df, col, probs, by, names, bounded_groups)
     joined = agg.join(q, list(by), "left") if by else agg.crossJoin(q)
     return joined.select(*by, "n", "n_null", "mean", "sd", *[F.col(n).cast("double") for n in names])
 
 
-def box_stats(df: DataFrame, by: Sequence[str], col: str, bounded_groups: bool = True) -> DataFrame:
+def box_stats(df: DataFrame, by: Sequence[str], col: str, bounded_groups: bool = False) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts per group.
 
     The per-group quartiles are joined back to the rows to find whiskers and

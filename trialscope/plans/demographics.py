@@ -121,7 +121,7 @@ def category_report(shares: DataFrame, studies: DataFrame) -> DataFrame:
     broadcast back; the two trial counts are one-row aggregates.
     """
     shares = materialize(shares.select("nct_id", "race_category", "prop"))
-    stats = box_stats(shares.where(F.col("prop").isNotNull()), ["race_category"], "prop")
+    stats = box_stats(shares.where(F.col("prop").isNotNull()), ["race_category"], "prop", bounded_groups=True)
     reporting = shares.agg(F.count_distinct("nct_id").alias("trials_reporting"))
     overall = studies.agg(F.count_distinct("nct_id").alias("all_trials"))
     return (stats.crossJoin(F.broadcast(reporting)).crossJoin(F.broadcast(overall))

@@ -39,7 +39,8 @@ def listing_lag_by_repository(listings: DataFrame, studies: DataFrame) -> DataFr
     j = j.withColumn("lag", F.datediff(utc_date("listed_at"), F.col("first_received_date")))
     counts = j.groupBy("repository").agg(
         F.count(F.lit(1)).alias("listings"), F.count_distinct("nct_id").alias("trials"))
-    q = exact_quantiles(j, "lag", (0.5, 0.9), ("repository",), ("median_lag", "p90_lag"))
+    # Repositories are a short list, so their per-group table is broadcast.
+    q = exact_quantiles(j, "lag", (0.5, 0.9), ("repository",), ("median_lag", "p90_lag"), bounded_groups=True)
     return counts.join(q, "repository", "left").select("repository", "listings", "trials", "median_lag", "p90_lag")
 
 
@@ -49,7 +50,8 @@ def enrollment_by_class(trials: DataFrame) -> DataFrame:
     counts = t.groupBy("atc_5").agg(
         F.count_distinct("nct_id").alias("trials"),
         F.count_distinct(F.when(F.col("enrollment").isNull(), F.col("nct_id"))).alias("n_null"))
-    dist = describe_distribution(t, "enrollment", (0.1, 0.5, 0.9), by=("atc_5",))
+    # Classes come from the fixed drug code list, so their per-group table is broadcast.
+    dist = describe_distribution(t, "enrollment", (0.1, 0.5, 0.9), by=("atc_5",), bounded_groups=True)
     return counts.join(dist.drop("n", "n_null"), "atc_5").select(
         "atc_5", "trials", "n_null", "mean", "sd", "q10", "q50", "q90")
 
