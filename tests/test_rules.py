@@ -144,3 +144,14 @@ def test_policy_matrix_keeps_first_sponsor_even_a_collaborator(spark):
         {"review_id": 2, "kind": "sponsor_policy", "subject": "Lead", "decision": "On request"}])
     got = [(r.sponsor_policy, r.names, r.n) for r in SP.sponsor_policy_matrix(sponsors, trials, log).collect()]
     assert got == [("Portal", "Collab", 1)]
+
+
+def test_empty_selection_lists_give_no_rows(spark, data_dir):
+    from trialscope.sources.tables import RegistryTables
+    t = RegistryTables(spark, f"{data_dir}/sf0.001")
+    assert C.select_cohort(t.trials, t.conditions_lkp, comparators=()).count() == 0
+    assert C.select_cohort(t.trials, t.conditions_lkp, groupings=()).count() == 0
+    assert C.select_cohort(t.trials, t.conditions_lkp, broad_conditions=()).count() == 0
+    facets = N.condition_facets(t.trials, t.conditions_lkp, t.repo_listings)
+    assert N.facet_options(facets, ()).count() == 0
+    assert N.facet_options(facets).count() > 0
