@@ -89,7 +89,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """
     bitmaps = stored(repeated_lines(docs, min_chars).drop("n_lines"), "lines")
     lines = docs.select("doc_id", text_lines(F.col("text")).alias("lines"))
-    return lines.join(bitmaps, "doc_id", "left").select(
+    # Bitmaps grow with the corpus, so they are merged with the documents and never broadcast.
+    return lines.join(bitmaps.hint("merge"), "doc_id", "left").select(
         "doc_id", F.size("lines").cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         kept_text(F.col("lines"), F.col("kept")).alias("text"))
