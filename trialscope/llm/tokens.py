@@ -38,7 +38,7 @@ _HEAD, _ENTRY, _FOOTER = "<Bq", "<III", "<IBI"
 _HEAD_BYTES, _ENTRY_BYTES, _FOOTER_BYTES = map(struct.calcsize, (_HEAD, _ENTRY, _FOOTER))
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _WITH_CHECKSUMS = 0x80
-_CACHE_WORDS = 2_000_000
+_CACHE_WORDS = 600_000
 INDEX_SCHEMA = "doc_id long, shard int, file string, frame long, shard_start long, n_tokens long"
 
 
@@ -62,8 +62,9 @@ def read_seek_table(file, size: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins or tells apart words across white space.
 
-    Each distinct word is encoded once and remembered. The memory is emptied
-    when it holds ``_CACHE_WORDS`` words, which changes no result.
+    Each distinct word is encoded once and remembered. Beyond ``_CACHE_WORDS``
+    words only short ones, which return most often, stay remembered; that
+    changes no result.
     """
 
     def __init__(self, path: str):
@@ -76,7 +77,7 @@ class WordEncoder:
         """The ids of each text as little-endian integers of ``width`` bytes."""
         split = [t.encode("utf-8").split() if t else [] for t in texts]
         if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
+            self.known = {w: ids for w, ids in self.known.items() if len(w) <= 7}
         new = list({w for words in split for w in words}.difference(self.known))
         kind = f"<u{self.width}"
         for i in range(0, len(new), 10_000):
