@@ -38,6 +38,8 @@ _SAMPLES = 4
 # Share of the walk that still agrees when a text has the largest allowed number of edits, at worst.
 _AGREEMENT = 0.45
 _STRETCH = 3
+# Pairs of short words are found everywhere; an item with enough longer pairs is looked up by those alone.
+_TELLING_CHARS, _ENOUGH_PAIRS = 10, 6
 MATCH_SCHEMA = "doc_id long, item_id long, edits int, start long, item_chars int"
 
 
@@ -97,6 +99,10 @@ class ItemIndex:
         pairs = []
         for k, text in enumerate(self.texts):
             hashes, starts = word_pairs(text)
+            telling = np.diff(np.append(starts, len(text) + 1))
+            telling = telling + np.append(telling[1:], 0) > _TELLING_CHARS
+            if np.count_nonzero(telling) >= _ENOUGH_PAIRS:
+                hashes, starts = hashes[telling], starts[telling]
             pairs += zip(hashes.tolist(), [k] * len(hashes), starts.tolist())
         pairs.sort()
         self.pair_hash = np.array([p[0] for p in pairs], np.uint64)
@@ -149,14 +155,14 @@ def _item_index(items: tuple[tuple[int, str], ...], recall: float) -> ItemIndex:
 
 
 def _needed(pairs: np.ndarray) -> np.ndarray:
-    return 1 + (pairs > 2) + (pairs > 8) + (pairs > 16)
+    return 1 + (pairs > 2)
 
 
 def _windows(text: str, index: ItemIndex, max_edits: float) -> list[tuple[int, int]]:
     """``(item, start)`` where a text shares word pairs with an item in the same relative position.
 
-    Up to four shared pairs must agree on the start, give or take half the allowed
-    edits; fewer are enough for an item of few words.
+    Two shared pairs must agree on the start, give or take half the allowed
+    edits; one is enough for an item of few words.
     """
     hashes, starts = word_pairs(text)
     if len(hashes) and len(text.split(" ", 1)) > 1 and (index.pairs_of == 1).any():
@@ -177,7 +183,7 @@ def _windows(text: str, index: ItemIndex, max_edits: float) -> list[tuple[int, i
     item, start = item[order], start[order]
     slack = np.maximum((index.sizes[item] * max_edits / 2).astype(np.int64), 1)
     fresh = np.zeros(len(item), bool)
-    for need in (1, 2, 3, 4):
+    for need in (1, 2):
         n = len(item) - need + 1
         if n > 0:
             first, last = slice(0, n), slice(need - 1, need - 1 + n)
