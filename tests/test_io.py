@@ -39,7 +39,7 @@ def test_fetch_by_keys_semi_and_literal(spark):
     src = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "nct_id string, v int")
     keys = spark.createDataFrame([("a",), ("c",), ("c",)], "nct_id string")
     assert sorted(r.v for r in fetch_by_keys(src, keys).collect()) == [1, 3]
-    assert [r.v for r in fetch_by_keys(src, keys, push_limit=5, key_values=("b",)).collect()] == [2]
+    assert [r.v for r in fetch_by_keys(src, ("b",)).collect()] == [2]
 
 
 def test_ingest_counts_and_quarantine(spark, data_dir, scratch):

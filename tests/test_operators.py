@@ -3,6 +3,8 @@
 import random
 from collections import deque
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from trialscope.operators.graph import connected_components, hop_distance
 from trialscope.operators.relational import (dense_index, distinct_first, flag_membership, natural_join,
                                              share_of_group, share_of_total, union_tagged)
-from trialscope.operators.stats import box_stats, describe_distribution, histogram
+from trialscope.operators.stats import box_stats, describe_distribution, exact_quantiles, histogram
 from trialscope.operators.text import ngram_counts, word_ngrams
 
 
@@ -189,3 +191,19 @@ def test_cohort_ignores_partitioning_and_order(spark, data_dir, parts, seed):
     resolved = C.resolve_comparators(simplified, C.comparator_decisions(t.review_log))
     sized = C.size_arms(C.attach_arms(resolved, t.studies, t.review_log), t.atc_names)
     assert sorted(map(tuple, C.class_summary(sized).collect()), key=repr) == base
+
+
+def test_a_bound_on_graph_rounds_raises_instead_of_stopping_early(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        hop_distance(chain, 0, max_rounds=3)
+
+
+def test_exact_quantiles_when_most_rows_share_a_value(spark):
+    values = [7.0] * 600 + [float(i) for i in range(400)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    got = exact_quantiles(df, "v", (0.0, 0.1, 0.5, 0.9, 1.0), ("g",)).first()
+    assert [round(x, 6) for x in got[1:]] == [round(float(x), 6) for x in np.quantile(values, (0.0, 0.1, 0.5, 0.9, 1.0))]

@@ -3,6 +3,7 @@
 import pytest
 
 from trialscope.plans import cohort, demographics, evidence, network, outcomes, phrases, registry, sponsors
+from trialscope.sources import RegistryTables
 
 JOBS = [
     (cohort, "size_arms"), (cohort, "class_summary"), (cohort, "coverage_audit"), (cohort, "classify_comparator"),
@@ -39,3 +40,28 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(df)
     trials_schema = [line for line in plan.split("\n") if "trials.parquet" in line and "ReadSchema" in line]
     assert trials_schema and all("official_title" not in line for line in trials_schema)
+
+
+def test_a_table_without_a_declared_column_is_refused(spark, data_dir, scratch):
+    spark.read.parquet(f"{data_dir}/sf0.001/trials.parquet").drop("comparator").write.parquet(f"{scratch}/trials.parquet")
+    with pytest.raises(ValueError, match="comparator"):
+        RegistryTables(spark, scratch).trials
+
+
+def test_class_summary_of_an_empty_cohort_has_its_overall_row(spark, data_dir):
+    sized = cohort.sized_cohort(RegistryTables(spark, f"{data_dir}/sf0.001")).limit(0)
+    rows = cohort.class_summary(sized).collect()
+    assert [(r.level, r.trials) for r in rows] == [("overall", 0)]
+
+
+def test_primary_outcome_audit_tells_kept_from_changed_outcomes(spark):
+    # Outcomes made up for the test.
+    reported = spark.createDataFrame([("N1", "Primary", " HbA1c  change"), ("N1", "Secondary", "weight"),
+                                      ("N1", "primary", "Pain"), ("N1", "Primary", "new")],
+                                     "nct_id string, outcome_type string, title string")
+    planned = spark.createDataFrame([("N1", "primary", "hba1c change"), ("N1", "primary", "Weight"), ("N1", None, "pain"),
+                                     ("N1", "primary", "death"), ("N2", "primary", "x"), ("N1", "primary", None)],
+                                    "nct_id string, outcome_type string, measure string")
+    got = {(r.outcome, r.status) for r in outcomes.primary_outcome_audit(reported, planned).collect()}
+    assert got == {("hba1c change", "kept"), ("weight", "demoted"), ("pain", "promoted"), ("death", "missing"),
+                   ("new", "added")}

@@ -176,6 +176,25 @@ def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
             .drop("__pid", "__mid", "__off"))
 
 
+def running_total(df: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over all rows up to and including each, in ``order_by`` order.
+
+    Laid out like ``dense_index``: ranges of rows are summed each for itself,
+    and the totals of earlier ranges are added.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = _cols(order_by)
+    laid_out = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+                .withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = laid_out.groupBy("__pid").agg(F.sum(value).alias("__sum")).select(
+        "__pid", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__off"))
+    upto = Window.partitionBy("__pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    return (laid_out.withColumn(name, F.sum(value).over(upto)).join(F.broadcast(offsets), "__pid")
+            .withColumn(name, F.col(name) + F.col("__off")).drop("__pid", "__off"))
+
+
 def sort_rows(df: DataFrame, *keys: tuple[str, str] | str) -> DataFrame:
     """Multi-key sort with nulls last; a key is a name (ascending) or ``(name, "desc")``.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.operators.relational import dense_index
+from trialscope.operators.relational import running_total
 
 DEFAULT_PROBS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 
@@ -21,32 +21,32 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], by: Sequenc
                     names: Sequence[str] | None = None, bounded_groups: bool = False) -> DataFrame:
     """Exact quantiles interpolated linearly at position ``(n - 1) * p``, per group.
 
-    No group is gathered in one task: the non-null values are numbered in
-    ``(group, value)`` order by a range-partitioned gap-free index, so a large
-    group spreads over many partitions. Each group's first number and size
-    (one row per group, broadcast when the groups are a bounded vocabulary)
-    turn positions into ranks, and only the at most two rows around each
-    position are kept and interpolated.
+    Equal values are counted first, so a value that many rows share is one row
+    from then on. Running totals of the counts in ``(group, value)`` order give
+    each value the positions it covers, without gathering a group in one task,
+    and only the values at the wanted positions are kept and interpolated.
     """
     names = list(names or [quantile_name(p) for p in probs])
-    v = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("__v"))
-    ranked = dense_index(v, [*by, "__v"], "__x")
-    groups = ranked.groupBy(*by).agg(F.min("__x").alias("__start"), F.count(F.lit(1)).alias("__n"))
+    v = (df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("__v"))
+         .agg(F.count(F.lit(1)).alias("__c")))
+    ranked = running_total(v, [*by, "__v"], "__c", "__end")
+    groups = ranked.groupBy(*by).agg(F.min(F.col("__end") - F.col("__c")).alias("__start"), F.sum("__c").alias("__n"))
     joined = ranked.join(F.broadcast(groups) if bounded_groups else groups, list(by)) if by else \
         ranked.crossJoin(F.broadcast(groups))
-    local = F.col("__x") - F.col("__start")
+    last = F.col("__end") - F.col("__start") - 1
+    covers = lambda x: x.between(last - F.col("__c") + 1, last)
     pos = [(F.col("__n") - 1) * F.lit(float(p)) for p in probs]
     lo = [F.floor(x) for x in pos]
     hi = [F.ceil(x) for x in pos]
     keep = None
     for a, b in zip(lo, hi):
-        c = (local == a) | (local == b)
+        c = covers(a) | covers(b)
         keep = c if keep is None else keep | c
     near = joined.where(keep)
     aggs = []
     for i, (x, a, b) in enumerate(zip(pos, lo, hi)):
-        lo_v = F.max(F.when(local == a, F.col("__v")))
-        hi_v = F.max(F.when(local == b, F.col("__v")))
+        lo_v = F.max(F.when(covers(a), F.col("__v")))
+        hi_v = F.max(F.when(covers(b), F.col("__v")))
         frac = F.max(x - a)
         aggs.append((lo_v + (hi_v - lo_v) * frac).alias(names[i]))
     out = near.groupBy(*by).agg(*aggs) if by else near.agg(*aggs)

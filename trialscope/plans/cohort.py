@@ -225,17 +225,18 @@ def size_arms(armed: DataFrame, atc_names: DataFrame) -> DataFrame:
 def class_summary(sized: DataFrame, distinct_trials: bool = False) -> DataFrame:
     """Classes, drugs, trials and participants overall, per class and per drug.
 
-    One aggregation over grouping sets computes all three levels in a single
-    pass. ``trials`` counts rows unless ``distinct_trials``; participants
+    One aggregation over grouping sets computes the classes and drugs; the
+    overall row is an aggregate of its own, so an empty cohort has one too. ``trials`` counts rows unless ``distinct_trials``; participants
     assume two compared arms (``2 * n_per_grp``) and are null when a group
     holds a null size.
     """
     keys = ["atc_5", "drug_class", "drug", "atc"]
     trials = F.count_distinct("nct_id") if distinct_trials else F.count(F.lit(1))
-    g = sized.groupingSets([[], ["atc_5", "drug_class"], keys], *keys).agg(
-        F.grouping_id().alias("__gid"), F.count_distinct("drug_class").alias("__classes"),
-        F.count_distinct("drug").alias("__drugs"), trials.alias("trials"),
-        strict_sum(F.col("n_per_grp").cast("long") * 2).alias("participants"))
+    totals = [F.count_distinct("drug_class").alias("__classes"), F.count_distinct("drug").alias("__drugs"),
+              trials.alias("trials"), strict_sum(F.col("n_per_grp").cast("long") * 2).alias("participants")]
+    g = sized.groupingSets([["atc_5", "drug_class"], keys], *keys).agg(F.grouping_id().alias("__gid"), *totals)
+    g = g.unionByName(sized.agg(*totals).withColumns(
+        {"__gid": F.lit(15).cast("long"), **{k: F.lit(None).cast("string") for k in keys}}))
     level = F.when(F.col("__gid") == 15, "overall").when(F.col("__gid") == 3, "class").otherwise("drug")
     return g.select(
         level.alias("level"), *keys,

@@ -386,3 +386,12 @@ SELECT wider_grouping, 1 AS rank FROM (
   SELECT min(t.wider_grouping) AS wider_grouping FROM trials t JOIN conditions_lkp c ON c.nct_id = t.nct_id
   WHERE t.comparator IN ('plac_stnd', 'poss_plac_stnd', 'diff_class', 'same_4', 'same_5', 'undefined')
     AND t.nct_id IN (SELECT nct_id FROM membership)) WHERE wider_grouping IS NOT NULL"""
+
+
+def default_conditions(options: DataFrame, select_all: bool = False) -> DataFrame:
+    """Conditions preselected in the picker: the first available one, or all with ``select_all``."""
+    return options if select_all else options.where(F.col("rank") == 1)
+
+
+def default_conditions_job(spark: SparkSession, root: str) -> DataFrame:
+    return default_conditions(facet_options_job(spark, root))

@@ -332,3 +332,32 @@ ENDPOINT_SUMMARY_SQL = _cardio_sql("""
 SELECT atc_5, coalesce(mace, false) AS mace, count(*)::BIGINT AS trials, count(DISTINCT drug)::BIGINT AS drugs,
        CASE WHEN count(participants) = count(*) THEN sum(participants) END::BIGINT AS participants
 FROM d GROUP BY atc_5, coalesce(mace, false)""")
+
+
+def primary_outcome_audit(outcomes: DataFrame, design_outcomes: DataFrame) -> DataFrame:
+    """``(nct_id, outcome, status)`` of outcomes planned or reported as primary, in trials with results.
+
+    ``status`` is kept, demoted, missing, promoted or added. Texts are compared
+    in lower case, trimmed, with single spaces.
+    """
+    def side(df: DataFrame, text: str, kind: str) -> DataFrame:
+        plain = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+        primary = F.coalesce(F.lower("outcome_type") == "primary", F.lit(False))
+        return df.where(F.col(text).isNotNull()).select(
+            "nct_id", plain.alias("outcome"), F.lit(kind == "planned").alias("planned"), primary.alias("primary"))
+
+    reported = side(outcomes, "title", "reported")
+    planned = side(design_outcomes, "measure", "planned").join(outcomes.select("nct_id").distinct(), "nct_id", "left_semi")
+    is_planned, primary = F.col("planned"), F.col("primary")
+    each = reported.unionByName(planned).groupBy("nct_id", "outcome").agg(
+        F.max(is_planned).alias("planned"), F.max(~is_planned).alias("reported"),
+        F.max(is_planned & primary).alias("plan_primary"), F.max(~is_planned & primary).alias("report_primary"))
+    status = (F.when(F.col("plan_primary") & F.col("report_primary"), "kept")
+              .when(F.col("plan_primary") & F.col("reported"), "demoted").when(F.col("plan_primary"), "missing")
+              .when(F.col("planned"), "promoted").otherwise("added"))
+    return each.where(F.col("plan_primary") | F.col("report_primary")).select("nct_id", "outcome", status.alias("status"))
+
+
+def primary_outcome_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return primary_outcome_audit(t.outcomes, t.design_outcomes)

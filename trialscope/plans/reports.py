@@ -119,7 +119,9 @@ def condition_cohort_extract_job(spark: SparkSession, root: str) -> DataFrame:
     expanded = b.save("cohort", C.expand_cohort_by_condition(t.trials, t.conditions_lkp))
     names = ("studies", "outcomes", "outcome_analyses", "design_outcomes")
     outputs = {
-        "review_queue": C.review_queue(expanded, cols=C.EXPANDED_COLUMNS),
+        "review_queue": C.review_queue(expanded, cols=C.EXPANDED_COLUMNS).join(
+            t.trials.groupBy("nct_id").agg(F.min("official_title").alias("official_title"),
+                                           F.min("nct_id_link").alias("nct_id_link")), "nct_id", "left"),
         "coverage_audit": C.coverage_audit(expanded, t.studies, t.review_log, t.design_outcomes),
         "results_coverage": C.results_coverage(expanded, t.outcomes),
         "arm_count_histogram": C.arm_count_histogram(expanded, t.studies),

@@ -315,3 +315,14 @@ AVAILABILITY_GAP_SQL = _sponsored_sql("""
            AND nct_id IN (SELECT nct_id FROM sponsored WHERE lead_or_collaborator = 'lead'))
 SELECT name, count(*)::BIGINT AS n_all, count(*) FILTER (WHERE lead_or_collaborator = 'lead')::BIGINT AS n_lead
 FROM sponsored WHERE nct_id NOT IN (SELECT nct_id FROM held) GROUP BY name""")
+
+
+def trials_in_repository(sponsored: DataFrame, listings: DataFrame, repository: str = "yoda") -> DataFrame:
+    """Sponsored cohort rows of the trials that one data-sharing repository holds."""
+    held = listings.where(F.col("repository") == repository).select("nct_id").distinct()
+    return sponsored.join(held, "nct_id", "left_semi")
+
+
+def established_trials_in_repository_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return trials_in_repository(sponsored_cohort(_sized(t), t.sponsors), t.repo_listings)

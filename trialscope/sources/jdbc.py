@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
-def fetch_by_keys(source: DataFrame, keys: DataFrame, on: str = "nct_id",
-                  key_column: str | None = None, push_limit: int = 0,
-                  key_values: tuple[str, ...] | None = None) -> DataFrame:
+def fetch_by_keys(source: DataFrame, keys: DataFrame | Sequence[str], on: str = "nct_id",
+                  key_column: str | None = None) -> DataFrame:
     """Rows of ``source`` whose ``on`` value is one of ``keys``.
 
-    When the caller already holds a short literal key list (``key_values``,
-    at most ``push_limit`` entries) it becomes an ``IN`` filter that the JDBC
-    or Parquet source evaluates itself. Otherwise the keys stay a DataFrame and
-    the filter is a left semi join, which never brings the key set to the driver.
+    A short list of values becomes an ``IN`` filter that the JDBC or Parquet
+    source evaluates itself. A DataFrame of keys, read from ``key_column``,
+    becomes a left semi join, which never brings the keys to the driver.
     """
-    if key_values is not None and len(key_values) <= push_limit:
-        return source.where(F.col(on).isin(list(key_values)))
+    if not isinstance(keys, DataFrame):
+        return source.where(F.col(on).isin(list(keys)))
     k = keys.select(F.col(key_column or on).alias("__key")).distinct()
     return source.join(k, source[on] == k["__key"], "left_semi")

@@ -15,7 +15,7 @@ class RegistryTables:
     Reads are lazy: a DataFrame is only a plan, so Catalyst prunes the columns
     and pushes the filters of each query into the Parquet scan. Tables are read
     with their declared schema, which fixes the column types whatever the
-    files' own metadata says.
+    files' own metadata says. A table that lacks a declared column is refused.
     """
 
     def __init__(self, spark: SparkSession, root: str, declared: bool = True):
@@ -29,7 +29,10 @@ class RegistryTables:
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
         if self.declared and name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
+            missing = set(SCHEMAS[name].names) - set(reader.parquet(self.path(name)).columns)
+            if missing:
+                raise ValueError(f"{self.path(name)} lacks the columns {sorted(missing)}")
+            reader = self.spark.read.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
