@@ -39,6 +39,7 @@ _HEAD_BYTES, _ENTRY_BYTES, _FOOTER_BYTES = map(struct.calcsize, (_HEAD, _ENTRY,
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _WITH_CHECKSUMS = 0x80
 _CACHE_WORDS = 600_000
+_MARK, _BETWEEN, _JOINED_WORDS = b"\x01", b" \x01 ", 200
 INDEX_SCHEMA = "doc_id long, shard int, file string, frame long, shard_start long, n_tokens long"
 
 
@@ -65,6 +66,9 @@ class WordEncoder:
     Each distinct word is encoded once and remembered. Beyond ``_CACHE_WORDS``
     words only short ones, which return most often, stay remembered; that
     changes no result.
+
+    New words are encoded many at a time, with a control character that has an
+    id of its own between them. Words that hold this character are encoded singly.
     """
 
     def __init__(self, path: str):
@@ -72,18 +76,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        mark = self._ids([_MARK.decode()])[0]
+        self.mark_id = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[bytes]) -> None:
+        """Encode words that are not known yet."""
+        joined = [w for w in words if _MARK not in w] if self.mark_id is not None else []
+        for i in range(0, len(joined), _JOINED_WORDS):
+            part = joined[i:i + _JOINED_WORDS]
+            ids = np.array(self._ids([_BETWEEN.join(part).decode("utf-8")])[0], f"<u{self.width}")
+            marks = np.flatnonzero(ids == self.mark_id)
+            data, starts = ids.tobytes(), [0, *((marks + 1) * self.width).tolist()]
+            stops = [*(marks * self.width).tolist(), len(data)]
+            self.known.update(zip(part, [data[a:b] for a, b in zip(starts, stops, strict=True)], strict=True))
+        single = [w for w in words if _MARK in w] if self.mark_id is not None else words
+        for i in range(0, len(single), 10_000):
+            part = single[i:i + 10_000]
+            found = self._ids([w.decode("utf-8") for w in part])
+            self.known.update((w, np.array(ids, f"<u{self.width}").tobytes()) for w, ids in zip(part, found))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width`` bytes."""
         split = [t.encode("utf-8").split() if t else [] for t in texts]
         if len(self.known) > _CACHE_WORDS:
             self.known = {w: ids for w, ids in self.known.items() if len(w) <= 7}
-        new = list({w for words in split for w in words}.difference(self.known))
-        kind = f"<u{self.width}"
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(part, found))
+        self._remember(list(set().union(*split).difference(self.known)))
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
