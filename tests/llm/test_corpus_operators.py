@@ -107,7 +107,9 @@ def test_suffix_arrays_are_sorted():
         assert suffixes.suffix_array(data, 100).tolist() == sorted(range(len(data) + 1), key=lambda i: data[i:])
 
 
-def test_repeated_passages_are_cut_as_when_all_windows_are_compared(docs, texts, empty):
+@pytest.mark.parametrize("name_pieces", [500, 1])
+def test_repeated_passages_are_cut_as_when_all_windows_are_compared(docs, texts, empty, monkeypatch, name_pieces):
+    monkeypatch.setattr(suffixes, "_NAME_PIECES", name_pieces)
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(d[k:k + 200] for d in data.values() for k in range(len(d) - 199))
     expected = {}

@@ -8,6 +8,12 @@ of a single piece cannot repeat elsewhere and go no further. Equal pieces are co
 before anything is moved, so a passage that was copied a million times is
 sorted once.
 
+A short string that is very common among different surroundings would name
+too many different pieces for one task. Such pieces are cut again into runs of a
+few windows each, placed by where the naming string stands in them. Equal windows
+have it at the same place, so they meet by the bytes that all windows of a run
+share, and equal runs are again counted first.
+
 Each shard of pieces gets a suffix array by induced sorting: suffixes are
 classed as larger or smaller than their successor, the leftmost smaller ones
 are sorted by the names of the strings between them, and two passes over the
@@ -33,6 +39,8 @@ WINDOW = 200
 _GRAM = 32  # a power of two
 _WIDTH = WINDOW - _GRAM + 1
 _SHARD_BYTES = 2 << 20
+_NAME_PIECES = 500  # different pieces of one name that are sorted without cutting them again
+_RUN = 8
 _SEPARATOR = b"\xff"  # no byte of UTF-8
 _P, _Q = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -54,6 +62,11 @@ def _window_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.minimum(names[:-rest], names[rest:])
 
 
+def _content_hash(data: bytes, seed: int = 0) -> int:
+    h = xxhash.xxh64_intdigest(data, seed)
+    return h - (1 << 64) if h >> 63 else h
+
+
 def text_pieces(text: str | None) -> list[tuple[int, int, int, int, bool]]:
     """``(name, content hash, start, windows, inner)`` of the pieces that cover every window of a text once.
 
@@ -66,12 +79,30 @@ def text_pieces(text: str | None) -> list[tuple[int, int, int, int, bool]]:
     hashes, names = _window_names(data)
     starts = np.concatenate(([0], np.flatnonzero(names[1:] != names[:-1]) + 1))
     counts = np.diff(np.append(starts, len(names)))
-    signed = lambda h: h - (1 << 64) if h >> 63 else h
-    return [(name, signed(xxhash.xxh64_intdigest(data[a:a + n + WINDOW - 1])), a, n,
+    return [(name, _content_hash(data[a:a + n + WINDOW - 1]), a, n,
              np.count_nonzero(hashes[a:a + n + _WIDTH - 1] == names[a]) > 1)
             for name, a, n in zip(names[starts].view(np.int64).tolist(), starts.tolist(), counts.tolist())]
 
 
+def window_runs(piece: bytes) -> list[tuple[int, int, int, bytes]]:
+    """``(key, content hash, first window, bytes)`` of runs of up to ``_RUN`` windows of a piece.
+
+    Equal windows of pieces of one name are in runs of the same key. The key is
+    the hash of the bytes that all windows of a run have in common.
+    """
+    hashes, names = _window_names(piece)
+    window = np.arange(len(names))
+    spots = np.flatnonzero(hashes == names[0])
+    spot = spots[np.searchsorted(spots, window)]
+    place = (spot - window) // _RUN
+    cuts = [0, *(np.flatnonzero((np.diff(spot) != 0) | (np.diff(place) != 0)) + 1).tolist(), len(names)]
+    rows = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        core, data = int(spot[a] - place[a] * _RUN), piece[a:b + WINDOW - 1]
+        rows.append((_content_hash(piece[core:core + WINDOW - _RUN + 1], int(place[a])), _content_hash(data), a, data))
+    return rows
+
+
 def _append(sa, edge, chars, found, step) -> None:
     """Put suffixes at the growing edge of their buckets, in order; ``step`` is 1 for heads and -1 for tails."""
     order = np.argsort(chars, kind="stable")
@@ -222,6 +253,15 @@ def _sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeated_windows(held)
 
 
+def _cut_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for i in range(0, len(batch), 1000):
+            part = batch.iloc[i:i + 1000]
+            yield pd.DataFrame([(n, c, k, *run) for n, c, k, piece in zip(part["name"], part["content"], part["copies"], part["piece"])
+                                for run in window_runs(piece)],
+                               columns=["name", "content", "copies", "run_key", "run_content", "base", "run"])
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove the byte ranges listed for each text."""
     for batch in batches:
@@ -277,9 +317,22 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     fetched = texts.select(F.col("text").cast("binary").alias("data"), F.explode("wanted").alias("w")).select(
         "w.name", "w.content", "w.copies", F.substring("data", F.col("w.start") + 1, F.col("w.windows") + WINDOW - 1)
         .alias("piece"))
+    fetched = fetched.dropDuplicates(["name", "content"])
+    common = stored(places.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _NAME_PIECES)
+                    .select("name"), "suffixes")
+    again = stored(fetched.join(common, "name", "left_semi").select("name", "content", "copies", "piece").mapInPandas(
+        _cut_again, "name long, content long, copies long, run_key long, run_content long, base int, run binary"),
+        "suffixes")
+    counted = again.groupBy(F.col("run_key").alias("name"), F.col("run_content").alias("content")).agg(
+        F.sum("copies").alias("copies"), F.first("run").alias("piece"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = stored(fetched.dropDuplicates(["name", "content"]).repartition(shards, "name").sortWithinPartitions("name")
-                  .mapInPandas(_sort_shards, "name long, content long, first int, last int"), "suffixes")
+    sort = lambda df: stored(df.repartition(shards, "name").sortWithinPartitions("name").mapInPandas(
+        _sort_shards, "name long, content long, first int, last int"), "suffixes")
+    repeated = sort(counted).toDF("run_key", "run_content", "first", "last")
+    runs = sort(fetched.join(common, "name", "left_anti")).unionByName(
+        again.drop("run").join(repeated, ["run_key", "run_content"]).select(
+            "name", "content", (F.col("base") + F.col("first")).alias("first"),
+            (F.col("base") + F.col("last")).alias("last")))
 
     span = lambda first, last: F.struct(first.alias("first"), (last + WINDOW).alias("stop"))
     whole = found.where("NOT mixed").select(
