@@ -8,10 +8,15 @@ from trialscope.plans import cohort, sponsors
 
 
 def _csv_rows(folder):
-    files = glob.glob(os.path.join(folder, "*.csv"))
-    assert len(files) == 1
-    with open(files[0], newline="") as f:
-        return list(csv.reader(f))
+    """The header and the rows of all files of a folder, each of which has the header."""
+    header, rows = None, []
+    for path in sorted(glob.glob(os.path.join(folder, "*.csv"))):
+        with open(path, newline="") as f:
+            first, *rest = csv.reader(f)
+        assert header in (None, first)
+        header = first
+        rows += rest
+    return [header, *rows]
 
 
 def test_review_queue_csv_writes_na(spark, data_dir, scratch):
@@ -24,6 +29,13 @@ def test_review_queue_csv_writes_na(spark, data_dir, scratch):
     assert sum(1 for r in rows[1:] if r[3] == "NA") == nulls
 
 
+def test_sponsor_requests_csv_holds_every_sponsor(spark, data_dir, scratch):
+    out = f"{scratch}/requests"
+    table = sponsors.sponsor_requests_job(spark, f"{data_dir}/sf0.001", out=out)
+    header, *rows = _csv_rows(out)
+    assert header == table.columns and len(rows) == table.count()
+
+
 def test_legend_is_one_line(spark, data_dir, scratch):
     out = f"{scratch}/legend"
     legend = sponsors.code_legend_job(spark, f"{data_dir}/sf0.001", out=out).first().legend

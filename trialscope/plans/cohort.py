@@ -340,12 +340,13 @@ def simplify_conditions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comparator_review_export_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The comparator review queue, written as a headed CSV with nulls as ``NA`` to ``out``
+    """The comparator review queue, written as a folder of headed CSV files with nulls as ``NA`` to ``out``
     (a fresh folder below the shared checkpoint root by default) for the reviewers."""
+    from trialscope.operators.relational import materialize
     from trialscope.session import run_folder
     from trialscope.sources.files import write_csv
-    queue = review_queue(_simplified(RegistryTables(spark, root)))
-    write_csv(queue, out or run_folder(spark, "comparator_review_export"), null_value="NA", single_file=True)
+    queue = materialize(review_queue(_simplified(RegistryTables(spark, root))))
+    write_csv(queue, out or run_folder(spark, "comparator_review_export"), null_value="NA")
     return queue
 
 

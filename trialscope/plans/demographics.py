@@ -149,8 +149,8 @@ def tag_labels_job(spark: SparkSession, root: str, queue_out: str | None = None)
     """Tagged labels; those no rule matches are written as the review queue (headed CSV)."""
     from trialscope.session import run_folder
     from trialscope.sources.files import write_csv
-    tagged = tag_labels(label_vocabulary_job(spark, root))
-    write_csv(review_queue(tagged), queue_out or run_folder(spark, "label_review_queue"), single_file=True)
+    tagged = materialize(tag_labels(label_vocabulary_job(spark, root)))
+    write_csv(review_queue(tagged), queue_out or run_folder(spark, "label_review_queue"))
     return tagged
 
 

@@ -168,11 +168,12 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def sponsor_requests_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Sponsor request table, also written as one spreadsheet-ready CSV file (nulls empty)."""
+    """Sponsor request table, also written as a folder of headed CSV files (nulls empty)."""
+    from trialscope.operators.relational import materialize
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
-    result = sponsor_requests(t.sponsors, t.trials, t.repo_listings)
-    write_csv(result, _out(spark, out, "sponsor_requests"), null_value="", single_file=True)
+    result = materialize(sponsor_requests(t.sponsors, t.trials, t.repo_listings))
+    write_csv(result, _out(spark, out, "sponsor_requests"), null_value="")
     return result
 
 
@@ -211,8 +212,7 @@ def availability_gap_job(spark: SparkSession, root: str, out: str | None = None)
     from trialscope.sources.files import write_csv
     t = RegistryTables(spark, root)
     gap = materialize(availability_gap(sponsored_cohort(_sized(t), t.sponsors), t.repo_listings))
-    write_csv(gap.where(F.col("n_lead") > 0).select("name", "n_lead"), _out(spark, out, "availability_gap"),
-              single_file=True)
+    write_csv(gap.where(F.col("n_lead") > 0).select("name", "n_lead"), _out(spark, out, "availability_gap"))
     return gap
 
 
