@@ -160,11 +160,45 @@ def test_quality_counts_and_model(docs, texts, empty):
         covered = {k + j for k in range(len(words) - 4) if runs[tuple(words[k:k + 5])] > 1 for j in range(5)}
         assert (got[i].n_words, got[i].n_repeat_words) == (len(words), len(covered))
         assert got[i].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
-    counts = np.random.default_rng(0).poisson(0.01, (32,) * 4)
-    assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1)
     assert quality.quality_rules(empty).count() == 0
 
 
+def test_probabilities_after_any_context_add_up_to_one(docs, texts):
+    entries = {(r.half, r.size, r.backoff, r.gram): r.value
+               for r in quality.kneser_ney(quality.count_ngrams(docs)).where("lang = 'en'").collect()}
+    chars = {g for half, size, backoff, g in entries if half == 0 and size == 1 and not backoff}
+
+    def log_p(gram):
+        if not gram:
+            return -np.log(0x110000)
+        own = entries.get((0, len(gram), False, gram))
+        return own if own is not None else entries.get((0, len(gram) - 1, True, gram[:-1]), 0) + log_p(gram[1:])
+
+    for context in ("", "a", " Comm"[:5], "ommon", "zzzzz", "mon L"):
+        total = sum(np.exp(log_p(context + c)) for c in chars) + (0x110000 - len(chars)) * np.exp(log_p(context + "\uffff"))
+        assert abs(total - 1) < 1e-6
+
+
+def test_garbled_text_of_any_script_and_shuffled_words_are_rejected(spark):
+    # Made-up texts: words follow each other in a fixed order, and the last texts are garbled on purpose.
+    rnd = random.Random(6)
+    rows, bad = [], set()
+    for lang, first, size in (("ru", 0x430, 32), ("zh", 0x4E00, 600), ("en", 97, 26)):
+        words = ["".join(chr(first + rnd.randrange(size)) for _ in range(rnd.randint(2, 5))) for _ in range(150)]
+        follow = {w: rnd.sample(words, 3) for w in words}
+        for i in range(150):
+            text = [rnd.choice(words)]
+            while len(text) < 120:
+                text.append(rnd.choice(follow[text[-1]]))
+            if i % 50 == 0:
+                bad.add(len(rows))
+                text = [rnd.choice(words) for _ in text] if lang == "en" else [
+                    "".join(chr(first + rnd.randrange(size)) for _ in w) for w in text]
+            rows.append((len(rows), " ".join(text), lang))
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in got if not r.base_failed and not r.kept} == bad
+
+
 def test_only_whole_conversations_are_rendered(spark):
     turns = {1: ["hi"], 2: ["hi", "yes"], 3: ["hi", "yes"], 4: ["hi", None], 5: ["yes"], 6: ["hi", "yes", ""]}
     rows = [(c, k, ("user", "bot")[k % 2], t) for c, ts in turns.items() for k, t in enumerate(ts)]

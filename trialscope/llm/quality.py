@@ -1,12 +1,16 @@
 """Quality rules: repetition and length of a text, and its perplexity under a language model of the corpus.
 
 The language model is a modified Kneser-Ney model over character n-grams, one
-per language. Spark counts the n-grams of all documents; a task adds up its own
-counts first, so what it sends depends on the number of different n-grams.
-Characters are folded into 32 symbols, so an n-gram of 4 fits in 20 bits and a
-language's table cannot exceed a million entries. A model is a file of sorted
-n-gram keys with their log probabilities, from which a task loads the languages
-it meets.
+per language. Characters are taken as they are, so every script is told apart
+from its own garbled form, and an n-gram of 6 reaches over word boundaries.
+Spark counts the n-grams of all documents and derives the lower orders from
+them. A model is stored as sorted n-gram hashes with their log probabilities,
+in files that each hold one range of hashes, so no task ever holds a whole
+model.
+
+A text must not be judged by a model that learned from it: garbled text would
+then predict itself. Texts are therefore dealt into two halves by their hash,
+copies into the same one, and each half is judged by the model of the other.
 
 Documents far outside the usual perplexity of their language are rejected on
 both sides: very high values are garbled text, very low values are text that
@@ -17,7 +21,6 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,106 +38,212 @@ REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 # The bands reach this many interquartile ranges beyond the quartiles of a language.
 BAND_WIDTH = 3.0
-_ORDER, _BITS = 4, 5
-_SIZE = 1 << _BITS
+_ORDER = 6
+_CODE_POINTS = 0x110000
+# Characters that a task counts or looks up at a time, and model entries in a file.
+_CHUNK_CHARS, _FILE_ENTRIES = 1_000_000, 1_000_000
+# Different n-grams that a task adds up before it sends them.
+_HELD_GRAMS = 1_500_000
+_P, _Q = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
 
-@lru_cache(maxsize=1)
-def _folding() -> np.ndarray:
-    """Symbol of every code point: white space, a-z, digits, sentence marks, other ASCII, two classes of the rest."""
-    fold = 30 + (np.arange(0x110000) & 1).astype(np.uint8)
-    fold[:128] = 29
-    fold[[9, 10, 11, 12, 13, 32]] = 0
-    for i in range(26):
-        fold[[65 + i, 97 + i]] = 1 + i
-    fold[48:58] = 27
-    fold[[ord(c) for c in ".,;:?!'-"]] = 28
-    return fold
+def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts and where each starts; spaces before a text let its first character end an n-gram."""
+    padded = [" " * (_ORDER - 1) + (t or "") + " " for t in texts]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    codes[(codes >= 9) & (codes <= 13)] = 32
+    return codes, np.cumsum([0] + [len(t) for t in padded])
 
 
-def ngram_keys(text: str | None) -> np.ndarray:
-    """The 20-bit keys of all character 4-grams of a text with a space before and after it."""
-    codes = np.frombuffer(f" {text or ''} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    folded = _folding()[codes].astype(np.int32)
-    n = max(0, len(folded) - _ORDER + 1)
-    keys = np.zeros(n, np.int32)
-    for i in range(_ORDER):
-        keys = keys << _BITS | folded[i:i + n]
-    return keys
+def _hashes(codes: np.ndarray) -> list[np.ndarray]:
+    """For each order from 0 to ``_ORDER``, a hash of the n-gram that ends at each place."""
+    own = (codes.astype(np.uint64) + np.uint64(1)) * _Q
+    own ^= own >> np.uint64(31)
+    out, factor = [np.zeros(len(codes), np.uint64)], 1
+    for k in range(_ORDER):
+        longer = out[-1].copy()
+        longer[k:] += own[:len(own) - k] * np.uint64(factor)
+        out.append(longer)
+        factor = factor * int(_P) % (1 << 64)
+    return out
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(lang, key, n)`` over all documents; a null language is a language of its own."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict = defaultdict(lambda: np.zeros(_SIZE ** _ORDER, np.int64))
-        flush = lambda: [pd.DataFrame({"lang": lang, "key": (at := np.flatnonzero(t)), "n": t[at]})
-                         for lang, t in totals.items()]
-        for batch in batches:
-            for lang, group in batch.groupby("lang"):
-                for text in group["text"]:
-                    keys, n = np.unique(ngram_keys(text), return_counts=True)
-                    totals[lang][keys] += n
-            if len(totals) > 16:
-                yield from flush()
-                totals.clear()
-        yield from flush()
+def _keys(hashes: np.ndarray, order: int, backoff: bool) -> np.ndarray:
+    """Keys of the probabilities of n-grams, or of the weights that contexts of ``order`` give to shorter ones."""
+    keys = (hashes + np.uint64(2 * order + backoff + 1) * _Q) * _P
+    keys ^= keys >> np.uint64(32)
+    return keys * _Q
+
 
-    named = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return (named.mapInPandas(count, "lang string, key int, n long")
-            .groupBy("lang", "key").agg(F.sum("n").alias("n")))
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of one language and half at a time, of about ``_CHUNK_CHARS`` characters."""
+    for batch in batches:
+        for _, group in batch.groupby(["lang", "half"]):
+            size = group["text"].map(lambda t: len(t or "") + _ORDER).cumsum()
+            for _, chunk in group.groupby(size // _CHUNK_CHARS):
+                yield chunk
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and at least 3."""
-    n1, n2, n3, n4 = (np.count_nonzero(counts == i) for i in range(1, 5))
-    y = n1 / (n1 + 2 * n2) if n1 else 0.5
-    steps = [i - (i + 1) * y * b / a if a else i / 2 for i, (a, b) in enumerate(((n1, n2), (n2, n3), (n3, n4)), 1)]
-    return np.array([0.0, *(min(max(d, 0.0), i) for i, d in enumerate(steps, 1))])
+def _halves(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text",
+                       F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last symbol of every 4-gram given the three before it.
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """``(lang, half, gram, n)`` over all documents; a null language is a language of its own."""
+    def merged(parts: list[tuple]) -> tuple:
+        hashes, grams, n = (np.concatenate(x) for x in zip(*parts))
+        hashes, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+        return hashes, grams[first], np.bincount(where, n).astype(np.int64)
+
+    def frames(held: dict) -> Iterator[pd.DataFrame]:
+        for (lang, half), parts in held.items():
+            _, grams, n = merged(parts)
+            for i in range(0, len(n), 100_000):
+                joined = grams[i:i + 100_000].tobytes().decode("utf-32-le", "replace")
+                yield pd.DataFrame({"lang": lang, "half": half, "n": n[i:i + 100_000],
+                                    "gram": [joined[k:k + _ORDER] for k in range(0, len(joined), _ORDER)]})
 
-    ``counts`` has one axis per symbol. The highest order uses the counts, and
-    each lower order the number of different symbols seen before an n-gram.
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict = {}
+        for chunk in _chunks(batches):
+            codes, starts = _codes(chunk["text"].tolist())
+            inside = np.ones(len(codes), bool)
+            inside[(starts[:-1, None] + np.arange(_ORDER - 1)).ravel()] = False
+            ends = np.flatnonzero(inside)
+            hashes, first, n = np.unique(_hashes(codes)[_ORDER][ends], return_index=True, return_counts=True)
+            grams = codes[ends[first][:, None] + np.arange(1 - _ORDER, 1)]
+            held.setdefault((chunk["lang"].iloc[0], chunk["half"].iloc[0]), []).append((hashes, grams, n))
+            size = lambda: sum(len(part[2]) for parts in held.values() for part in parts)
+            if size() > _HELD_GRAMS:
+                held = {key: [merged(parts)] for key, parts in held.items()}
+                if size() > _HELD_GRAMS // 2:
+                    yield from frames(held)
+                    held = {}
+        yield from frames(held)
+
+    return (_halves(docs).mapInPandas(count, "lang string, half int, gram string, n long")
+            .groupBy("lang", "half", "gram").agg(F.sum("n").alias("n")))
+
+
+def _with_discounts(level: DataFrame) -> DataFrame:
+    """Add ``cut``, the modified Kneser-Ney discount of each n-gram's count."""
+    of = ["lang", "half"]
+    sizes = level.groupBy(*of).agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
+    y = F.coalesce(F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2")), F.lit(0.5))
+    # Where too few n-grams are left to estimate a discount, half the count is taken off.
+    steps = [F.least(F.greatest(F.when(F.col(f"n{i + 1}") > 0, F.coalesce(
+        i - (i + 1) * y * F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}")), F.lit(i / 2))).otherwise(i / 2),
+        F.lit(0.05)), F.lit(i - 0.05)).alias(f"d{i}") for i in range(1, 4)]
+    cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    return level.join(F.broadcast(sizes.select(*of, *steps)), of).select(*of, "gram", "n", cut.alias("cut"))
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``(lang, half, size, backoff, gram, value)``: log probabilities and backoff weights of all orders.
+
+    The highest order uses the counts, and each lower order the number of
+    different characters seen before an n-gram.
     """
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    lower = np.full(_SIZE, 1 / _SIZE)
-    for level in reversed(levels):
-        discount = _discounts(level)[np.minimum(level, 3)]
-        total = level.sum(axis=-1, keepdims=True)
-        kept = np.divide(level - discount, total, out=np.zeros(level.shape), where=total > 0)
-        spare = np.divide(discount.sum(axis=-1, keepdims=True), total, out=np.ones(total.shape), where=total > 0)
-        lower = kept + spare * lower
-    return np.log(np.maximum(lower, 1e-12))
+    of, levels = ["lang", "half"], [counts]
+    for _ in range(_ORDER - 1):
+        levels.append(stored(levels[-1].groupBy(*of, F.expr("substring(gram, 2)").alias("gram"))
+                             .agg(F.count(F.lit(1)).alias("n")), "quality"))
+    lower, parts = None, []
+    for size, level in enumerate(reversed(levels), 1):
+        level = _with_discounts(level).withColumn("context", F.substring("gram", 1, size - 1))
+        contexts = stored(level.groupBy(*of, "context").agg(
+            F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("spare")), "quality")
+        level = level.join(contexts, [*of, "context"]).withColumn("rest", F.expr("substring(gram, 2)"))
+        if lower is None:
+            level = level.withColumn("shorter", F.lit(1 / _CODE_POINTS))
+        else:
+            level = level.join(lower.select(*of, F.col("gram").alias("rest"), F.col("p").alias("shorter")), [*of, "rest"])
+        lower = stored(level.select(*of, "gram", (
+            (F.col("n") - F.col("cut")) / F.col("total") + F.col("spare") * F.col("shorter")).alias("p")), "quality")
+        parts += [lower.select(*of, F.lit(size).alias("size"), F.lit(False).alias("backoff"), "gram",
+                               F.log("p").alias("value")),
+                  contexts.select(*of, F.lit(size - 1).alias("size"), F.lit(True).alias("backoff"),
+                                  F.col("context").alias("gram"), F.log("spare").alias("value"))]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def train_models(docs: DataFrame, folder: str) -> DataFrame:
-    """Write one model file per language to ``folder`` and return their stored list ``(lang, file)``."""
-    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(_SIZE ** _ORDER, np.int64)
-        counts[rows["key"]] = rows["n"]
-        logs = kneser_ney(counts.reshape((_SIZE,) * _ORDER)).reshape(-1).astype(np.float32)
-        keys = np.arange(len(logs), dtype=np.int32)  # smoothing gives every n-gram a probability, in key order
+    """Write the model files to ``folder`` and return their stored list ``(lang, half, least, file)``.
+
+    ``half`` is the half of the documents that a model learned from, and
+    ``least`` the smallest key that its file can hold.
+    """
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (size, backoff), rows in batch.groupby(["size", "backoff"]):
+                codes = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), np.uint32)
+                ends = _hashes(codes)[size][size - 1::size] if size else np.zeros(len(rows), np.uint64)
+                yield rows[["lang", "half", "value"]].assign(key=_keys(ends, size, backoff).view(np.int64))
+
+    def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
         store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         name, data = f"model-{uuid.uuid4().hex}.npz", io.BytesIO()
-        np.savez(data, keys=keys, logs=logs)
+        np.savez(data, keys=keys[order], logs=rows["value"].to_numpy(np.float32)[order])
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
             out.write(data.getvalue())
-        return pd.DataFrame({"lang": [key[0]], "file": [name]})
+        return pd.DataFrame({"lang": [key[0]], "half": [key[1]], "range": [key[2]], "file": [name]})
 
-    return stored(count_ngrams(docs).groupBy("lang").applyInPandas(fit, "lang string, file string"), "quality")
+    entries = kneser_ney(stored(count_ngrams(docs), "quality"))
+    bits = max(1, (entries.count() // _FILE_ENTRIES).bit_length())
+    ranged = entries.mapInPandas(hashed, "lang string, half int, value double, key long").withColumn(
+        "range", F.shiftrightunsigned("key", 64 - bits))
+    files = ranged.groupBy("lang", "half", "range").applyInPandas(
+        write, "lang string, half int, range long, file string")
+    return stored(files.select("lang", "half", F.shiftleft("range", 64 - bits).alias("least"), "file"), "quality")
 
 
 @lru_cache(maxsize=16)
-def _model(path: str) -> np.ndarray:
+def _model_file(path: str) -> tuple[np.ndarray, np.ndarray]:
     store, name = open_store(path)
     with store.open_input_file(name) as file:
-        return np.load(io.BytesIO(file.read()))["logs"]
+        data = np.load(io.BytesIO(file.read()))
+        return data["keys"], data["logs"]
+
+
+def _look_up(keys: np.ndarray, files: list[tuple[int, str]]) -> np.ndarray:
+    """The values of ``keys`` in the files ``(least key, path)``, which are in order; NaN where there is none."""
+    order = np.argsort(keys)
+    keys, found = keys[order], np.full(len(keys), np.nan)
+    edges = [*np.searchsorted(keys, np.array([least for least, _ in files], np.uint64)).tolist(), len(keys)]
+    for (_, path), a, b in zip(files, edges, edges[1:]):
+        if a < b:
+            known, logs = _model_file(path)
+            at = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
+            found[a:b] = np.where(known[at] == keys[a:b], logs[at], np.nan)
+    out = np.empty_like(found)
+    out[order] = found
+    return out
+
+
+def surprises(texts: list[str | None], files: list[tuple[int, str]]) -> list[float]:
+    """Mean negative log probability of the characters of each text and of its end."""
+    codes, starts = _codes(texts)
+    hashes, logs = _hashes(codes), np.zeros(len(codes))
+    inside = np.ones(len(codes), bool)
+    inside[(starts[:-1, None] + np.arange(_ORDER - 1)).ravel()] = False
+    open_ends = np.flatnonzero(inside)
+    for size in range(_ORDER, 0, -1):
+        found = _look_up(_keys(hashes[size][open_ends], size, False), files)
+        known = ~np.isnan(found)
+        logs[open_ends[known]] += found[known]
+        open_ends = open_ends[~known]
+        # An unseen n-gram has the weight that its context leaves to shorter ones; unseen contexts leave all.
+        logs[open_ends] += np.nan_to_num(_look_up(_keys(hashes[size - 1][open_ends - 1], size - 1, True), files))
+    logs[open_ends] -= np.log(_CODE_POINTS)
+    return (-np.add.reduceat(logs, starts[:-1]) / (np.diff(starts) - _ORDER + 1)).tolist()
 
 
 def repeat_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -155,32 +264,33 @@ def repeat_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edge[:-1])))
 
 
-def text_features(text: str | None, logs: np.ndarray | None) -> tuple:
-    """The values of ``FEATURES`` for one text; ``surprise`` is the mean negative log probability."""
+def text_features(text: str | None) -> tuple:
+    """The values of ``FEATURES`` for one text but the last."""
     text = text or ""
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\x0c\r")]
-    keys = ngram_keys(text) if logs is not None else ()
     return (len(words), len(text) - sum(map(text.count, " \t\n\x0b\x0c\r")), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeat_words(words), -float(logs[keys].mean()) if len(keys) else 0.0)
+            len(lines) - len(set(lines)), repeat_words(words))
 
 
 def measure(docs: DataFrame, models: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, lang)`` and ``FEATURES`` of every row."""
-    files = {r["lang"]: f"{folder}/{r['file']}" for r in models.collect()}  # one short name per language
+    """``(doc_id, lang)`` and ``FEATURES`` of every row; ``surprise`` is the mean negative log probability."""
+    files: dict = {}
+    for r in models.collect():  # one short name per language and million entries
+        files.setdefault((r["lang"], r["half"]), []).append((r["least"] % (1 << 64), f"{folder}/{r['file']}"))
+    files = {k: sorted(v) for k, v in files.items()}
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in FEATURES.split(", ")]
-        for batch in batches:
-            rows = [text_features(t, _model(files[g]) if g in files else None)
-                    for t, g in zip(batch["text"], batch["lang"])]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "lang", batch["lang"].to_numpy())
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+        for chunk in _chunks(batches):
+            texts, lang = chunk["text"].tolist(), chunk["lang"].iloc[0]
+            out = pd.DataFrame([text_features(t) for t in texts], columns=names[:-1])
+            out[names[-1]] = surprises(texts, files.get((lang, 1 - chunk["half"].iloc[0]), []))
+            out.insert(0, "lang", lang)
+            out.insert(0, "doc_id", chunk["doc_id"].astype("Int64").to_numpy())
             yield out
 
-    named = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return named.mapInPandas(features, f"doc_id long, lang string, {FEATURES}")
+    return _halves(docs).mapInPandas(features, f"doc_id long, lang string, {FEATURES}")
 
 
 def quality_rules(docs: DataFrame, folder: str | None = None, band_width: float = BAND_WIDTH) -> DataFrame:
