@@ -223,6 +223,22 @@ def test_toxicity_on_texts_kept_from_learning(spark, docs):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs.drop("score"), model).collect())
 
 
+def test_many_rare_toxic_phrases_are_learned():
+    # Made-up words stand for insults: 300 of them, each in few documents.
+    rnd = random.Random(8)
+    word = lambda letters, n: "".join(rnd.choices(letters, k=n))
+    usual, rare = [word("aeioustrnl", rnd.randint(2, 7)) for _ in range(3000)], [word("bcdfgkmpqvwxz", 9) for _ in range(300)]
+
+    def text(insults):
+        words = rnd.choices(usual, k=120)
+        for at in rnd.sample(range(120), len(insults)):
+            words[at] = insults.pop()
+        return " ".join(words)
+
+    model = toxicity.fit_toxicity([text(rnd.sample(rare, 12)) for _ in range(600)], [text([]) for _ in range(600)])
+    assert sum(any(f" {w} "[i:i + 5].encode() in model.toxic for i in range(7)) for w in rare) > 240
+
+
 def test_changed_benchmark_items_are_found(spark, docs, empty):
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choices("abcdefghiklmnoprstuw", k=rnd.randint(3, 9)))

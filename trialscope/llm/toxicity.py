@@ -36,6 +36,8 @@ WINDOW, OVERLAP = 96, 12
 _ORDINARY_BYTES = 2000
 _PIECE, _CONTEXT = 5, 3
 _MIN_CONTEXTS, _MIN_RATIO = 8, 12
+# A passage counts as typical from so many different documents on; the best supported ones fill the dictionary.
+_MIN_DOCS, _PASSAGE_BYTES = 4, 30_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def _contexts(texts: list[bytes], among: np.ndarray | None = None) -> tuple[np.n
 
 
 def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Short passages typical of toxic texts, the most frequent last."""
+    """Short passages typical of toxic texts, those found in most different texts last."""
     pieces, n = _contexts(toxic)
     pieces, n = pieces[n >= _MIN_CONTEXTS], n[n >= _MIN_CONTEXTS]
     there, m = _contexts(ordinary, pieces)
@@ -100,7 +102,8 @@ def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     if not len(pieces):
         return []
     passages: Counter = Counter()
-    for text in toxic:
+    for text in set(toxic):
+        found = set()
         codes = _pieces(text)[0]
         at = np.minimum(np.searchsorted(pieces, codes), len(pieces) - 1)
         weight = np.where(pieces[at] == codes, n[at], 0)
@@ -113,16 +116,22 @@ def toxic_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
                 low -= 1
             while high + 1 < len(own) and own[high + 1] * 2 >= own.max():
                 high += 1
-            passages[text[run[low]:run[high] + _PIECE]] += 1
-    total = sum(passages.values())
-    return [p for p, k in sorted(passages.items(), key=lambda x: (x[1], x[0])) if k * 150 >= total]
+            found.add(text[run[low]:run[high] + _PIECE])
+        passages.update(found)
+    chosen, size = [], 0
+    for passage, docs in sorted(passages.items(), key=lambda x: (-x[1], x[0])):
+        size += len(passage) + 1
+        if docs < _MIN_DOCS or size > _PASSAGE_BYTES:
+            break
+        chosen.append(passage)
+    return chosen[::-1]
 
 
 @lru_cache(maxsize=8)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         3, source_size=WINDOW, dict_size=len(dictionary), strategy=zstandard.STRATEGY_GREEDY, min_match=_PIECE,
-        search_log=2, chain_log=12, hash_log=13, write_content_size=0, write_dict_id=0, write_checksum=0)
+        search_log=2, chain_log=15, hash_log=15, write_content_size=0, write_dict_id=0, write_checksum=0)
     data = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     data.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=data, compression_params=settings)
