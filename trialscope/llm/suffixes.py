@@ -12,8 +12,7 @@ Each shard of pieces gets a suffix array by induced sorting: suffixes are
 classed as larger or smaller than their successor, the leftmost smaller ones
 are sorted by the names of the strings between them, and two passes over the
 buckets derive the order of all others from them. Suffixes that share 200 bytes
-are then neighbours, and the common prefixes, computed in text order, tell which
-windows repeat.
+are then neighbours, and comparing neighbours tells which windows repeat.
 """
 
 from __future__ import annotations
