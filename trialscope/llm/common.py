@@ -32,6 +32,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shared_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for files that tasks write themselves, with the scheme of the cluster's file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_folder(spark, job))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toString()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
