@@ -63,7 +63,7 @@ def _hashes(codes: np.ndarray) -> list[np.ndarray]:
     out, factor = [np.zeros(len(codes), np.uint64)], 1
     for k in range(_ORDER):
         longer = out[-1].copy()
-        longer[k:] += own[:len(own) - k] * np.uint64(factor)
+        longer[k:] += own[:max(len(own) - k, 0)] * np.uint64(factor)
         out.append(longer)
         factor = factor * int(_P) % (1 << 64)
     return out
