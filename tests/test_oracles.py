@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from trialscope.plans import cohort, demographics, evidence, network, outcomes, phrases, registry, sponsors
+from trialscope.plans import cohort, demographics, evidence, flow, network, outcomes, phrases, profiles, registry, sponsors
 from trialscope.schemas import TABLE_NAMES
 from trialscope.streaming import listings, reviews
 
@@ -21,7 +21,7 @@ CASES = [
               "size_arms", "class_summary", "class_level_summary", "coverage_audit", "results_coverage", "expand_cohort_by_condition",
               "arm_count_histogram", "design_counts", "cohort_detail_extract"]),
     (outcomes, ["hba1c_outcome_flags", "hba1c_flag_crosstab", "outcomes_without_hba1c", "longest_followup",
-                "longest_followup_corrected", "dispersion_summary", "effect_summary", "outcome_catalogue",
+                "longest_followup_corrected", "dispersion_summary", "effect_summary", "pooled_effect_by_class", "outcome_catalogue",
                 "endpoint_tiers", "endpoint_summary", "outcome_result_gaps"]),
     (phrases, ["frequent_ngrams", "approx_bigram_counts"]),
     (sponsors, ["repository_membership", "sponsor_requests", "sponsor_policy_matrix", "code_legend",
@@ -30,7 +30,10 @@ CASES = [
     (demographics, ["category_totals", "label_vocabulary", "tag_labels", "category_crosswalk", "category_shares",
                     "category_report"]),
     (network, ["network_selection", "facet_options", "default_groupings", "hierarchy_edges", "hierarchy_nodes",
-               "dedupe_graph", "index_graph", "prune_levels", "collapse_graph", "remove_repository", "node_details"]),
+               "dedupe_graph", "index_graph", "prune_levels", "collapse_graph", "remove_repository", "node_details",
+               "broad_condition_network"]),
+    (flow, ["cohort_flow"]),
+    (profiles, ["trial_profiles"]),
     (evidence, ["drug_comparison_pairs"]),
     (registry, ["condition_class_counts", "repository_coverage_by_class", "listing_lag_by_repository",
                 "enrollment_by_class"]),
@@ -39,7 +42,7 @@ CASES = [
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]
 DUCK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
-              "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+              "DATE": "date", "VARCHAR[]": "array<string>", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def _norm(v):

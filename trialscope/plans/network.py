@@ -52,6 +52,31 @@ def select_network_rows(trials: DataFrame, conditions: DataFrame, listings: Data
     return dense_index(rows.select(*SELECTED_COLUMNS), order, "seq").select("seq", *SELECTED_COLUMNS)
 
 
+def select_broad_condition_rows(trials: DataFrame, conditions: DataFrame,
+                                spec: P.BroadNetworkSpec = P.BroadNetworkSpec()) -> DataFrame:
+    """Distinct trial rows of trials with a broad condition, numbered in selection order like ``select_network_rows``."""
+    rows = trials.where(is_in("wider_grouping", spec.groupings) & is_in("comparator", spec.types))
+    cond = conditions.where(is_in("mesh_broad_label", spec.broad_conditions)).select("nct_id")
+    rows = rows.join(cond, "nct_id", "left_semi").select(*SELECTED_COLUMNS).distinct()
+    return dense_index(rows, [F.asc_nulls_last(c) for c in SELECTION_ORDER + SELECTION_TIES], "seq")
+
+
+def broad_condition_network(selected: DataFrame, atc_names: DataFrame) -> DataFrame:
+    """Numbered nodes and edges of the selection's graph in one table, ready for drawing.
+
+    ``element`` is ``node`` (with ``id`` and ``no``) or ``edge`` (with both
+    ends and their node numbers); ``type`` is the class level or the edge type.
+    """
+    nodes, edges = index_graph(*dedupe_graph(hierarchy_nodes(selected, atc_names, keep_order=True),
+                                             hierarchy_edges(selected, keep_order=True)))
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("int")
+    return nodes.select(
+        F.lit("node").alias("element"), "id", "no", F.col("atc_level").alias("type"), text.alias("from"),
+        text.alias("to"), number.alias("from_no"), number.alias("to_no")).unionByName(edges.select(
+            F.lit("edge").alias("element"), text.alias("id"), number.alias("no"), F.col("type_of_edge").alias("type"),
+            "from", "to", "from_no", "to_no"))
+
+
 def condition_facets(trials: DataFrame, conditions: DataFrame, listings: DataFrame,
                      types: tuple[str, ...] = P.ALL_COMPARATOR_TYPES,
                      repositories: tuple[str, ...] = P.ALL_REPOSITORY_CHOICES) -> DataFrame:
@@ -238,6 +263,11 @@ def deduped_graph(spark: SparkSession, root: str, spec: P.NetworkSpec = P.Networ
     return t, dedupe_graph(nodes, edges)
 
 
+def broad_condition_network_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return broad_condition_network(select_broad_condition_rows(t.trials, t.conditions_lkp), t.atc_names)
+
+
 def network_selection_job(spark: SparkSession, root: str) -> DataFrame:
     return _selected(spark, root)[1]
 
@@ -353,6 +383,22 @@ UNION ALL
 SELECT 'edge', NULL, "from", "to", type_of_edge FROM {edges}
 """
 
+BROAD_CONDITION_NETWORK_SQL = """
+WITH sel AS (
+  SELECT CAST(row_number() OVER (ORDER BY wider_grouping, atc_3, atc_4, atc_5, nct_id, b, a, atc_7, comparator,
+                                 enrollment, conditions, official_title, nct_id_link, first_received_date
+                                 NULLS LAST) AS INTEGER) AS seq, *
+  FROM (SELECT DISTINCT nct_id, a, b, atc_3, atc_4, atc_5, atc_7, wider_grouping, comparator, enrollment, conditions,
+               official_title, nct_id_link, first_received_date FROM trials
+        WHERE wider_grouping IN ('A10A INSULIN PREPARATIONS', 'A10B ORAL GLUCOSE REGULATORS')
+          AND comparator IN ('diff_class', 'plac_stnd', 'poss_plac_stnd', 'undefined')
+          AND nct_id IN (SELECT nct_id FROM conditions_lkp WHERE mesh_broad_label = 'Diabetes Mellitus, Type 2'))),
+titles AS""" + NETWORK_CTES.partition("titles AS")[2] + """
+SELECT 'node' AS element, dn.id, no, atc_level AS type, NULL::VARCHAR AS "from", NULL::VARCHAR AS "to",
+       NULL::INTEGER AS from_no, NULL::INTEGER AS to_no FROM dn JOIN numbered USING (id)
+UNION ALL
+SELECT 'edge', NULL, NULL, type_of_edge, e."from", e."to", f.no, t.no
+FROM de e LEFT JOIN numbered f ON f.id = e."from" LEFT JOIN numbered t ON t.id = e."to" """
 NETWORK_SELECTION_SQL = NETWORK_CTES + "SELECT * FROM sel"
 HIERARCHY_EDGES_SQL = NETWORK_CTES + """
 SELECT DISTINCT type_of_edge, "from", "to", atc_3, atc_4, wider_grouping FROM edges_all"""

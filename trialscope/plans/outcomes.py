@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialscope import presets as P
 from trialscope.functions import any_true, is_in, last_number, strict_mean, strict_sum
-from trialscope.operators.relational import first_per_group, flag_membership
+from trialscope.operators.relational import first_per_group, flag_membership, materialize
 from trialscope.operators.stats import describe_distribution
 from trialscope.sources.tables import RegistryTables
 
@@ -88,6 +88,44 @@ def effect_summary(analyses: DataFrame, outcomes: DataFrame, pattern: str = P.HB
     return _summary(per_trial, "effect")
 
 
+def pooled_effect_by_class(analyses: DataFrame, outcomes: DataFrame, trials: DataFrame,
+                           comparators: tuple[str, ...] = P.POOLED_COMPARATORS,
+                           pattern: str = P.HBA1C_PATTERN) -> DataFrame:
+    """Pooled HbA1c treatment difference per drug class, by a random-effects model (DerSimonian and Laird).
+
+    Each trial gives its mean reported difference and the mean standard error
+    behind its 95% limits, and counts once in every class it tested against
+    one of ``comparators``. Trials are weighted by their precision. What they
+    differ by beyond their own errors is the variance between trials
+    (``tau2``), which evens out the weights. Every step is a sum per class,
+    joined back to the trials, so no class is gathered in one task.
+    """
+    finite = lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)) & ~F.isnan(c)
+    change = outcomes.where(is_change_from_baseline("title", pattern)).select(F.col("id").alias("outcome_id"))
+    usable = analyses.where(
+        F.lower("param_type").contains("mean difference") & finite("param_value") & finite("ci_lower_limit")
+        & finite("ci_upper_limit") & (F.col("ci_upper_limit") > F.col("ci_lower_limit")))
+    per_trial = usable.join(change, "outcome_id", "left_semi").groupBy("nct_id").agg(
+        F.avg("param_value").alias("y"),
+        F.pow(F.avg((F.col("ci_upper_limit") - F.col("ci_lower_limit")) / (2 * 1.96)), 2).alias("var"))
+    tested = trials.where(is_in("comparator", comparators)).select("nct_id", "atc_5").distinct()
+    rows = materialize(tested.join(per_trial, "nct_id").select("atc_5", "y", "var", (1 / F.col("var")).alias("w")))
+
+    fixed = rows.groupBy("atc_5").agg(
+        F.count("*").alias("trials"), F.sum("w").alias("sum_w"), F.sum(F.col("w") * F.col("w")).alias("sum_w2"),
+        (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("mean"))
+    spread = rows.join(fixed.select("atc_5", "mean"), "atc_5").groupBy("atc_5").agg(
+        F.sum(F.col("w") * F.pow(F.col("y") - F.col("mean"), 2)).alias("q"))
+    excess = F.try_divide(F.col("q") - (F.col("trials") - 1), F.col("sum_w") - F.col("sum_w2") / F.col("sum_w"))
+    between = fixed.join(spread, "atc_5").select("atc_5", "trials", F.when(F.col("trials") > 1, F.greatest(
+        F.coalesce(excess, F.lit(0.0)), F.lit(0.0))).otherwise(0.0).alias("tau2"))
+    weight = 1 / (F.col("var") + F.col("tau2"))
+    pooled = rows.join(between, "atc_5").groupBy("atc_5", "trials", "tau2").agg(
+        (F.sum(weight * F.col("y")) / F.sum(weight)).alias("effect"), (1.96 / F.sqrt(F.sum(weight))).alias("half"))
+    return pooled.select("atc_5", "trials", "effect", (F.col("effect") - F.col("half")).alias("ci_lower"),
+                         (F.col("effect") + F.col("half")).alias("ci_upper"), "tau2")
+
+
 def outcome_rows(outcomes: DataFrame, design_outcomes: DataFrame, cohort_ids: DataFrame) -> DataFrame:
     """Reported then planned outcomes of the cohort trials, with their source order."""
     reported = outcomes.select(F.lit(0).alias("source"), "id", "nct_id", "outcome_type", "title", "description")
@@ -203,6 +241,11 @@ def effect_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return effect_summary(t.outcome_analyses, t.outcomes)
 
 
+def pooled_effect_by_class_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return pooled_effect_by_class(t.outcome_analyses, t.outcomes, t.trials)
+
+
 def outcome_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     return outcome_catalogue(_established_rows(RegistryTables(spark, root)))
 
@@ -285,6 +328,23 @@ EFFECT_SUMMARY_SQL = HBA1C_CTES + """
   SELECT nct_id, avg(param_value) AS v FROM outcome_analyses
   WHERE outcome_id IN (SELECT id FROM h WHERE is_change) GROUP BY nct_id HAVING avg(param_value) IS NOT NULL)
 """ + SUMMARY_SELECT + " FROM per"
+POOLED_EFFECT_BY_CLASS_SQL = HBA1C_CTES + """
+, per AS (
+  SELECT nct_id, avg(param_value) AS y, pow(avg((ci_upper_limit - ci_lower_limit) / 3.92), 2) AS var
+  FROM outcome_analyses
+  WHERE outcome_id IN (SELECT id FROM h WHERE is_change) AND contains(lower(param_type), 'mean difference')
+    AND isfinite(param_value) AND isfinite(ci_lower_limit) AND isfinite(ci_upper_limit)
+    AND ci_upper_limit > ci_lower_limit
+  GROUP BY nct_id),
+r AS (SELECT t.atc_5, y, var, 1 / var AS w FROM (SELECT DISTINCT nct_id, atc_5 FROM trials WHERE comparator = 'plac_stnd') t
+      JOIN per USING (nct_id)),
+m AS (SELECT atc_5, count(*) AS k, sum(w) AS sw, sum(w * w) AS sw2, sum(w * y) / sum(w) AS m FROM r GROUP BY atc_5),
+q AS (SELECT atc_5, sum(w * pow(y - m, 2)) AS q FROM r JOIN m USING (atc_5) GROUP BY atc_5),
+b AS (SELECT atc_5, k, CASE WHEN k = 1 THEN 0 ELSE greatest(0, (q - (k - 1)) / (sw - sw2 / sw)) END AS tau2
+      FROM m JOIN q USING (atc_5)),
+p AS (SELECT atc_5, k, tau2, sum(y / (var + tau2)) / sum(1 / (var + tau2)) AS effect,
+             1.96 / sqrt(sum(1 / (var + tau2))) AS half FROM r JOIN b USING (atc_5) GROUP BY atc_5, k, tau2)
+SELECT atc_5, k::BIGINT AS trials, effect, effect - half AS ci_lower, effect + half AS ci_upper, tau2::DOUBLE AS tau2 FROM p"""
 OUTCOME_RESULT_GAPS_SQL = """
 SELECT o.nct_id, o.id AS outcome_id, count(m.id)::BIGINT AS measurements
 FROM outcomes o LEFT JOIN outcome_measurements m ON m.outcome_id = o.id

@@ -31,6 +31,8 @@ EXCLUDING_DECISIONS = ("non randomised comparison", "delivery method", "timing s
 
 # Established diabetes drug classes.
 ESTABLISHED_CLASSES = ("A10BH", "A10BJ", "A10BK")
+# Comparator types whose treatment differences are pooled.
+POOLED_COMPARATORS = ("plac_stnd",)
 # Repositories whose listing means a trial's data are already held.
 HELD_REPOSITORIES = ("csdr", "yoda", "biolincc")
 
@@ -96,9 +98,6 @@ SMALL_WORDS = ("or", "and", "of", "the", "a", "an", "in", "on", "to", "for", "by
 COMPARATOR_SHAPES = (("plac_stnd", "star"), ("undefined", "dot"), ("diff_class", "square"),
                      ("same_4", "triangle"), ("same_5", "triangleDown"))
 DEFAULT_SHAPE = "diamond"
-# The notebook drawing of the same graph showed different-class comparisons as diamonds.
-NOTEBOOK_SHAPES = (("plac_stnd", "star"), ("undefined", "dot"), ("diff_class", "diamond"),
-                   ("same_4", "triangle"), ("same_5", "triangleDown"))
 ALL_COMPARATOR_TYPES = ("plac_stnd", "poss_plac_stnd", "diff_class", "same_4", "same_5", "undefined")
 ALL_REPOSITORY_CHOICES = ("csdr", "yoda", "biolincc", "other")
 
@@ -126,6 +125,15 @@ ACTIVE_COHORT = CohortSpec(
     comparators=("plac_stnd", "poss_plac_stnd", "undefined", "same_4"), placebo_only=False)
 
 
+@dataclass(frozen=True)
+class BroadNetworkSpec:
+    """Selection behind the graph of a broad condition."""
+
+    groupings: tuple[str, ...] = ("A10A INSULIN PREPARATIONS", "A10B ORAL GLUCOSE REGULATORS")
+    types: tuple[str, ...] = ("diff_class", "plac_stnd", "poss_plac_stnd", "undefined")
+    broad_conditions: tuple[str, ...] = ("Diabetes Mellitus, Type 2",)
+
+
 @dataclass(frozen=True)
 class NetworkSpec:
     """Selection behind the drug-hierarchy graph."""
