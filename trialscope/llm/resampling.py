@@ -156,7 +156,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = DRAWN_PERCENT, m
                     .select("doc_id", "n_words", "w.*", (F.col("w.weight") + F.col("noise")).alias("score")), "resampling")
     long_enough = F.col("n_words") >= min_words
     drawn = scored.where(long_enough).count() * percent // 100
-    ranked = dense_index(scored.where(long_enough), [F.desc("score"), F.asc_nulls_last("doc_id")], "rank")
+    ranked = dense_index(scored.where(long_enough), [F.desc("score"), F.asc_nulls_last("doc_id")], "rank", kind="long")
     rank = F.when(F.col("rank") <= drawn, F.col("rank")).cast("long").alias("rank")
     columns = ["doc_id", "n_features", "weight", "score"]
     return ranked.select(*columns, rank).unionByName(
