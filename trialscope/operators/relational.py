@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.operators.spread import join_back
 from trialscope.session import ensure_checkpoint_dir
 
 
-
 def _cols(cols: Iterable[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -31,8 +31,17 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 
 def flag_membership(df: DataFrame, key: str, ids: DataFrame, name: str,
-                    id_column: str | None = None) -> DataFrame:
-    """Add a boolean ``name``: whether ``df[key]`` occurs in ``ids``; never fans out."""
+                    id_column: str | None = None, spread: bool = False) -> DataFrame:
+    """Add a boolean ``name``: whether ``df[key]`` occurs in ``ids``; never fans out.
+
+    Pass ``spread`` where one key may hold a large share of the rows. They
+    are then counted first and dealt over several tasks.
+    """
+    if spread:
+        hits = ids.select(F.col(id_column or key).alias(key)).distinct().withColumn("__hit", F.lit(True))
+        counts = df.groupBy(key).agg(F.count("*").alias("__rows"))
+        return join_back(df, hits, [key], counts=counts).withColumn(
+            name, F.coalesce("__hit", F.lit(False))).drop("__hit")
     k = ids.select(F.col(id_column or key).alias("__id")).distinct().withColumn("__hit", F.lit(True))
     return (df.join(k, df[key] == k["__id"], "left")
             .withColumn(name, F.coalesce(F.col("__hit"), F.lit(False))).drop("__id", "__hit"))
@@ -93,12 +102,13 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
 def share_of_group(df: DataFrame, by: Sequence[str], col: str, name: str) -> DataFrame:
     """``col`` over its group's strict total (null when a member is null or the total is 0).
 
-    The total comes from an aggregate joined back rather than a window, so a
-    group holding a large share of the rows is combined map-side first.
+    The total comes from an aggregate joined back rather than a window. A
+    group holding a large share of the rows is combined map-side first, and
+    its rows are then dealt over several tasks.
     """
     totals = df.groupBy(*by).agg(
-        F.when(F.count(col) == F.count(F.lit(1)), F.sum(col)).alias("__total"))
-    return df.join(totals, list(by), "left").withColumn(
+        F.when(F.count(col) == F.count(F.lit(1)), F.sum(col)).alias("__total"), F.count("*").alias("__rows"))
+    return join_back(df, totals, by).withColumn(
         name, F.try_divide(F.col(col), F.col("__total"))).drop("__total")
 
 
@@ -146,9 +156,12 @@ def unpivot_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], variabl
 
 
 def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Number the rows 1..N without gaps in ``order_by`` order, without one-task windows.
 
+    Pass ``kind="long"`` where there may be more than 2,147,483,647 rows; an
+    ``int`` that can't hold them raises an error.
+
     The rows are range-partitioned on the sort keys into an explicit number of
     partitions and sorted within each, so partition order is key order. Each
     row's position inside its partition is read off a monotonically
@@ -172,7 +185,7 @@ def dense_index(df: DataFrame, order_by: Sequence[Column | str], name: str,
     offsets = counts.select("__pid", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__off"))
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
     return (laid_out.join(F.broadcast(offsets), "__pid")
-            .withColumn(name, (F.col("__off") + local + 1).cast("int"))
+            .withColumn(name, (F.col("__off") + local + 1).cast(kind))
             .drop("__pid", "__mid", "__off"))
 
 
@@ -211,18 +224,17 @@ def group_flag(df: DataFrame, by: Sequence[str], cond: Column, name: str, how: s
     """Put a group's three-valued any/all of ``cond`` on each of its rows.
 
     An aggregate joined back rather than a window, so a very large group is
-    combined map-side instead of sorted in one task.
+    combined map-side and then dealt over several tasks.
     """
     from trialscope.functions.aggregates import all_true, any_true
     agg = (any_true if how == "any" else all_true)(cond)
-    flags = df.groupBy(*by).agg(agg.alias(name))
-    return df.join(flags, list(by), "left")
+    return join_back(df, df.groupBy(*by).agg(agg.alias(name), F.count("*").alias("__rows")), by)
 
 
 def group_label(df: DataFrame, by: Sequence[str], col: str, name: str, sep: str = ", ") -> DataFrame:
     """Put a group's sorted distinct non-null values, joined by ``sep``, on each of its rows."""
-    labels = sorted_values(df, by, col, name, sep)
-    return df.join(labels, list(by), "left")
+    values = F.array_join(F.array_sort(F.collect_set(F.col(col))), sep)
+    return join_back(df, df.groupBy(*by).agg(values.alias(name), F.count("*").alias("__rows")), by)
 
 
 def materialize(df: DataFrame) -> DataFrame:

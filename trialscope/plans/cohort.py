@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trialscope import presets as P
 from trialscope.functions import is_in, not_in, strict_sum, truncating_divide
 from trialscope.operators.relational import first_per_group, flag_membership
+from trialscope.operators.spread import join_back
 from trialscope.sources.tables import RegistryTables
 
 COHORT_COLUMNS = ("nct_id", "atc_7", "a", "b", "enrollment", "conditions", "nct_id_link",
@@ -127,15 +128,16 @@ def classify_comparator(split: DataFrame, by: tuple[str, ...] = ("a",)) -> DataF
     The best level among a group's rows decides for all of them: by default
     the group is the comparator name across all trials; ``by=("nct_id", "a")``
     decides per trial. The decision is an aggregate joined back, not a window,
-    so a comparator named in a large share of trials is combined map-side.
+    so a comparator named in a large share of trials is combined map-side and
+    its rows are dealt over several tasks.
     """
     rows = split.where(F.col("comparator") == "drug_class_not_compared").withColumn(
         "__lvl", similarity_level())
-    best = rows.groupBy(*by).agg(F.max("__lvl").alias("__best"))
+    best = rows.groupBy(*by).agg(F.max("__lvl").alias("__best"), F.count("*").alias("__rows"))
     label = None
     for lvl, name in SIMILARITY_LABELS:
         label = F.when(F.col("__best") == lvl, name) if label is None else label.when(F.col("__best") == lvl, name)
-    return (rows.join(best, list(by)).select("nct_id", "a", "b", "atc_7", label.alias("comparator"))
+    return (join_back(rows, best, by, "inner").select("nct_id", "a", "b", "atc_7", label.alias("comparator"))
             .distinct())
 
 

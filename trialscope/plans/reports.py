@@ -6,7 +6,7 @@ back, and derives every output from that table, so the outputs neither
 recompute the selection nor carry its lineage. Outputs that do not depend on
 each other are written together, from separate threads, so Spark schedules
 their jobs concurrently. Each report returns one row per output with its row
-count, read from the stored files.
+count, observed while the output was written.
 """
 
 from __future__ import annotations
@@ -23,35 +23,28 @@ from trialscope.plans import network as N
 from trialscope.plans import outcomes as O
 from trialscope.plans import sponsors as SP
 from trialscope.session import run_folder
-from trialscope.sources.files import save_table
+from trialscope.sources.files import save_counted
 from trialscope.sources.tables import RegistryTables
 
 
 class Bundle:
-    """Named outputs written below one folder."""
+    """Named outputs written below one folder, with the number of rows written to each."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.names = spark, root.rstrip("/"), []
+        self.spark, self.root, self.rows = spark, root.rstrip("/"), {}
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        save_table(df, f"{self.root}/{name}")
-        self.names.append(name)
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return self.save_all({name: df})[name]
 
     def save_all(self, outputs: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
         """Write independent outputs concurrently; returns them read back, by name."""
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
-            list(pool.map(lambda item: save_table(item[1], f"{self.root}/{item[0]}"), outputs.items()))
-        self.names.extend(outputs)
+            counts = pool.map(lambda item: save_counted(item[1], f"{self.root}/{item[0]}"), outputs.items())
+            self.rows |= dict(zip(outputs, counts))
         return {n: self.spark.read.parquet(f"{self.root}/{n}") for n in outputs}
 
     def summary(self) -> DataFrame:
-        parts = [self.spark.read.parquet(f"{self.root}/{n}").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(n).alias("output"), "rows") for n in self.names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.spark.createDataFrame(list(self.rows.items()), "output string, rows long")
 
 
 def cohort_report(t: RegistryTables, bundle: Bundle, spec: P.CohortSpec) -> DataFrame:

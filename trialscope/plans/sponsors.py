@@ -45,10 +45,10 @@ def sponsor_requests(sponsors: DataFrame, trials: DataFrame, listings: DataFrame
 
 
 def sponsor_policies(review_log: DataFrame, excluded: tuple[str, ...] = P.EXCLUDED_POLICIES) -> DataFrame:
-    """Reviewed sharing policy per sponsor name; excluded policies removed, null kept."""
+    """Reviewed sharing policies per sponsor name, each with its first review; excluded policies removed, null kept."""
     return (review_log.where(F.col("kind") == "sponsor_policy")
-            .select(F.col("subject").alias("__name"), F.col("decision").alias("sponsor_policy"))
-            .distinct().where(not_in("sponsor_policy", excluded)))
+            .groupBy(F.col("subject").alias("__name"), F.col("decision").alias("sponsor_policy"))
+            .agg(F.min("review_id").alias("review_id")).where(not_in("sponsor_policy", excluded)))
 
 
 def sponsor_policy_matrix(sponsors: DataFrame, trials: DataFrame, review_log: DataFrame,
@@ -56,7 +56,7 @@ def sponsor_policy_matrix(sponsors: DataFrame, trials: DataFrame, review_log: Da
     """Trials per sharing policy and drug class, with each policy's sponsor names.
 
     Each trial counts once: of its sponsor rows with a reviewed policy, the one
-    with the smallest sponsor id (then class code, then policy) is kept. The
+    with the smallest sponsor id (then class code, then review) is kept. The
     pick is an aggregate of the smallest struct per trial, combined map-side.
     """
     listed = trials.where(is_in("atc_3", classes)).select("nct_id", "atc_5").distinct()
@@ -64,8 +64,7 @@ def sponsor_policy_matrix(sponsors: DataFrame, trials: DataFrame, review_log: Da
     policies = sponsor_policies(review_log)
     rows = rows.join(policies, rows["name"] == policies["__name"])
     kept = rows.groupBy("nct_id").agg(F.min(F.struct(
-        "id", "atc_5", F.coalesce("sponsor_policy", F.lit("")).alias("__p"),
-        F.col("sponsor_policy").isNotNull().alias("__has"), "sponsor_policy", "name")).alias("k"))
+        "id", "atc_5", "review_id", "sponsor_policy", "name")).alias("k"))
     kept = kept.select("nct_id", F.col("k.sponsor_policy").alias("sponsor_policy"),
                        F.col("k.atc_5").alias("atc_5"), F.col("k.name").alias("name"))
     names = kept.groupBy("sponsor_policy").agg(
@@ -259,14 +258,15 @@ SELECT name, count(*)::BIGINT AS n_tot, count(*) FILTER (WHERE nct_id IN (SELECT
 FROM sponsors WHERE lead_or_collaborator = 'lead' AND nct_id IN (SELECT nct_id FROM ids)
 GROUP BY name"""
 POLICY_CTES = """
-WITH pol AS (SELECT DISTINCT subject, decision AS sponsor_policy FROM review_log
+WITH pol AS (SELECT subject, decision AS sponsor_policy, min(review_id) AS review_id FROM review_log
              WHERE kind = 'sponsor_policy'
-               AND (decision IS NULL OR decision NOT IN ('No', 'Not reviewed', 'Yes', 'NIH'))),
+               AND (decision IS NULL OR decision NOT IN ('No', 'Not reviewed', 'Yes', 'NIH'))
+             GROUP BY subject, decision),
 listed AS (SELECT DISTINCT nct_id, atc_5 FROM trials WHERE atc_3 IN ('C09', 'A10')),
-j AS (SELECT s.nct_id, s.id, s.name, l.atc_5, p.sponsor_policy FROM sponsors s
+j AS (SELECT s.nct_id, s.id, s.name, l.atc_5, p.sponsor_policy, p.review_id FROM sponsors s
       JOIN listed l ON l.nct_id = s.nct_id JOIN pol p ON p.subject = s.name),
 kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nct_id
-                          ORDER BY id, atc_5, coalesce(sponsor_policy, ''), sponsor_policy IS NOT NULL) AS rn
+                          ORDER BY id, atc_5, review_id) AS rn
                         FROM j) WHERE rn = 1),
 names AS (SELECT sponsor_policy, string_agg(DISTINCT name, ', ' ORDER BY name) AS names
           FROM kept GROUP BY sponsor_policy),

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialscope.schemas import REQUIRED, SCHEMAS
+from trialscope.sources.files import save_counted
 
 # Source types that read losslessly as a declared type.
 WIDENINGS = {
@@ -26,6 +27,10 @@ WIDENINGS = {
 }
 
 
+class LostRows(RuntimeError):
+    """A table was stored with other rows than were read."""
+
+
 class SchemaMismatch(ValueError):
     """A snapshot table lacks a declared column or holds it in an unreadable type."""
 
@@ -66,34 +71,28 @@ def ingest_snapshot(spark: SparkSession, root: str, bundle: str,
     ``failed_rule`` column). All schemas are checked before anything is
     written. Tables are independent, so up to ``parallel`` of them are written
     at once from separate threads (Spark runs their jobs concurrently).
-    Returns one row per table with read, stored and quarantined counts,
-    counted from the written files.
+    Returns one row per table with read, stored and quarantined counts. Rows
+    are counted as they are read from the snapshot and as they are written, so
+    a lost row shows, and raises ``LostRows``.
     """
     root, bundle = root.rstrip("/"), bundle.rstrip("/")
     typed = {n: typed_table(spark, f"{root}/{n}.parquet", n) for n in names}
 
-    def store(name: str) -> None:
-        df = typed[name]
-        rule = failed_rule(REQUIRED.get(name, ()))
-        df.where(rule.isNull()).write.mode("overwrite").parquet(f"{bundle}/tables/{name}")
-        df.withColumn("failed_rule", rule).where(F.col("failed_rule").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{bundle}/quarantine/{name}")
+    def store(name: str) -> tuple[str, int, int, int]:
+        rule, read = failed_rule(REQUIRED.get(name, ())), Observation()
+        df = typed[name].observe(read, F.count(F.lit(1)).alias("rows"))
+        stored = save_counted(df.where(rule.isNull()), f"{bundle}/tables/{name}")
+        bad = typed[name].withColumn("failed_rule", rule).where(F.col("failed_rule").isNotNull())
+        quarantined = save_counted(bad, f"{bundle}/quarantine/{name}")
+        rows = read.get.get("rows", 0)
+        if rows != stored + quarantined:
+            raise LostRows(f"{name}: {rows} rows read, {stored} stored and {quarantined} set aside")
+        return name, rows, stored, quarantined
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(store, typed))
-    parts = []
-    for name in typed:
-        stored = spark.read.parquet(f"{bundle}/tables/{name}").agg(F.count(F.lit(1)).alias("rows_stored"))
-        quarantined = spark.read.parquet(f"{bundle}/quarantine/{name}").agg(
-            F.count(F.lit(1)).alias("rows_quarantined"))
-        parts.append(stored.crossJoin(quarantined).select(
-            F.lit(name).alias("table_name"),
-            (F.col("rows_stored") + F.col("rows_quarantined")).alias("rows_read"),
-            "rows_stored", "rows_quarantined"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = list(pool.map(store, typed))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read long, rows_stored long, rows_quarantined long")
 
 
 def registry_snapshot_ingest_job(spark: SparkSession, root: str) -> DataFrame:
