@@ -37,7 +37,7 @@ CASES = [
     (evidence, ["drug_comparison_pairs"]),
     (registry, ["condition_class_counts", "repository_coverage_by_class", "listing_lag_by_repository",
                 "enrollment_by_class"]),
-    (listings, ["listing_stream_counts", "request_totals_stream", "listing_ingest_dedup"]),
+    (listings, ["listing_stream_counts", "request_totals_stream", "listing_ingest_dedup", "listing_requests_by_month"]),
     (reviews, ["review_decisions_current"]),
 ]
 PARAMS = [(mod, name) for mod, names in CASES for name in names]

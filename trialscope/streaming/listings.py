@@ -11,12 +11,13 @@ checkpointed incrementally; a checkpoint must keep the provider it began with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trialscope.functions import utc_date
-from trialscope.session import path_exists, run_folder
-from trialscope.streaming.feeds import overwrite_sink, read_feed, run_to_end
+from trialscope.session import run_folder
+from trialscope.streaming.feeds import latest_snapshot, read_feed, run_to_end, snapshot_sink
 
 LISTING_COLUMNS = ("listing_id", "nct_id", "repository", "listed_at", "recorded_at", "requests")
 
@@ -25,56 +26,63 @@ def _month(df: DataFrame) -> DataFrame:
     return df.withColumn("month", F.trunc(utc_date("listed_at"), "month"))
 
 
-def _complete(df: DataFrame, name: str, store: str, checkpoint: str, available_now: bool):
-    w = (df.writeStream.outputMode("complete")
-         .option("checkpointLocation", f"{checkpoint}/{name}")
-         .foreachBatch(overwrite_sink(f"{store}/{name}")))
+def _start_tally(feed: DataFrame, keys: tuple[str, ...], measures: dict[str, tuple[Column, Column]], name: str,
+                 store: str, checkpoint: str, available_now: bool) -> list[StreamingQuery]:
+    """Maintain one table with the sums of several measures per ``keys``, each item counted once.
+
+    ``measures`` maps a column to an item and its amount; rows with a null
+    item don't count. One stream keeps all measures, so they always show the
+    same arrivals, and one de-duplication serves them all.
+    """
+    counted = F.array(*[F.struct(F.lit(m).alias("measure"), item.cast("string").alias("item"),
+                                 amount.cast("long").alias("amount")) for m, (item, amount) in measures.items()])
+    items = feed.select(*keys, F.inline(counted)).where(F.col("item").isNotNull())
+    sums = items.dropDuplicates([*keys, "measure", "item"]).groupBy(*keys).agg(*[
+        F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("amount"))), F.lit(0)).alias(m) for m in measures])
+    w = (sums.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/{name}")
+         .foreachBatch(snapshot_sink(f"{store}/{name}")))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return [w.start()]
+
+
+def _tally_table(spark: SparkSession, store: str, name: str, columns: str) -> DataFrame:
+    """The newest snapshot of a tally; empty before the first arrival."""
+    newest = latest_snapshot(spark, f"{store}/{name}")
+    return spark.createDataFrame([], columns) if newest is None else spark.read.schema(columns).parquet(newest)
 
 
 def start_listing_counts(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Maintain listings and distinct trials per (repository, listing month)."""
-    m = _month(feed)
-    listings = (m.dropDuplicates(["listing_id"]).groupBy("repository", "month")
-                .agg(F.count(F.lit(1)).alias("listings")))
-    trials = (m.dropDuplicates(["repository", "month", "nct_id"]).groupBy("repository", "month")
-              .agg(F.count(F.lit(1)).alias("trials")))
-    return [_complete(listings, "listings_by_month", store, checkpoint, available_now),
-            _complete(trials, "trials_by_month", store, checkpoint, available_now)]
+    return _start_tally(_month(feed), ("repository", "month"), {
+        "listings": (F.col("listing_id"), F.lit(1)), "trials": (F.col("nct_id"), F.lit(1)),
+    }, "counts_by_month", store, checkpoint, available_now)
 
 
 def listing_counts_table(spark: SparkSession, store: str) -> DataFrame:
-    listings = spark.read.parquet(f"{store}/listings_by_month")
-    trials = spark.read.parquet(f"{store}/trials_by_month")
-    return listings.join(trials, ["repository", "month"]).select(
-        "repository", "month", F.col("listings").cast("long"), F.col("trials").cast("long"))
+    return _tally_table(spark, store, "counts_by_month", "repository string, month date, listings long, trials long")
 
 
 def start_request_totals(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Maintain listed trials, data requests and requested trials per repository."""
-    listed = (feed.dropDuplicates(["repository", "nct_id"]).groupBy("repository")
-              .agg(F.count(F.lit(1)).alias("listed_trials")))
-    requests = (feed.dropDuplicates(["listing_id"]).groupBy("repository")
-                .agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("requests")))
-    requested = (feed.where(F.col("requests") > 0).dropDuplicates(["repository", "nct_id"])
-                 .groupBy("repository").agg(F.count(F.lit(1)).alias("requested_trials")))
-    return [_complete(listed, "listed_trials", store, checkpoint, available_now),
-            _complete(requests, "requests", store, checkpoint, available_now),
-            _complete(requested, "requested_trials", store, checkpoint, available_now)]
+    return _start_tally(feed, ("repository",), {
+        "listed_trials": (F.col("nct_id"), F.lit(1)), "requests": (F.col("listing_id"), F.col("requests")),
+        "requested_trials": (F.when(F.col("requests") > 0, F.col("nct_id")), F.lit(1)),
+    }, "request_totals", store, checkpoint, available_now)
 
 
 def request_totals_table(spark: SparkSession, store: str) -> DataFrame:
-    listed = spark.read.parquet(f"{store}/listed_trials")
-    requests = spark.read.parquet(f"{store}/requests")
-    out = listed.join(requests, "repository", "left")
-    if path_exists(spark, f"{store}/requested_trials"):
-        out = out.join(spark.read.parquet(f"{store}/requested_trials"), "repository", "left")
-    else:
-        out = out.withColumn("requested_trials", F.lit(0))
-    return out.select("repository", F.col("listed_trials").cast("long"),
-                      F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
-                      F.coalesce("requested_trials", F.lit(0)).cast("long").alias("requested_trials"))
+    return _tally_table(spark, store, "request_totals",
+                        "repository string, listed_trials long, requests long, requested_trials long")
+
+
+def start_monthly_requests(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Maintain data requests per (repository, listing month)."""
+    return _start_tally(_month(feed), ("repository", "month"), {"requests": (F.col("listing_id"), F.col("requests"))},
+                        "requests_by_month", store, checkpoint, available_now)
+
+
+def monthly_requests_table(spark: SparkSession, store: str) -> DataFrame:
+    return _tally_table(spark, store, "requests_by_month", "repository string, month date, requests long")
 
 
 def start_listing_ingest(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True):
@@ -119,6 +127,12 @@ def request_totals_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return request_totals_table(spark, f"{base}/store")
 
 
+def listing_requests_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    base = run_folder(spark, "listing_requests_by_month")
+    run_to_end(start_monthly_requests(_feed(spark, root), f"{base}/store", f"{base}/checkpoint"))
+    return monthly_requests_table(spark, f"{base}/store")
+
+
 def listing_ingest_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "listing_ingest_dedup")
     run_to_end(start_listing_ingest(_feed(spark, root), f"{base}/store", f"{base}/checkpoint"))
@@ -133,6 +147,10 @@ LISTING_STREAM_COUNTS_SQL = """
 SELECT repository, CAST(date_trunc('month', timezone('UTC', listed_at)) AS DATE) AS month,
        count(DISTINCT listing_id)::BIGINT AS listings, count(DISTINCT nct_id)::BIGINT AS trials
 FROM repo_listings GROUP BY ALL"""
+LISTING_REQUESTS_BY_MONTH_SQL = """
+SELECT repository, CAST(date_trunc('month', timezone('UTC', listed_at)) AS DATE) AS month,
+       coalesce(sum(requests), 0)::BIGINT AS requests
+FROM (SELECT DISTINCT ON (listing_id) * FROM repo_listings) GROUP BY ALL"""
 REQUEST_TOTALS_STREAM_SQL = """
 WITH l AS (SELECT DISTINCT ON (listing_id) * FROM repo_listings)
 SELECT repository, count(DISTINCT nct_id)::BIGINT AS listed_trials, coalesce(sum(requests), 0)::BIGINT AS requests,

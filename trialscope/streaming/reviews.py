@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.operators.relational import first_per_group
-from trialscope.session import list_dirs, path_exists, run_folder
-from trialscope.streaming.feeds import read_feed, run_to_end
+from trialscope.session import path_exists, run_folder
+from trialscope.streaming.feeds import latest_snapshot, read_feed, run_to_end
 
 DECISION_COLUMNS = ("review_id", "kind", "subject", "decision", "arms_looked_up", "note", "reviewed_at")
 # Review kinds where only the newest decision per subject stands.
@@ -36,21 +36,13 @@ def current_decisions(rows: DataFrame, latest_wins: tuple[str, ...] = LATEST_WIN
     return newest.unionByName(others)
 
 
-def latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """The newest completed ``snapshot=<id>`` below ``folder`` (with an id below ``before``)."""
-    done = [d for d in list_dirs(spark, folder)
-            if d.startswith("snapshot=") and (before is None or int(d.split("=")[1]) < before)
-            and path_exists(spark, f"{folder}/{d}/_SUCCESS")]
-    return f"{folder}/{max(done, key=lambda d: int(d.split('=')[1]))}" if done else None
-
-
 def start_decision_upsert(feed: DataFrame, store: str, checkpoint: str, available_now: bool = True,
                           latest_wins: tuple[str, ...] = LATEST_WINS_KINDS):
     """Upsert each micro-batch of log rows into the current-decisions table at ``store``."""
     spark = feed.sparkSession
     unique = feed.select(*DECISION_COLUMNS).dropDuplicates(["review_id"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch.where(~F.col("kind").isin(list(latest_wins))).write.mode("overwrite") \
             .parquet(f"{store}/appended/batch={batch_id}")
         keyed = batch.where(F.col("kind").isin(list(latest_wins)))
@@ -62,6 +54,13 @@ def start_decision_upsert(feed: DataFrame, store: str, checkpoint: str, availabl
         current_decisions(keyed, latest_wins).write.mode("overwrite") \
             .parquet(f"{store}/latest/snapshot={batch_id}")
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two outputs and a test read it
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     w = unique.writeStream.option("checkpointLocation", f"{checkpoint}/decisions").foreachBatch(upsert)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return [w.start()]
