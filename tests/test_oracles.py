@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from trialscope.plans import cohort, demographics, evidence, flow, network, outcomes, phrases, profiles, registry, sponsors
+from trialscope.plans import cohort, demographics, evidence, explorer, flow, network, outcomes, phrases, profiles, registry, sponsors
 from trialscope.schemas import TABLE_NAMES
 from trialscope.streaming import listings, reviews
 
@@ -21,7 +21,7 @@ CASES = [
               "size_arms", "class_summary", "class_level_summary", "coverage_audit", "results_coverage", "expand_cohort_by_condition",
               "arm_count_histogram", "design_counts", "cohort_detail_extract"]),
     (outcomes, ["hba1c_outcome_flags", "hba1c_flag_crosstab", "outcomes_without_hba1c", "longest_followup",
-                "longest_followup_corrected", "dispersion_summary", "effect_summary", "pooled_effect_by_class", "outcome_catalogue",
+                "longest_followup_corrected", "dispersion_summary", "effect_summary", "pooled_effect_by_class", "outcome_followup_weeks", "outcome_catalogue",
                 "endpoint_tiers", "endpoint_summary", "outcome_result_gaps"]),
     (phrases, ["frequent_ngrams", "approx_bigram_counts"]),
     (sponsors, ["repository_membership", "sponsor_requests", "sponsor_policy_matrix", "code_legend",
@@ -33,6 +33,7 @@ CASES = [
                "dedupe_graph", "index_graph", "prune_levels", "collapse_graph", "remove_repository", "node_details",
                "broad_condition_network"]),
     (flow, ["cohort_flow"]),
+    (explorer, ["facet_index", "node_index"]),
     (profiles, ["trial_profiles"]),
     (evidence, ["drug_comparison_pairs"]),
     (registry, ["condition_class_counts", "repository_coverage_by_class", "listing_lag_by_repository",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trialscope import presets as P
 from trialscope.functions import is_in
+from trialscope.plans.network import NETWORK_CTES, select_network_rows
 from trialscope.plans.sponsors import repository_membership
 from trialscope.session import run_folder
 from trialscope.sources.files import load_buckets, load_table, save_buckets, save_table
@@ -63,3 +64,23 @@ def save_explorer(spark: SparkSession, root: str, selected: DataFrame, folder: s
 def load_explorer(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The facet index and the node index. Picking a node reads only the buckets that can hold it."""
     return load_table(spark, f"{folder.rstrip('/')}/facets"), load_buckets(spark, folder, ("nodes",))["nodes"]
+
+
+def facet_index_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return facet_index(t.trials, t.conditions_lkp, t.repo_listings)
+
+
+def node_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Details below every node of the default selection."""
+    t = RegistryTables(spark, root)
+    return node_index(select_network_rows(t.trials, t.conditions_lkp, t.repo_listings, numbered=False))
+
+
+# DuckDB statements over views named after the registry tables.
+FACET_INDEX_SQL = NETWORK_CTES + """
+SELECT DISTINCT t.wider_grouping, c.condition_preferred, t.comparator, m.repository
+FROM trials t JOIN membership m USING (nct_id) JOIN conditions_lkp c USING (nct_id)"""
+NODE_INDEX_SQL = NETWORK_CTES + """
+SELECT DISTINCT unnest([nct_id, b, atc_3, atc_4, atc_5]) AS node, nct_id_link, official_title, enrollment, conditions,
+       first_received_date FROM sel"""

@@ -44,8 +44,10 @@ def select_network_rows(trials: DataFrame, conditions: DataFrame, listings: Data
     """
     rows = trials.where(is_in("wider_grouping", spec.groupings) & is_in("comparator", spec.types))
     cond = conditions.where(is_in("condition_preferred", spec.conditions)).select("nct_id")
-    rows = rows.join(cond, "nct_id", "left_semi").join(
-        membership_ids(trials, listings, spec.repositories), "nct_id", "left_semi")
+    rows = rows.join(cond, "nct_id", "left_semi")
+    # Every trial is in one of the repositories or in none, so choosing all of them filters nothing.
+    if spec.repositories is not None and not set(P.ALL_REPOSITORY_CHOICES) <= set(spec.repositories):
+        rows = rows.join(membership_ids(trials, listings, spec.repositories), "nct_id", "left_semi")
     if not numbered:
         return rows.select(F.lit(None).cast("int").alias("seq"), *SELECTED_COLUMNS)
     order = [F.asc_nulls_last(c) for c in SELECTION_ORDER + SELECTION_TIES]
@@ -292,20 +294,28 @@ def hierarchy_edges_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hierarchy_nodes_job(spark: SparkSession, root: str) -> DataFrame:
     t, sel = _selected(spark, root, numbered=False)
-    return hierarchy_nodes(sel, t.atc_names)
+    return hierarchy_nodes(materialize(sel), t.atc_names)  # totals, trials and classes all read the selection
 
 
 def dedupe_graph_job(spark: SparkSession, root: str) -> DataFrame:
     return graph_elements(*deduped_graph(spark, root)[1])
 
 
-def index_graph_job(spark: SparkSession, root: str, nodes_out: str | None = None) -> DataFrame:
-    """Edges with node numbers; the numbered node table is saved alongside."""
+def indexed_graph(spark: SparkSession, root: str, nodes_out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Edges with node numbers, and the stored table of numbered nodes.
+
+    The table goes to ``nodes_out``, by default a fresh folder below the
+    shared checkpoint root; its ``inputFiles()`` say where it is.
+    """
     from trialscope.session import run_folder
-    from trialscope.sources.files import save_table
+    from trialscope.sources.files import load_table, save_table
     numbered, edges = index_graph(*deduped_graph(spark, root, numbered=True)[1])
-    save_table(numbered, nodes_out or run_folder(spark, "index_graph_nodes"))
-    return edges
+    return edges, load_table(spark, save_table(numbered, nodes_out or run_folder(spark, "index_graph_nodes")))
+
+
+def index_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    """Edges with node numbers; ``indexed_graph`` also returns the stored nodes."""
+    return indexed_graph(spark, root)[0]
 
 
 def prune_levels_job(spark: SparkSession, root: str) -> DataFrame:

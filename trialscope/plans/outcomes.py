@@ -65,6 +65,18 @@ def longest_followup(outcomes: DataFrame, legacy: bool = True,
     return best.select("nct_id", "id", "title", "time_frame", "week")
 
 
+def outcome_followup_weeks(outcomes: DataFrame, trials: DataFrame, pattern: str = P.HBA1C_PATTERN) -> DataFrame:
+    """Distribution over trials, per drug class, of the last week named by their HbA1c outcomes.
+
+    Trials that name no week count in ``n_null`` only.
+    """
+    last = (outcomes.where(is_hba1c("title", pattern)).withColumn("week", last_number("time_frame", legacy=False))
+            .groupBy("nct_id").agg(F.max("week").alias("week")))
+    rows = trials.select("nct_id", "atc_5").distinct().join(last, "nct_id")
+    # Classes come from the fixed drug code list, so their per-class table is broadcast.
+    return describe_distribution(rows, "week", SUMMARY_PROBS, by=("atc_5",), bounded_groups=True)
+
+
 def _summary(per_trial: DataFrame, col: str) -> DataFrame:
     return describe_distribution(per_trial, col, SUMMARY_PROBS)
 
@@ -231,6 +243,11 @@ def longest_followup_corrected_job(spark: SparkSession, root: str) -> DataFrame:
     return longest_followup(RegistryTables(spark, root).outcomes, legacy=False)
 
 
+def outcome_followup_weeks_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RegistryTables(spark, root)
+    return outcome_followup_weeks(t.outcomes, t.trials)
+
+
 def dispersion_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = RegistryTables(spark, root)
     return dispersion_summary(t.outcome_measurements, longest_followup(t.outcomes))
@@ -250,20 +267,31 @@ def outcome_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     return outcome_catalogue(_established_rows(RegistryTables(spark, root)))
 
 
-def endpoint_tiers_job(spark: SparkSession, root: str, totals_out: str | None = None) -> DataFrame:
-    """Per-trial tiers; the totals of true values per tier are saved as a table alongside."""
-    from trialscope.operators.relational import materialize
+def endpoint_tiers_with_totals(spark: SparkSession, root: str,
+                               totals_out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-trial tiers, and the stored table with the number of trials in each tier.
+
+    The table goes to ``totals_out``, by default a fresh folder below the
+    shared checkpoint root; its ``inputFiles()`` say where it is.
+    """
     from trialscope.session import run_folder
-    from trialscope.sources.files import save_table
+    from trialscope.sources.files import load_table, save_table
     tiers = materialize(endpoint_tiers(_established_rows(RegistryTables(spark, root))))
-    save_table(endpoint_tier_totals(tiers), totals_out or run_folder(spark, "endpoint_tier_totals"))
-    return tiers
+    path = save_table(endpoint_tier_totals(tiers), totals_out or run_folder(spark, "endpoint_tier_totals"))
+    return tiers, load_table(spark, path)
+
+
+def endpoint_tiers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-trial tiers; ``endpoint_tiers_with_totals`` also returns the stored totals."""
+    return endpoint_tiers_with_totals(spark, root)[0]
 
 
 def endpoint_summary_job(spark: SparkSession, root: str) -> DataFrame:
     from trialscope.plans.cohort import sized_cohort
     t = RegistryTables(spark, root)
-    return endpoint_summary(sized_cohort(t), t.sponsors, endpoint_tiers(_established_rows(t)))
+    sized = materialize(sized_cohort(t).where(is_in("atc_5", P.ESTABLISHED_CLASSES)))
+    rows = outcome_rows(t.outcomes, t.design_outcomes, sized)
+    return endpoint_summary(sized, t.sponsors, endpoint_tiers(rows))
 
 
 def outcome_result_gaps_job(spark: SparkSession, root: str) -> DataFrame:
@@ -318,6 +346,11 @@ OUTCOMES_WITHOUT_HBA1C_SQL = HBA1C_CTES + """
 SELECT * FROM outcomes WHERE nct_id NOT IN (SELECT nct_id FROM h WHERE is_h)"""
 LONGEST_FOLLOWUP_SQL = HBA1C_CTES + "SELECT * FROM chosen"
 LONGEST_FOLLOWUP_CORRECTED_SQL = HBA1C_CTES + "SELECT * FROM chosen_true"
+OUTCOME_FOLLOWUP_WEEKS_SQL = HBA1C_CTES + """
+, last AS (SELECT nct_id, max(TRY_CAST(nullif(regexp_extract(time_frame, '([0-9]+)[^0-9]*$', 1), '') AS INTEGER)) AS v
+           FROM h WHERE is_h GROUP BY nct_id)
+""" + SUMMARY_SELECT.replace("SELECT", "SELECT atc_5,", 1) + """
+FROM (SELECT DISTINCT nct_id, atc_5 FROM trials) JOIN last USING (nct_id) GROUP BY atc_5"""
 DISPERSION_SUMMARY_SQL = HBA1C_CTES + """
 , per AS (
   SELECT nct_id, CASE WHEN count(dispersion_value_num) = count(*) THEN avg(dispersion_value_num) END AS v

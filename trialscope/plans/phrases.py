@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.operators.text import ngram_counts, word_ngrams
+from trialscope.operators.text import frequent_ngram_counts, word_ngrams
 from trialscope.sources.tables import RegistryTables
 
 NGRAM_SIZES = tuple(range(2, 9))
@@ -32,8 +32,7 @@ def frequent_ngrams(df: DataFrame, col: str = "measure", sizes: tuple[int, ...]
     ``by``, texts are distinct within each group and counts and shares are
     per group.
     """
-    counts = ngram_counts(distinct_texts(df, col, by), "text", sizes, by)
-    return counts.where(F.col("n") > above).select(
+    return frequent_ngram_counts(distinct_texts(df, col, by), "text", sizes, above, by).select(
         *by, F.col("ngrams").cast("int"), "mygram", F.col("n").cast("long"), "m")
 
 
