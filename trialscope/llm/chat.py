@@ -22,9 +22,10 @@ def turn_prefixes(conversations: DataFrame) -> DataFrame:
     """``(conv_id, place, n_turns, h1, h2)``: the rolling hashes after every turn.
 
     Exact repeats of a turn count once. Turns are ordered by ``turn``, then
-    role and text, and numbered from 1.
+    role and text, and numbered from 1. Turns without a ``conv_id`` belong to
+    no conversation and are left out.
     """
-    turns = conversations.select("conv_id", "turn", "role", "text").distinct()
+    turns = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text").distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     placed = turns.withColumn("place", F.row_number().over(order))
     # Null and empty texts differ: a null leaves its hash input out, so its absence is hashed too.

@@ -46,11 +46,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     lower case. Lines whose key has at least ``min_chars`` characters and is
     found in at least two documents are dropped everywhere but in the document
     with the smallest id. ``kept`` lists runs of kept line positions as
-    ``(start, length)``.
+    ``(start, length)``. Rows without an id lose nothing and don't count as
+    documents that hold a line.
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = docs.select("doc_id", text_lines(F.col("text")).alias("lines"))
+    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_lines(F.col("text")).alias("lines"))
     each = lines.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("pos", "line"))
     key = F.trim(F.col("line"), F.lit(ASCII_SPACE))
     each = each.select("doc_id", "n_lines", "pos", key.alias("key")).where(F.length("key") >= min_chars)

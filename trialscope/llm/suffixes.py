@@ -245,9 +245,10 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     corpus, the same document included, is removed, and ``kept`` joins what is
     left. Matches never cross documents. Null texts count as empty, further
     columns are ignored, and an empty table gives an empty result. Rows without
-    ``doc_id`` count as places where a passage is found but lose nothing.
+    ``doc_id`` are left out: they lose nothing, and a passage that only they
+    repeat stays.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.where(F.col("doc_id").isNotNull())
 
     def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -34,6 +34,8 @@ from trialscope.llm.common import open_store, stored, table
 from trialscope.session import run_folder
 
 END_ID = 2
+# A document's head is the width of its ids, with the highest bit set where it has no doc_id, and the doc_id.
+_NO_ID = 0x80
 _HEAD, _ENTRY, _FOOTER = "<Bq", "<III", "<IBI"
 _HEAD_BYTES, _ENTRY_BYTES, _FOOTER_BYTES = map(struct.calcsize, (_HEAD, _ENTRY, _FOOTER))
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -123,6 +125,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     ``tokenizer_file`` is a file of the tokenizers library that every executor
     can read, whose tokens do not depend on white space (see ``WordEncoder``).
     ``end_id`` ends every document. Null and empty texts hold only that id.
+    Documents are in the order of their ids, those without one last.
     Repeated rows are written once each, columns other than ``doc_id`` and
     ``text`` are ignored, and an empty table gives an empty index. The index
     has ``doc_id``, ``shard`` (its order), ``file``, ``frame``,
@@ -142,13 +145,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
                 out = store.open_output_stream(f"{base}/{name}", compression=None)
             counts = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                data = struct.pack(_HEAD, encoder.width, doc_id) + ids + end
+                head = (encoder.width | _NO_ID, 0) if doc_id is None else (encoder.width, int(doc_id))
+                data = struct.pack(_HEAD, *head) + ids + end
                 packed = compressor.compress(data)
                 out.write(packed)
                 frames.append((len(packed), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
                 counts.append(len(ids) // encoder.width + 1)
             n = np.array(counts, np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shard": shard, "file": name,
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("string").astype("Int64"), "shard": shard, "file": name,
                                 "frame": np.arange(len(frames) - len(n), len(frames)),
                                 "shard_start": at + np.cumsum(n) - n, "n_tokens": n})
             at += int(n.sum())
@@ -156,8 +160,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
             out.write(seek_table(frames))
             out.close()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInPandas(write, INDEX_SCHEMA), "tokens")
+    last = F.asc_nulls_last("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange(last).sortWithinPartitions(last)
+    # Ids travel as text, since a column with nulls would turn them into floats.
+    return stored(ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(write, INDEX_SCHEMA), "tokens")
 
 
 def read_tokens(index: DataFrame, folder: str) -> DataFrame:
@@ -183,13 +189,15 @@ def read_tokens(index: DataFrame, folder: str) -> DataFrame:
                             if xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != checksum:
                                 raise ValueError(f"frame {k} of {path} is damaged")
                             width, doc_id = struct.unpack_from(_HEAD, data)
-                            ids = np.frombuffer(data, f"<u{width}", offset=_HEAD_BYTES)
-                            rows.append((doc_id, name, int(k), ids.astype("<u4").tobytes()))
+                            ids = np.frombuffer(data, f"<u{width & ~_NO_ID}", offset=_HEAD_BYTES)
+                            rows.append((None if width & _NO_ID else str(doc_id), name, int(k), ids.astype("<u4").tobytes()))
                         yield pd.DataFrame(rows, columns=["doc_id", "file", "frame", "ids"])
 
     files = index.groupBy("file").agg(F.collect_list("frame").alias("frames"))
-    spread = files.repartition(max(1, index.select("file").distinct().count()), "file")
-    return spread.mapInPandas(read, "doc_id long, file string, frame long, ids binary")
+    # Dealt out by no key: by file, the grouping's own partitions would be kept, and small ones merged into one task.
+    spread = files.repartition(max(1, index.select("file").distinct().count()))
+    return spread.mapInPandas(read, "doc_id string, file string, frame long, ids binary").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def document_starts(index: DataFrame) -> DataFrame:

@@ -53,13 +53,13 @@ def page_records(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
         F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("refers_to"))
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One WARC record; a revisit keeps the response's headers, with the payload's length, but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "about:blank")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}",
+             f"WARC-Record-ID: <urn:page:{page_id or ''}>", f"WARC-Target-URI: {target}",
              "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{digest}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if refers_to is not None:
@@ -83,15 +83,16 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
             for page_id, url, payload, digest, refers_to in zip(
                     *(batch[c] for c in ("page_id", "url", "payload", "digest", "refers_to"))):
                 packer = zlib.compressobj(4, zlib.DEFLATED, 31)
-                data = packer.compress(_record(page_id, url, payload, digest,
-                                               None if pd.isna(refers_to) else int(refers_to))) + packer.flush()
+                data = packer.compress(_record(page_id, url, payload, digest, refers_to)) + packer.flush()
                 out.write(data)
                 size += len(data)
         if out is not None:
             out.close()
             yield pd.DataFrame({"file": [name], "bytes": [size]})
 
-    return stored(records.mapInPandas(write, "file string, bytes long"), "warc")
+    # Ids travel as text, since a column with nulls would turn them into floats.
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    return stored(records.withColumns(ids).mapInPandas(write, "file string, bytes long"), "warc")
 
 
 class _Member:
@@ -137,7 +138,8 @@ def parse_record(data: bytes) -> tuple:
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     length = re.search(rb"(?mi)^Content-Length: (\d+)", http)
-    number = lambda name: int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+    written = lambda name: fields.get(name, "").rpartition(":")[2].rstrip(">")
+    number = lambda name: int(written(name)) if written(name) else None
     return (number("WARC-Record-ID"), fields["WARC-Type"], number("WARC-Refers-To"), fields["WARC-Target-URI"],
             fields["WARC-Payload-Digest"].partition(":")[2], int(length[1]) if length else len(payload),
             payload if fields["WARC-Type"] == "response" else None)
@@ -147,7 +149,8 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
     """Every record of the listed archives ``(file, bytes)``, read in ranges of ``split_bytes``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = open_store(folder)
-        columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
+        columns, ids = [c.split()[0] for c in RECORD_SCHEMA.split(", ")], {"page_id": "Int64", "refers_to": "Int64"}
+        table = lambda rows: pd.DataFrame(rows, columns=columns, dtype=object).astype(ids)
         for batch in batches:
             for name, size, start in zip(batch["file"], batch["bytes"], batch["start"]):
                 stop, rows, held = min(start + split_bytes, size), [], 0
@@ -161,10 +164,10 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
                         rows.append(parse_record(member.data))
                         held, at = held + len(member.data), member.end
                         if held > 16 << 20:
-                            yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                            yield table(rows)
                             rows, held = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                    yield table(rows)
 
     ranges = archives.withColumn("start", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))))
@@ -181,7 +184,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None, split_bytes: int
 
     Revisits have no payload; their size and digest come from their headers.
     Null and empty pages are responses with an empty payload, repeated rows
-    give a record each, further columns are ignored, and an empty table gives
+    give a record each, pages without an id are responses without one, further columns are ignored, and an empty table gives
     no archive and no record. The archives go to ``folder``, by default a
     fresh one below the shared checkpoint folder.
     """
