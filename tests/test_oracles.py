@@ -11,7 +11,8 @@ import os
 import duckdb
 import pytest
 
-from trialscope.plans import cohort, demographics, evidence, explorer, flow, network, outcomes, phrases, profiles, registry, sponsors
+from trialscope.plans import (cohort, demographics, evidence, explorer, flow, network, outcomes, phrases, profiles,
+                              registry, sponsors)
 from trialscope.schemas import TABLE_NAMES
 from trialscope.streaming import listings, reviews
 
