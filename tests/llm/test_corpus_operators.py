@@ -253,3 +253,31 @@ def test_changed_benchmark_items_are_found(spark, docs, empty):
     assert got <= {(i, i) for i in range(20)} and len(got) >= 18
     assert decontamination.benchmark_matches(docs, bench).count() == 0
     assert decontamination.benchmark_matches(empty, bench).count() == 0
+
+
+def test_most_items_are_found_at_any_allowed_number_of_edits(spark):
+    # Made-up items; every kind of edit is spread over them.
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choices("abcdefghiklmnoprstuw", k=rnd.randint(3, 9)))
+    items = [" ".join(word() for _ in range(rnd.randint(6, 50))) for _ in range(100)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for share, least in ((0, 100), (0.05, 98), (0.1, 90), (0.15, 75)):
+        rows = []
+        for i, text in enumerate(items):
+            chars = list(text)
+            for at in rnd.sample(range(len(chars)), int(share * len(chars))):
+                chars[at] = rnd.choice(("", "q", chars[at] + "x"))
+            rows.append((i, " ".join(word() for _ in range(rnd.randint(0, 40))) + " " + "".join(chars) + " " + word()))
+        found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+        assert len(found) >= least
+        assert all(r.edits <= 0.2 * r.item_chars and r.doc_id == r.item_id for r in found)
+
+
+def test_items_without_spaces_and_short_items_are_found(spark):
+    rnd = random.Random(10)
+    chinese = "".join(chr(0x4E00 + rnd.randrange(900)) for _ in range(200))
+    docs = [chinese, "They sing a song", "A singer", "aaaa " * 5000, "x" * 20_000, None, ""]
+    items = [chinese[60:100], chinese[120:126], "SING", "aaaa " * 9, None, "  "]
+    frame = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    got = decontamination.benchmark_matches(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in got} == {(0, 0, 0), (0, 1, 0), (1, 2, 0), (3, 3, 0)}

@@ -4,14 +4,15 @@ Edit distance is hard to index, Hamming distance is not. The CGK embedding
 (Chakraborty, Goldenberg and Koucky 2016) walks over a text with random steps:
 each step writes the current character and then moves on or stays, depending on
 that character and a random bit. Two texts that differ in few edits fall back
-into step after each edit, so their walks agree in most places. Keys made of a
-few sampled places of the walk are therefore likely to agree, and the number of
-repetitions is set so that at least one agrees with the wanted probability.
+into step after each edit, so their walks agree in most places.
 
-Windows of a document have the size of an item. They are placed where the
-document shares pairs of neighbouring words with the item, in the same relative
-position. A window that has a key in common with that item is a candidate, and
-its exact edit distance decides.
+Windows are slid over the whole of every document. Their size follows that of
+the items, from a quarter to half of it, and each begins half a window after the
+last. The walk of a window is sampled many times, and each sample makes a key.
+Items are walked from every character on, so that each window of a copied
+passage has a walk of the item that begins at the same place. Windows and items with a key in common are candidates;
+nothing else selects them. Candidates whose whole walks agree are compared by
+exact edit distance.
 
 The benchmark is a query set: it is read in blocks of bounded size, and every
 block is held against every document. Documents are never shuffled.
@@ -24,6 +25,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +34,15 @@ from pyspark.sql import functions as F
 from trialscope.llm.common import table
 
 MAX_EDITS = 0.2
-RECALL = 0.99
-BLOCK_ITEMS = 20_000
-_SAMPLES = 4
-# Share of the walk that still agrees when a text has the largest allowed number of edits, at worst.
-_AGREEMENT = 0.45
-_STRETCH = 3
-# Pairs of short words are found everywhere; an item with enough longer pairs is looked up by those alone.
-_TELLING_CHARS, _ENOUGH_PAIRS = 10, 6
+BLOCK_ITEMS = 2_000
+# Shorter items say too little to be told apart from chance once they are changed.
+MIN_CHANGED_CHARS = 16
+# A key samples half of the places of a run of so many steps; runs begin at so many places of a walk.
+_RUN, _RUNS = 40, 16
+# Least share of two walks that agrees where one text was made from the other by the allowed edits.
+_AGREEMENT = 0.35
+_CHUNK_CHARS, _CHUNK_WINDOWS = 300_000, 8_192
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 MATCH_SCHEMA = "doc_id long, item_id long, edits int, start long, item_chars int"
 
 
@@ -48,11 +51,6 @@ def normal_text(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def repetitions(recall: float = RECALL) -> int:
-    """How many keys a window needs so that one agrees with the wanted probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - _AGREEMENT ** _SAMPLES))
-
-
 def edit_distance_within(pattern: str, text: str, limit: int | None = None) -> tuple[int, int]:
     """The fewest edits that turn ``pattern`` into some passage of ``text``, and where that passage ends.
 
@@ -80,160 +78,184 @@ def edit_distance_within(pattern: str, text: str, limit: int | None = None) -> t
     return best
 
 
-def _walk_bits(steps: int) -> np.ndarray:
-    """Whether the walk moves on, by step and character class; the same in every task."""
-    return np.random.default_rng(7).integers(0, 2, (steps, 256), np.int64)
+def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of all texts folded to 1-255, with a 0 after each text, and where each text starts."""
+    points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    starts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
+    codes = (points % 255 + 1).astype(np.int64)
+    codes[starts + [len(t) for t in texts]] = 0
+    return codes, starts
+
+
+class Walk:
+    """The embedding of windows for items of ``least`` to twice as many characters."""
+
+    def __init__(self, least: int):
+        self.window = max(least // 2, min(least * 3 // 4, 24))
+        # Every item has at least as many places to start from as windows are apart.
+        self.stride = 1 << ((min(self.window // 2, least - self.window) or 1).bit_length() - 1)
+        self.steps = self.window * 7 // 4
+        rng = np.random.default_rng(7)
+        self.moves = rng.integers(0, 2, (self.steps, 256), np.int64)
+        self.moves[:, 0] = 0  # a walk stays at the end of its text
+        self.weights = rng.integers(1, 1 << 63, self.steps, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.half = rng.integers(0, 2, self.steps)
+        run = min(_RUN, self.steps)
+        self.runs = sorted({(int(a), int(a) + run) for a in np.linspace(0, self.steps - run, _RUNS)})
+
+    def places(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The character that every walk writes, step by step, in an array that the next step uses again."""
+        at = starts.astype(np.int64)
+        now, move = np.empty_like(at), np.empty_like(at)
+        for moves in self.moves:
+            yield codes.take(at, out=now, mode="clip")
+            at += moves.take(now, out=move, mode="clip")
+
+    def keys(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One row for each sample: a hash of the sampled places of each walk, 0 where it had ended."""
+        edges, sums = {a for run in self.runs for a in run}, np.zeros((2, len(starts)), np.uint64)
+        at_edge, product = {0: sums.copy()}, np.empty(len(starts), np.uint64)
+        for step, now in enumerate(self.places(codes, starts)):
+            sums[self.half[step]] += np.multiply(now.view(np.uint64), self.weights[step], out=product)
+            if step + 1 in edges:
+                at_edge[step + 1] = sums.copy()
+        return np.concatenate([at_edge[b] - at_edge[a] for a, b in self.runs])
+
+    def agreement(self, codes: np.ndarray, starts: np.ndarray, others: np.ndarray, from_: np.ndarray) -> np.ndarray:
+        """Share of steps at which walks over two texts write the same character."""
+        same = np.zeros(len(starts), np.int64)
+        for one, other in zip(self.places(codes, starts), self.places(others, from_)):
+            same += one == other
+        return same / self.steps
 
 
 class ItemIndex:
-    """The items of one block: their word pairs, their keys and their texts."""
+    """The items of one block and the keys of their walks, by size."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], recall: float):
+    def __init__(self, items: tuple[tuple[int, str], ...]):
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        steps = _STRETCH * int(self.sizes.max())
-        self.bits = _walk_bits(steps)
-        # Places are shares of the walk's length, so that windows of any size use their whole walk.
-        self.places = np.random.default_rng(11).random((repetitions(recall), _SAMPLES))
-        pairs = []
-        for k, text in enumerate(self.texts):
-            hashes, starts = word_pairs(text)
-            telling = np.diff(np.append(starts, len(text) + 1))
-            telling = telling + np.append(telling[1:], 0) > _TELLING_CHARS
-            if np.count_nonzero(telling) >= _ENOUGH_PAIRS:
-                hashes, starts = hashes[telling], starts[telling]
-            pairs += zip(hashes.tolist(), [k] * len(hashes), starts.tolist())
-        pairs.sort()
-        self.pair_hash = np.array([p[0] for p in pairs], np.uint64)
-        self.pair_item = np.array([p[1] for p in pairs], np.int64)
-        self.pair_start = np.array([p[2] for p in pairs], np.int64)
-        self.pairs_of = np.bincount(self.pair_item, minlength=len(items))
-        codes = _codes("".join(self.texts))
-        self.own_keys = self.keys(codes, np.cumsum(self.sizes) - self.sizes, self.sizes)
-
-    def keys(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """One row of keys for each window ``[start, start + size)`` of ``codes``."""
-        n, steps = len(starts), _STRETCH * int(sizes.max()) if len(sizes) else 0
-        at, walk = np.zeros(n, np.int64), np.zeros((steps, n), np.uint8)
-        for step in range(steps):
-            inside = at < sizes
-            now = np.where(inside, codes[np.minimum(starts + at, len(codes) - 1)], 0)
-            walk[step] = now
-            at += self.bits[step, now] & inside
-        out = np.zeros((n, len(self.places)), np.uint64)
-        # A walk takes about two steps per character; later places would only compare ended walks.
-        for r, places in enumerate(self.places):
-            key = np.full(n, r, np.uint64)
-            for place in places:
-                spot = (place * 1.7 * sizes).astype(np.int64)
-                key = key * np.uint64(257) + walk[spot, np.arange(n)]
-            out[:, r] = key
-        return out
-
-
-def _codes(text: str) -> np.ndarray:
-    """Characters folded to 1-255; 0 stands for the end of a text."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return (points % 255 + 1).astype(np.int64)
-
-
-def word_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and character positions of neighbouring words; the word itself if there is only one."""
-    words = text.split(" ")
-    own = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    starts = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    starts = np.concatenate(([0], starts[:-1]))
-    if len(words) == 1:
-        return own, starts
-    return own[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[1:], starts[:-1]
+        self.codes, self.starts = _codes(self.texts)
+        self.short = ahocorasick.Automaton()
+        for text in {t for t in self.texts if len(t) < MIN_CHANGED_CHARS}:
+            self.short.add_word(text, [k for k, t in enumerate(self.texts) if t == text])
+        if len(self.short):
+            self.short.make_automaton()
+        least = 1 << (np.frexp(self.sizes)[1] - 1).astype(np.int64)
+        self.by_size = [self._keys(Walk(int(size)), np.flatnonzero(least == size))
+                        for size in np.unique(least[self.sizes >= MIN_CHANGED_CHARS])]
+
+    def _keys(self, walk: Walk, items: np.ndarray) -> tuple:
+        times = self.sizes[items] - walk.window + 1
+        item = np.repeat(items, times)
+        shift = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        found = []
+        for i in range(0, len(item), _CHUNK_WINDOWS):
+            part = slice(i, i + _CHUNK_WINDOWS)
+            keys = walk.keys(self.codes, self.starts[item[part]] + shift[part])
+            found.append((keys.ravel(), np.tile(item[part], len(keys)), np.tile(shift[part], len(keys))))
+        key, item, shift = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((shift, item, key))
+        key, item, shift = key[order], item[order], shift[order]
+        # Where an item repeats itself, its first place stands for all.
+        fresh = np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1])) & (key != 0)
+        key, item, shift = key[fresh], item[fresh], shift[fresh]
+        bits = min(26, max(10, (16 * len(key)).bit_length()))
+        known = np.zeros(1 << bits, bool)
+        known[_slots(key, bits)] = True
+        return walk, key, item, shift, known, bits
+
+
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys * _ODD >> np.uint64(64 - bits)).view(np.int64)
 
 
 @lru_cache(maxsize=2)
-def _item_index(items: tuple[tuple[int, str], ...], recall: float) -> ItemIndex:
-    return ItemIndex(items, recall)
-
-
-def _needed(pairs: np.ndarray) -> np.ndarray:
-    return 1 + (pairs > 2)
-
-
-def _windows(text: str, index: ItemIndex, max_edits: float) -> list[tuple[int, int]]:
-    """``(item, start)`` where a text shares word pairs with an item in the same relative position.
-
-    Two shared pairs must agree on the start, give or take half the allowed
-    edits; one is enough for an item of few words.
-    """
-    hashes, starts = word_pairs(text)
-    if len(hashes) and len(text.split(" ", 1)) > 1 and (index.pairs_of == 1).any():
-        words = text.split(" ")  # items of a single word are looked up by word
-        own = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-        starts = np.concatenate((starts, np.cumsum([0] + [len(w) + 1 for w in words[:-1]])))
-        hashes = np.concatenate((hashes, own))
-    low = np.searchsorted(index.pair_hash, hashes, "left")
-    found = np.flatnonzero(index.pair_hash[np.minimum(low, len(index.pair_hash) - 1)] == hashes)
-    if not len(found):
-        return []
-    low = low[found]
-    times = np.searchsorted(index.pair_hash, hashes[found], "right") - low
-    entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-    item = index.pair_item[entry]
-    start = np.repeat(starts[found], times) - index.pair_start[entry]
-    order = np.lexsort((start, item))
-    item, start = item[order], start[order]
-    slack = np.maximum((index.sizes[item] * max_edits / 2).astype(np.int64), 1)
-    fresh = np.zeros(len(item), bool)
-    for need in (1, 2):
-        n = len(item) - need + 1
-        if n > 0:
-            first, last = slice(0, n), slice(need - 1, need - 1 + n)
-            agree = (item[first] == item[last]) & (start[last] - start[first] <= slack[first])
-            fresh[first] |= agree & (_needed(index.pairs_of[item[first]]) == need)
-    # Of equal starts one window is enough.
-    fresh[1:] &= (item[1:] != item[:-1]) | (start[1:] != start[:-1]) | ~fresh[:-1].copy()
-    return list(zip(item[fresh].tolist(), np.maximum(start[fresh], 0).tolist()))
+def _item_index(items: tuple[tuple[int, str], ...]) -> ItemIndex:
+    return ItemIndex(items)
+
+
+def _candidates(codes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, index: ItemIndex) -> np.ndarray:
+    """Rows ``(item, place)``: where in ``codes`` an item would begin, for every window that agrees with it."""
+    out = [np.zeros((0, 2), np.int64)]
+    for walk, key, item, shift, known, bits in index.by_size:
+        times = np.maximum(sizes - walk.window, 0) // walk.stride + 1
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        windows = np.repeat(begins, times) + nth * walk.stride
+        for i in range(0, len(windows), _CHUNK_WINDOWS):
+            part = windows[i:i + _CHUNK_WINDOWS]
+            keys = walk.keys(codes, part)
+            row, column = np.nonzero(known.take(_slots(keys, bits)))
+            keys = keys[row, column]
+            low = np.searchsorted(key, keys, "left")
+            count = np.searchsorted(key, keys, "right") - low
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            pairs = np.column_stack((np.repeat(part[column], count), item[entry], shift[entry]))
+            pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
+            start, which, moved = pairs.T
+            agree = walk.agreement(codes, start, index.codes, index.starts[which] + moved) >= _AGREEMENT
+            out.append(np.column_stack((which, start - moved))[agree])
+    return np.unique(np.concatenate(out), axis=0)
+
+
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a passage is not a part of longer words; scripts from Thai on set no spaces between words."""
+    joined = lambda a, b: a.isalnum() and b.isalnum() and max(a, b) < "\u0e00"
+    return not (start and joined(text[start - 1], text[start])) and not (
+        end < len(text) and joined(text[end - 1], text[end]))
 
 
 def _matches(texts: list[str], index: ItemIndex, max_edits: float) -> Iterator[tuple[int, int, int, int]]:
-    """``(text, item, edits, start)`` of the best passage for each text and item."""
-    normal = [normal_text(t) for t in texts]
-    found = [(d, item, start) for d, text in enumerate(normal) if text
-             for item, start in _windows(text, index, max_edits)]
-    if not found:
-        return
-    held = sorted({d for d, _, _ in found})
-    codes = _codes("".join(normal[d] for d in held))
-    offset = dict(zip(held, np.cumsum([0] + [len(normal[d]) for d in held]).tolist()))
+    """``(text, item, edits, start)`` of the best passage for each text and item; texts are in normal form."""
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for i in range(0, len(found), 20_000):
-        part = found[i:i + 20_000]
-        sizes = np.array([min(index.sizes[item], len(normal[d]) - start) for d, item, start in part], np.int64)
-        starts = np.array([offset[d] + start for d, _, start in part], np.int64)
-        keys = index.keys(codes, starts, np.maximum(sizes, 0))
-        own = index.own_keys[[item for _, item, _ in part]]
-        for row in np.flatnonzero((keys == own).any(axis=1)).tolist():
-            d, item, start = part[row]
-            size = int(index.sizes[item])
-            slack = int(size * max_edits) + 1
-            begin = max(0, start - slack)
-            if (d, item) in best and best[d, item][0] == 0:
-                continue
-            passage = normal[d][begin:start + size + slack]
-            exact = passage.find(index.texts[item])
-            edits, end = (0, exact + size) if exact >= 0 else edit_distance_within(
-                index.texts[item], passage, int(size * max_edits))
-            if edits <= size * max_edits:
-                best[d, item] = min(best.get((d, item), (size, 0)), (edits, max(0, begin + end - size)))
+    if len(index.short):
+        for d, text in enumerate(texts):
+            for last, items in index.short.iter(text):
+                start = last + 1 - int(index.sizes[items[0]])
+                if (d, items[0]) not in best and _stands_alone(text, start, last + 1):
+                    best.update({(d, item): (0, start) for item in items})
+    codes, begins = _codes(texts)
+    found = _candidates(codes, begins, np.array([len(t) for t in texts], np.int64), index)
+    # An item may begin before its text does, where the beginning of the passage was cut off.
+    slack = (index.sizes[found[:, 0]] * max_edits).astype(np.int64) + 1
+    text = np.searchsorted(begins, found[:, 1] + slack, "right") - 1
+    # Neighbouring places of one item are searched together.
+    new = np.append(True, (np.diff(found[:, 0]) != 0) | (np.diff(text) != 0) | (np.diff(found[:, 1]) > slack[1:]))
+    first = np.flatnonzero(new[:len(found)])
+    last = np.append(first[1:], len(found))[:len(first)] - 1
+    for d, item, low, high, extra in zip(text[first].tolist(), found[first, 0].tolist(), found[first, 1].tolist(),
+                                         found[last, 1].tolist(), slack[first].tolist()):
+        size = int(index.sizes[item])
+        begin = max(0, low - int(begins[d]) - extra)
+        passage = texts[d][begin:high - int(begins[d]) + size + extra]
+        exact = passage.find(index.texts[item])
+        edits, end = (0, exact + size) if exact >= 0 else edit_distance_within(
+            index.texts[item], passage, int(size * max_edits))
+        if edits <= size * max_edits:
+            best[d, item] = min(best.get((d, item), (size, 0)), (edits, max(0, begin + end - size)))
     for (d, item), (edits, start) in sorted(best.items()):
         yield d, item, edits, start
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS,
-                      recall: float = RECALL) -> DataFrame:
+def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+    """Texts in normal form, a bounded number of characters at a time, each with the number of texts before it."""
+    first, chunk, size = 0, [], 0
+    for k, text in enumerate(texts):
+        chunk.append(normal_text(text))
+        size += len(chunk[-1])
+        if size >= _CHUNK_CHARS or k == len(texts) - 1:
+            yield first, chunk
+            first, chunk, size = k + 1, [], 0
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """``(doc_id, item_id, edits, start, item_chars)`` for every item found in a document.
 
     A passage counts if it turns into the item, both in lower case with single
-    spaces, with at most ``max_edits`` edits per character of the item.
+    spaces, with at most ``max_edits`` edits per character of the item. Items of
+    fewer than ``MIN_CHANGED_CHARS`` characters must be there unchanged, and not
+    within longer words.
     ``start`` is the passage's place in the document so written. Null and blank
     texts and items match nothing. Repeated rows give repeated matches, further
     columns are ignored, and an empty table gives an empty result.
@@ -246,7 +268,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).distinct().collect()
         block = tuple(sorted((r["item_id"], t) for r in rows if (t := normal_text(r["text"]))))
         if block:
-            parts.append(_match_block(docs, spark.sparkContext.broadcast(block), max_edits, recall))
+            parts.append(_match_block(docs, spark.sparkContext.broadcast(block), max_edits))
     if not parts:
         return spark.createDataFrame([], MATCH_SCHEMA)
     out = parts[0]
@@ -255,13 +277,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, max_edits: float = MAX_
     return out
 
 
-def _match_block(docs: DataFrame, block, max_edits: float, recall: float) -> DataFrame:
+def _match_block(docs: DataFrame, block, max_edits: float) -> DataFrame:
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = _item_index(block.value, recall)
+        index = _item_index(block.value)
         for batch in batches:
             ids = batch["doc_id"].astype("Int64")
-            rows = [(ids.iloc[d], index.ids[item], edits, start, int(index.sizes[item]))
-                    for d, item, edits, start in _matches(batch["text"].tolist(), index, max_edits)]
+            rows = [(ids.iloc[first + d], index.ids[item], edits, start, int(index.sizes[item]))
+                    for first, texts in _chunks(batch["text"].tolist())
+                    for d, item, edits, start in _matches(texts, index, max_edits)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in MATCH_SCHEMA.split(", ")])
 
     return docs.select("doc_id", "text").mapInPandas(match, MATCH_SCHEMA)
