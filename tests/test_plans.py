@@ -2,7 +2,7 @@
 
 import pytest
 
-from trialscope.plans import cohort, demographics, evidence, network, outcomes, phrases, registry, sponsors
+from trialscope.plans import cohort, demographics, evidence, explorer, network, outcomes, phrases, registry, sponsors
 from trialscope.sources import RegistryTables
 
 JOBS = [
@@ -42,6 +42,12 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert trials_schema and all("official_title" not in line for line in trials_schema)
 
 
+@pytest.mark.parametrize("job", [network.condition_facets_job, explorer.facet_index_job])
+def test_facets_never_hold_all_trials_in_one_task(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") == 2
+
+
 def test_a_table_without_a_declared_column_is_refused(spark, data_dir, scratch):
     spark.read.parquet(f"{data_dir}/sf0.001/trials.parquet").drop("comparator").write.parquet(f"{scratch}/trials.parquet")
     with pytest.raises(ValueError, match="comparator"):

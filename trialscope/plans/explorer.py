@@ -26,11 +26,12 @@ def facet_index(trials: DataFrame, conditions: DataFrame, listings: DataFrame) -
 
     A condition is available under a choice of filters if one trial row
     passes them all, that is, if one of these combinations does. Their number
-    is bounded by the four vocabularies, not by the trials.
+    is bounded by the four vocabularies, not by the trials. The joined tables
+    do grow with the trials, so they are merged by trial and never broadcast.
     """
     rows = trials.select("nct_id", "wider_grouping", "comparator").distinct()
-    return (rows.join(repository_membership(trials, listings), "nct_id")
-            .join(conditions.select("nct_id", "condition_preferred").distinct(), "nct_id")
+    return (rows.join(repository_membership(trials, listings).hint("merge"), "nct_id")
+            .join(conditions.select("nct_id", "condition_preferred").distinct().hint("merge"), "nct_id")
             .select("wider_grouping", "condition_preferred", "comparator", "repository").distinct())
 
 

@@ -82,10 +82,14 @@ def broad_condition_network(selected: DataFrame, atc_names: DataFrame) -> DataFr
 def condition_facets(trials: DataFrame, conditions: DataFrame, listings: DataFrame,
                      types: tuple[str, ...] = P.ALL_COMPARATOR_TYPES,
                      repositories: tuple[str, ...] = P.ALL_REPOSITORY_CHOICES) -> DataFrame:
-    """Sorted distinct conditions available per drug grouping under the filters."""
+    """Sorted distinct conditions available per drug grouping under the filters.
+
+    Both joined tables grow with the trials, so they are merged by trial and
+    never broadcast, however small their files are.
+    """
     rows = (trials.where(is_in("comparator", types)).select("nct_id", "wider_grouping")
-            .join(membership_ids(trials, listings, repositories), "nct_id", "left_semi"))
-    j = rows.join(conditions.select("nct_id", "condition_preferred"), "nct_id")
+            .join(membership_ids(trials, listings, repositories).hint("merge"), "nct_id", "left_semi"))
+    j = rows.join(conditions.select("nct_id", "condition_preferred").hint("merge"), "nct_id")
     return j.groupBy("wider_grouping").agg(F.array_sort(F.collect_set("condition_preferred")).alias("conditions"))
 
 

@@ -19,12 +19,18 @@ def requested_trials(listings: DataFrame) -> DataFrame:
 def repository_membership(trials: DataFrame, listings: DataFrame,
                           repositories: tuple[str, ...] = P.REPOSITORIES,
                           other: str = P.OTHER_REPOSITORY) -> DataFrame:
-    """``(repository, nct_id)`` for each trial of the table, with ``other`` for trials in none."""
-    ids = trials.select("nct_id").distinct()
-    held = (listings.where(is_in("repository", repositories)).select("repository", "nct_id")
-            .join(ids, "nct_id", "left_semi").distinct())
-    none = ids.join(held, "nct_id", "left_anti").select(F.lit(other).alias("repository"), "nct_id")
-    return held.select("repository", "nct_id").unionByName(none)
+    """``(repository, nct_id)`` for each trial of the table, with ``other`` for trials in none.
+
+    Trials and listings are gathered by trial in one aggregation, so no task
+    holds several tables of all trials at once.
+    """
+    known = trials.select("nct_id", F.lit(True).alias("known"), F.lit(None).cast("string").alias("repository"))
+    listed = (listings.where(is_in("repository", repositories) & F.col("nct_id").isNotNull())
+              .select("nct_id", F.lit(False).alias("known"), "repository"))
+    held = (known.unionByName(listed).groupBy("nct_id")
+            .agg(F.max("known").alias("known"), F.collect_set("repository").alias("held")).where("known"))
+    return held.select(F.explode(F.when(F.size("held") > 0, F.col("held")).otherwise(F.array(F.lit(other))))
+                       .alias("repository"), "nct_id")
 
 
 def sponsor_requests(sponsors: DataFrame, trials: DataFrame, listings: DataFrame,
