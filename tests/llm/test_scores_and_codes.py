@@ -106,6 +106,14 @@ def test_scores_of_held_out_texts_beat_frequencies_alone(spark):
     assert len(got) == 12 and all(r.score > r.base_score * 0.6 for r in got)
 
 
+def test_a_context_counts_alike_in_a_large_corpus(spark):
+    filler = spark.range(100).select("id", F.expr("repeat('a b c d ', 1000)").alias("text"))
+    pairs = spark.range(100, 110).select("id", F.lit("rare pair").alias("text"))
+    docs = filler.union(pairs).toDF("doc_id", "text")
+    [row] = suffixtree.score_texts(docs, F.col("doc_id") == 109).where("held_out").collect()
+    assert row.train_tokens > 400_000 and row.score > row.base_score + 4  # "rare" occurs 9 times in training
+
+
 def test_scores_of_an_empty_table_and_of_unknown_training_texts(spark):
     empty = spark.createDataFrame([], DOCS)
     assert suffixtree.score_texts(empty, F.lit(False)).collect() == []

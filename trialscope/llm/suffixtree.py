@@ -37,9 +37,6 @@ MAX_CONTEXT = 2
 # A context is tested from this many occurrences on, and kept from this gain in log probability for each of them.
 MIN_OCCURRENCES = 8
 MIN_DIVERGENCE = 0.2
-# In large corpora, contexts must also occur this share of the training tokens to the power of 2/3. The tree then
-# still grows with the corpus, but what chunks exchange for each token hardly does.
-_POWER_SHARE = 1 / 500
 # Tokens in a chunk and, about, in a range of hashes.
 _CHUNK_TOKENS, _RANGE_TOKENS = 2_000_000, 4_000_000
 _STEP = 0x9E3779B97F4A7C15
@@ -134,10 +131,12 @@ def _ask(chunk: str, keys: np.ndarray, amounts: list[np.ndarray], bits: int) ->
                          "amounts": [_pack(table[:, a:b].ravel()) for a, b in spans]})
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+def _add_up(rows: pd.DataFrame, settle: Callable[[np.ndarray], np.ndarray] | None = None) -> pd.DataFrame:
     """Totals over all chunks of what they sent to one range, in the order in which each chunk sent it.
 
-    ``different`` is the number of keys whose first total is above 0.
+    ``settle`` turns the totals into what the chunks need to know, so that no
+    more is sent back. ``different`` is the number of keys whose first total
+    is above 0.
     """
     keys = [_unpack(k, np.uint64) for k in rows["keys"]]
     amounts = [_unpack(a, np.float64).reshape(-1, len(k)) if len(k) else None for a, k in zip(rows["amounts"], keys)]
@@ -146,16 +145,16 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
         return rows[["chunk", "range"]].assign(totals=_pack(np.zeros(0)), different=0)
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = _rounded(np.array([np.bincount(at, column) for column in np.concatenate(sent, axis=1)]))
+    totals = settle(totals) if settle else totals
     edges = np.cumsum([0] + [len(k) for k in keys])
     return rows[["chunk", "range"]].assign(
         totals=[_pack(totals[:, at[a:b]].ravel()) for a, b in zip(edges, edges[1:])],
         different=int(np.count_nonzero(totals[0])))
 
 
-def _answers(rows: pd.DataFrame, width: int = 1) -> np.ndarray:
+def _answers(rows: pd.DataFrame) -> np.ndarray:
     """The totals that a chunk got back, in the order of its keys."""
-    parts = [_unpack(t, np.float64).reshape(width, -1) for t in rows.sort_values("range")["totals"]]
-    return np.concatenate(parts, axis=1)
+    return np.concatenate([_unpack(t, np.float64) for t in rows.sort_values("range")["totals"]])
 
 
 def _runs(hashes: np.ndarray, ends: np.ndarray, size: int, bits: int) -> np.ndarray:
@@ -198,11 +197,15 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
     chunks = write_chunks(docs, held_out, folder)
     n_chunks, tokens, train_tokens = chunks.agg(
         F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("train_tokens"), F.lit(0))).first()
-    min_occurrences = max(min_occurrences, _POWER_SHARE * train_tokens ** (2 / 3))
     bits = max(4, (tokens // _RANGE_TOKENS).bit_length())
 
-    def totals(asked: DataFrame) -> DataFrame:
-        return asked.groupBy("range").applyInPandas(_add_up, _TOTALS)
+    def totals(asked: DataFrame, settle: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        return asked.groupBy("range").applyInPandas(lambda rows: _add_up(rows, settle), _TOTALS)
+
+    def followers_if_kept(sums: np.ndarray) -> np.ndarray:
+        """How many different tokens follow each context that passes the divergence test, and 0 for others."""
+        followers, single, repeated, n = np.rint(sums[0]), *sums[1:]
+        return np.where(_gain(n, followers, single, repeated) >= min_divergence * n, followers, 0.0)[None]
 
     def places(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token its word's hash, its place in the text and whether it is learned from."""
@@ -251,7 +254,7 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
     def start(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         chunk = _load(folder, key[0])
         counts = np.empty(len(chunk["hashes"]))
-        counts[np.argsort(chunk["hashes"])] = _answers(rows)[0]
+        counts[np.argsort(chunk["hashes"])] = _answers(rows)
         _save(folder, f"{key[0]}-1", {"counts": counts})
         return ask_runs(key[0], chunk, 1, first_state(chunk, counts)["open"])
 
@@ -260,13 +263,14 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
         def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             chunk, state, ends = load(key[0], size)
             hashes, _, learned = places(chunk)
-            n = _answers(rows)[0][np.unique(_runs(hashes, ends, size + 1, bits), return_inverse=True)[1]]
+            n = _answers(rows)[np.unique(_runs(hashes, ends, size + 1, bits), return_inverse=True)[1]]
             _save(folder, f"{key[0]}-{size}-n", {"n": n.astype(np.int64)})
             contexts, at = np.unique(_runs(hashes, ends - 1, size, bits), return_inverse=True)
             use = learned[ends]  # such a token counts itself, so n is at least 1
             n, at, log_p = n[use], at[use], state["log_p"][use]
             repeated = np.where(n > 1, np.log(np.maximum(n - 1, 1)) - log_p, 0.0)
-            return _ask(key[0], contexts, [np.bincount(at, x, len(contexts)) for x in (1 / n, n == 1, repeated)], bits)
+            return _ask(key[0], contexts, [np.bincount(at, x, len(contexts))
+                                           for x in (1 / n, n == 1, repeated, np.ones(len(n)))], bits)
         return ask
 
     def descend(size: int) -> Callable:
@@ -277,9 +281,8 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
             n = _load(folder, f"{key[0]}-{size}-n")["n"]
             hashes, place, _ = places(chunk)
             which = np.unique(_runs(hashes, at - 1, size, bits), return_inverse=True)[1]
-            followers, single, repeated = _answers(rows, 3)[:, which]
-            kept = _gain(context, followers, single, repeated) >= min_divergence * context
-            log_p = np.where(kept, np.log((n + followers * np.exp(log_p)) / (context + followers)), log_p)
+            followers = _answers(rows)[which]
+            log_p = np.where(followers > 0, np.log((n + followers * np.exp(log_p)) / (context + followers)), log_p)
             seen = np.zeros(len(hashes) + 1)
             seen[at + 1] = n  # how often the longer context of the next token occurs
             is_open = (place[at] > size) & (seen[at] >= min_occurrences) & (size < max_context)
@@ -300,7 +303,8 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
 
     asked = words.groupBy("chunk").applyInPandas(start, _ASKED)
     for size in range(1, max_context + 1):
-        tested = totals(totals(asked).groupBy("chunk").applyInPandas(ask_contexts(size), _ASKED))
+        sums = totals(asked).groupBy("chunk").applyInPandas(ask_contexts(size), _ASKED)
+        tested = totals(sums, followers_if_kept)
         asked = tested.groupBy("chunk").applyInPandas(descend(size), _ASKED if size < max_context else SCORES)
     return asked
 
