@@ -210,6 +210,15 @@ def test_frequent_features_change_no_bucket():
         assert (n, plain.tolist()) == (lambda f: (f[0], f[1].tolist()))(resampling.feature_buckets(text, words, pairs))
 
 
+def test_texts_hashed_together_have_the_buckets_of_each():
+    long = "\u4e00" * 40  # more bytes than a word that is hashed with others
+    texts = ["A b-a  c", None, "", "x", f"a {long} b", long, "..", "\u00e9t\u00e9 " + "y" * 64, "a b"] * 2
+    for buckets in (resampling.BUCKETS, 1 << 20):
+        for text, (n, found) in zip(texts, resampling.text_buckets(texts, buckets), strict=True):
+            words, plain = resampling.feature_buckets(text, {}, {}, buckets)
+            assert (n, sorted(found.tolist())) == (words, sorted(plain.tolist()))
+
+
 def test_resampling_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert resampling.resample(empty, empty).collect() == []

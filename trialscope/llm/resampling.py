@@ -6,12 +6,9 @@ it is in the target than in the corpus. A document's weight is the mean gain of
 its features, and adding Gumbel noise to the weights and taking the highest
 scores draws without replacement.
 
-A bucket is the CRC-32 of the feature's text. Few words and pairs make up most
-of a corpus, so the frequent ones (the head) are counted first and sent to all
-tasks: words with their CRC state, from which the CRC of any pair that begins
-with them can go on, and pairs with their bucket. The CRC of all other features
-(the tail) is computed from their bytes. Both give the same buckets, so the
-head only saves time, and every feature of every text is counted.
+A bucket is the CRC-32 of the feature's text. The words of many texts go through
+it together, one byte of every word at a time, and a pair goes on from the state
+that its first word has left.
 """
 
 from __future__ import annotations
@@ -19,8 +16,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -37,9 +33,11 @@ DRAWN_PERCENT = 25
 SEED = 7
 # Words are runs of digits, letters and all characters beyond ASCII.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Words and pairs in the head, and different ones that a task counts before it drops the rare half.
-HEAD_WORDS, HEAD_PAIRS = 20_000, 50_000
-_COUNTED = 200_000
+_IN_WORD = np.array([bool(_WORD.match(bytes([c]))) for c in range(256)])
+# Bytes that are hashed together, and the longest word that is; texts with longer ones have few words.
+_CHUNK_BYTES, _LONG_WORD = 1_000_000, 64
+# What one byte makes of a CRC-32 register, which is the inverted checksum.
+_CRC = np.array([zlib.crc32(bytes([c]), 0xFFFFFFFF) ^ 0xFFFFFFFF for c in range(256)], np.uint32)
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -47,38 +45,11 @@ def text_words(text: str | None) -> list[bytes]:
     return _WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def frequent_features(docs: DataFrame, n_words: int = HEAD_WORDS, n_pairs: int = HEAD_PAIRS) -> tuple[dict, dict]:
-    """CRC states of frequent words, and CRCs of frequent pairs by ``(word, word)``.
+def feature_buckets(text: str | None, words: dict, pairs: dict, buckets: int = BUCKETS) -> tuple[int, np.ndarray]:
+    """Number of words of a text, and the bucket of each of its words and pairs.
 
-    A task forgets rare features while it counts, so the choice is
-    approximate. That changes no bucket.
+    ``words`` and ``pairs`` may hold checksums that are known already.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, pairs = Counter(), Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found = text_words(text)
-                words.update(found)
-                pairs.update(pairwise(found))
-                for held in (words, pairs):
-                    if len(held) > _COUNTED:
-                        kept = held.most_common(_COUNTED // 2)
-                        held.clear()
-                        held.update(dict(kept))
-        for held, size in ((words, n_words), (pairs, n_pairs)):
-            top = [(f if held is words else b" ".join(f), n) for f, n in held.most_common(size) if n > 1]
-            yield pd.DataFrame({"pair": held is pairs, "feature": [f for f, _ in top], "n": [n for _, n in top]})
-
-    counts = docs.select("text").mapInPandas(count, "pair boolean, feature binary, n long")
-    totals = stored(counts.groupBy("pair", "feature").agg(F.sum("n").alias("n")), "resampling")
-    top = lambda pair, size: [bytes(r[0]) for r in totals.where(F.col("pair") == pair)
-                              .orderBy(F.desc("n"), "feature").limit(size).select("feature").collect()]
-    words = {w: zlib.crc32(w) for w in top(False, n_words)}
-    return words, {tuple(f.split(b" ")): zlib.crc32(f) for f in top(True, n_pairs)}
-
-
-def feature_buckets(text: str | None, words: dict, pairs: dict, buckets: int = BUCKETS) -> tuple[int, np.ndarray]:
-    """Number of words of a text, and the bucket of each of its words and pairs."""
     found = text_words(text)
     crc = zlib.crc32
     states = [crc(w) if s is None else s for w, s in zip(found, map(words.get, found))]
@@ -87,15 +58,60 @@ def feature_buckets(text: str | None, words: dict, pairs: dict, buckets: int = B
     return len(found), (np.array(states + joined, np.int64) % buckets).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
 
 
-def with_buckets(docs: DataFrame, head: tuple[dict, dict], buckets: int = BUCKETS) -> DataFrame:
+def _go_on(registers: np.ndarray, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 registers after the bytes of one word each."""
+    order = np.argsort(-lengths, kind="stable")
+    out, at = registers[order], starts[order]
+    for k, longer in enumerate((len(lengths) - np.cumsum(np.bincount(lengths)))[:-1].tolist()):
+        now = out[:longer]
+        out[:longer] = _CRC[(now ^ codes[at[:longer] + k]) & 255] ^ now >> 8
+    registers = np.empty_like(out)
+    registers[order] = out
+    return registers
+
+
+def _chunk_buckets(texts: list[bytes], buckets: int) -> list[tuple[int, np.ndarray]]:
+    """``feature_buckets`` of lower-cased texts that are hashed together."""
+    codes = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[codes])) + 1
+    starts, lengths = edges[::2], (edges[1::2] - edges[::2])
+    first = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
+    if not len(starts):
+        return [(0, np.zeros(0, np.int64)) for _ in texts]
+    long = np.flatnonzero(lengths > _LONG_WORD)
+    lengths = np.where(lengths > _LONG_WORD, 0, lengths).astype(np.int16)
+    words = _go_on(np.full(len(starts), 0xFFFFFFFF, np.uint32), codes, starts, lengths)
+    spaced = _CRC[(words[:-1] ^ 32) & 255] ^ words[:-1] >> 8
+    found = np.column_stack((words, np.append(_go_on(spaced, codes, starts[1:], lengths[1:]), 0)))
+    found = (~found.astype(np.uint32)).ravel() % np.uint32(buckets)
+    # A word and the pair that it begins are neighbours, and the last word of a text begins none.
+    out = [(b - a, found[2 * a:max(2 * b - 1, 2 * a)]) for a, b in zip(first.tolist(), first[1:].tolist())]
+    for i in np.unique(np.searchsorted(first, long, "right") - 1).tolist():
+        out[i] = feature_buckets(texts[i].decode("utf-8", "surrogatepass"), {}, {}, buckets)
+    return out
+
+
+def text_buckets(texts: Iterable[str | None], buckets: int = BUCKETS) -> Iterator[tuple[int, np.ndarray]]:
+    """``feature_buckets`` of each text, a bounded number of bytes at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode("utf-8", "surrogatepass").lower())
+        size += len(held[-1])
+        if size >= _CHUNK_BYTES:
+            yield from _chunk_buckets(held, buckets)
+            held, size = [], 0
+    yield from _chunk_buckets(held, buckets)
+
+
+def with_buckets(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``(doc_id, n_words, features)`` of every row, stored; ``features`` packs the bucket numbers."""
-    shared = docs.sparkSession.sparkContext.broadcast(head)  # at most HEAD_WORDS + HEAD_PAIRS entries
+    kind = np.uint16 if buckets <= 1 << 16 else np.uint32
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [feature_buckets(t, *shared.value, buckets) for t in batch["text"]]
+            found = [(n, b.astype(kind).tobytes()) for n, b in text_buckets(batch["text"], buckets)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [n for n, _ in found],
-                                "features": [b.tobytes() for _, b in found]})
+                                "features": [b for _, b in found]})
 
     # Ids travel as text, since a column with nulls would turn them into floats.
     return stored(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
@@ -138,9 +154,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = DRAWN_PERCENT, m
     weight 0. Further columns are ignored, an empty table gives an empty
     result, and an empty ``target`` favours documents with rare features.
     """
-    hashed = with_buckets(docs, frequent_features(docs), buckets)
+    hashed = with_buckets(docs, buckets)
     gains = bucket_gains(bucket_totals(hashed, buckets), bucket_totals(with_buckets(target.select(
-        F.lit(None).alias("doc_id"), "text"), ({}, {}), buckets), buckets))
+        F.lit(None).alias("doc_id"), "text"), buckets), buckets))
     kind = np.uint16 if buckets <= 1 << 16 else np.uint32
 
     def weigh(features: pd.Series) -> pd.DataFrame:
