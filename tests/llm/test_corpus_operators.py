@@ -107,6 +107,17 @@ def test_suffix_arrays_are_sorted():
         assert suffixes.suffix_array(data, 100).tolist() == sorted(range(len(data) + 1), key=lambda i: data[i:])
 
 
+def test_shared_prefixes_match_a_plain_comparison():
+    rnd = random.Random(3)
+    for _ in range(300):
+        part = bytes(rnd.choices(b"ab\0\xff", k=rnd.randint(0, 30)))
+        data = part + bytes(rnd.choices(b"ab\0", k=rnd.randint(0, 9))) + part[rnd.randint(0, 5):] + b"\0" * rnd.randint(0, 12)
+        for limit in (3, 8, 17):
+            heads = Counter(data[i:i + limit] for i in range(len(data) - limit + 1))
+            want = [i + limit <= len(data) and heads[data[i:i + limit]] > 1 for i in range(len(data) + 1)]
+            assert suffixes.common_prefixes(data, suffixes.suffix_array(data, limit), limit).tolist() == want
+
+
 def test_repeated_passages_are_cut_as_when_all_windows_are_compared(docs, texts, empty):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(d[k:k + 200] for d in data.values() for k in range(len(d) - 199))

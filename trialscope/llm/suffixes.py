@@ -53,22 +53,30 @@ def _window_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.minimum(names[:-rest], names[rest:])
 
 
-def text_pieces(text: str | None) -> list[tuple[int, int, int, int, bool]]:
-    """``(name, content hash, start, windows, inner)`` of the pieces that cover every window of a text once.
+def text_pieces(text: str | None) -> tuple[np.ndarray, ...]:
+    """Names, content hashes, starts, windows and ``inner`` of the pieces that cover every window of a text once.
 
     ``inner`` marks pieces that hold the string behind their name more than
     once, without which none of their own windows can be equal.
     """
     data = (text or "").encode("utf-8", "surrogatepass")
     if len(data) < WINDOW:
-        return []
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int32, np.int32, bool))
     hashes, names = _window_names(data)
     starts = np.concatenate(([0], np.flatnonzero(names[1:] != names[:-1]) + 1))
     counts = np.diff(np.append(starts, len(names)))
-    signed = lambda h: h - (1 << 64) if h >> 63 else h
-    return [(name, signed(xxhash.xxh64_intdigest(data[a:a + n + WINDOW - 1])), a, n,
-             np.count_nonzero(hashes[a:a + n + _WIDTH - 1] == names[a]) > 1)
-            for name, a, n in zip(names[starts].view(np.int64).tolist(), starts.tolist(), counts.tolist())]
+    names, ordered = names[starts], np.sort(hashes)
+    # Few strings occur twice in a text; only pieces named by one of those are searched.
+    inner = np.isin(names, ordered[1:][ordered[1:] == ordered[:-1]])
+    for k in np.flatnonzero(inner).tolist():
+        inner[k] = np.count_nonzero(hashes[starts[k]:starts[k] + counts[k] + _WIDTH - 1] == names[k]) > 1
+    content = [xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), (starts + counts + WINDOW - 1).tolist())]
+    return names.view(np.int64), np.array(content, np.uint64).view(np.int64), starts, counts, inner
+
+
+def _byte_words(data: bytes, more: int = 0) -> np.ndarray:
+    """The 8 bytes from each place on as one number, zeros after the end, for ``more`` places beyond it too."""
+    return np.ndarray(len(data) + more + 1, "<u8", data + bytes(more + 8), strides=(1,)).copy()
 
 
 def _append(sa, edge, chars, found, step) -> None:
@@ -129,12 +137,19 @@ def _sort_names(names: np.ndarray, depth: int) -> np.ndarray:
     stand for, and the shorter problem is solved the same way.
     """
     rank, reach = names.astype(np.int64), 1
+    place, bits = np.arange(len(rank)), len(rank).bit_length()
     while True:
         after = np.zeros_like(rank)
         after[:-reach or None] = rank[reach:] + 1 if reach < len(rank) else 0
         key = rank * (int(rank.max()) + 2) + after
-        order = np.argsort(key, kind="stable")
-        fresh = np.diff(key[order]) != 0
+        if int(key.max()).bit_length() + bits < 64:
+            # Numbers that carry their place sort much faster than places by their numbers.
+            key = np.sort(key << bits | place)
+            order = key & (1 << bits) - 1
+            fresh = np.diff(key >> bits) != 0
+        else:
+            order = np.argsort(key, kind="stable")
+            fresh = np.diff(key[order]) != 0
         rank = np.empty_like(rank)
         rank[order] = np.concatenate(([0], np.cumsum(fresh)))
         reach *= 2
@@ -153,7 +168,7 @@ def suffix_array(data: bytes, depth: int = WINDOW) -> np.ndarray:
         return np.zeros(1, np.int32)
     step = np.sign(np.diff(text)).astype(np.int8)
     # Equal neighbours are of the class of the next unequal pair; the end is smaller than anything.
-    unequal = np.where(step != 0, np.arange(n - 1), n)
+    unequal = np.where(step != 0, np.arange(n - 1, dtype=np.int32), np.int32(n))
     unequal = np.minimum.accumulate(unequal[::-1])[::-1]
     smaller = np.append(step[np.minimum(unequal, n - 2)] > 0, True)
     marks = np.flatnonzero(smaller[1:] & ~smaller[:-1]).astype(np.int32) + 1
@@ -166,45 +181,72 @@ def suffix_array(data: bytes, depth: int = WINDOW) -> np.ndarray:
         length = np.zeros(n, np.int32)
         length[marks[:-1]] = np.diff(marks)
         a, b = order[:-1], order[1:]
-        same = (length[a] == length[b]) & (length[a] > 0)
-        alive, at = np.flatnonzero(same), 0
+        # The string that reaches the end of the text is like no other.
+        same = (length[a] == length[b]) & (length[a] > 0) & (a != marks[-2]) & (b != marks[-2])
+        words, alive, at = _byte_words(data), np.flatnonzero(same), 0
         while len(alive):
-            differs = text[a[alive] + at] != text[b[alive] + at]
+            left = length[a[alive]] + 1 - at
+            unused = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+            differs = (words[a[alive] + at] ^ words[b[alive] + at]) << unused != 0
             same[alive[differs]] = False
-            alive = alive[~differs & (length[a[alive]] > at)]
-            at += 1
+            alive = alive[~differs & (left > 8)]
+            at += 8
         names = np.empty(n, np.int32)
         names[order] = np.concatenate(([0], np.cumsum(~same)))
-        marks = marks[_sort_names(names[marks], depth)]
+        marks = marks[_sort_names(names[marks], depth // 2 + 1)]  # marks are 2 bytes apart at least
     return _induce(text, smaller, marks)
 
 
 def common_prefixes(data: bytes, sa: np.ndarray, limit: int = WINDOW) -> np.ndarray:
-    """Whether each suffix, in text order, shares ``limit`` bytes with a neighbour in the suffix array."""
-    padded = np.frombuffer(data + bytes(limit + 8), np.uint8)
-    words = np.lib.stride_tricks.as_strided(padded.view(np.uint8), (len(padded) - 7, 8), (1, 1))
-    words = np.ascontiguousarray(words).view(np.uint64).reshape(-1)
-    a, b = sa[:-1], sa[1:]
-    alive = np.flatnonzero(np.maximum(a, b) + limit <= len(data))
-    for at in [*range(0, limit - 7, 8), limit - 8]:
-        alive = alive[words[a[alive] + at] == words[b[alive] + at]]
-    shared = np.zeros(len(data) + 1, bool)
-    shared[a[alive]] = shared[b[alive]] = True
+    """Whether each suffix, in text order, shares ``limit`` bytes with a neighbour in the suffix array.
+
+    Where a suffix and its neighbour are followed in the text by another such
+    pair, the shared prefix of the one is that of the other and one byte more.
+    So only the last pair of each stretch is compared beyond its first byte.
+    """
+    n = len(data)
+    before = np.empty(n + 1, np.int64)
+    before[sa[1:]] = sa[:-1]
+    before = before[:n]
+    codes = np.frombuffer(data + b"\0", np.uint8)
+    equal = (codes[:n] == codes[before]) & (before < n)
+    last = np.append(np.diff(before) != 1, True)[:n]
+    ends = last | ~equal
+    differ = np.flatnonzero(ends)
+    alive = np.flatnonzero(equal[differ])
+    words, a = _byte_words(data, limit + 8), differ.copy()
+    b, at = before[a], 0
+    while len(alive) and at < limit:
+        unlike = words[a[alive] + at] ^ words[b[alive] + at]
+        # The lowest bit that differs tells how many bytes of the word agree.
+        agree = np.where(unlike == 0, 8, (np.frexp((unlike & -unlike).astype(np.float64))[1] - 1) // 8)
+        differ[alive] += agree
+        alive, at = alive[agree == 8], at + 8
+    differ = np.minimum(differ, n - np.maximum(b - a, 0))
+    found = np.flatnonzero(differ[np.cumsum(ends) - ends] - np.arange(n) >= limit)
+    shared = np.zeros(n + 1, bool)
+    shared[found] = shared[before[found]] = True
     return shared
 
 
 def _repeated_windows(pieces: pd.DataFrame) -> pd.DataFrame:
     """``(name, content, first, last)``: runs of windows of the pieces of one shard that repeat."""
-    texts = pieces["piece"].tolist()
-    data = _SEPARATOR.join(texts)
+    data = _SEPARATOR.join(pieces["piece"])
     shared = common_prefixes(data, suffix_array(data))
-    rows, at = [], 0
-    for name, content, copies, text in zip(pieces["name"], pieces["content"], pieces["copies"], texts):
-        n = len(text) - WINDOW + 1
-        edge = np.diff(np.concatenate(([0], shared[at:at + n] | (copies > 1), [0])).astype(np.int8))
-        rows += [(name, content, int(a), int(b) - 1) for a, b in zip(np.flatnonzero(edge > 0), np.flatnonzero(edge < 0))]
-        at += len(text) + 1
-    return pd.DataFrame(rows, columns=["name", "content", "first", "last"])
+    size = pieces["piece"].map(len).to_numpy(np.int64)
+    start = np.cumsum(size + 1) - size - 1
+    # Windows begin at all but the last bytes of a piece, so runs of two pieces never touch.
+    own = np.zeros((2, len(shared) + 1), np.int8)
+    copied = pieces["copies"].to_numpy() > 1
+    for row, chosen in zip(own, (slice(None), copied)):
+        row[start[chosen]] = 1
+        row[(start + size - WINDOW + 1)[chosen]] = -1
+    inside, whole = np.cumsum(own, axis=1, dtype=np.int8)[:, :-1] > 0
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], shared & inside | whole, [False]))))
+    first, last = edges[::2], edges[1::2] - 1
+    piece = np.searchsorted(start, first, "right") - 1
+    return pd.DataFrame({"name": pieces["name"].to_numpy()[piece], "content": pieces["content"].to_numpy()[piece],
+                         "first": first - start[piece], "last": last - start[piece]})
 
 
 def _sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,9 +296,9 @@ def repeated_text(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i:i + 500]
-                rows = [(d, *p) for d, t in zip(part["doc_id"].astype("Int64"), part["text"]) for p in text_pieces(t)]
-                yield pd.DataFrame(rows, columns=["doc_id", "name", "content", "start", "windows", "inner"]).astype(
-                    {"doc_id": "Int64"})
+                found = [text_pieces(t) for t in part["text"]]
+                columns = dict(zip(["name", "content", "start", "windows", "inner"], map(np.concatenate, zip(*found))))
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy().repeat([len(p[0]) for p in found]), **columns})
 
     pieces = stored(docs.select("doc_id", "text").mapInPandas(
         cut_up, "doc_id long, name long, content long, start int, windows int, inner boolean"), "suffixes")
