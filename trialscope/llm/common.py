@@ -1,9 +1,11 @@
-"""What the corpus operators share: tables, stored intermediates and file access from tasks."""
+"""What the corpus operators share: tables, stored intermediates, packed numbers and file access from tasks."""
 
 from __future__ import annotations
 
 from urllib.parse import urlparse
 
+import numpy as np
+import zstandard
 from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +63,14 @@ def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     if parts.scheme in ("", "file"):
         return pafs.LocalFileSystem(), parts.path
     return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, compressed: first the lowest byte of all, then the next."""
+    return zstandard.compress(np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes(), 1)
+
+
+def unpack_numbers(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of one ``kind`` that ``pack_numbers`` packed."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.array(planes.T, order="C").view(kind).ravel()

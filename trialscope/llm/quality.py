@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.common import open_store, stored, table
+from trialscope.llm.common import open_store, pack_numbers, stored, table, unpack_numbers
 from trialscope.session import run_folder
 
 MIN_WORDS = 10
@@ -44,6 +44,8 @@ _CODE_POINTS = 0x110000
 _CHUNK_CHARS, _FILE_ENTRIES = 1_000_000, 1_000_000
 # Different n-grams that a task adds up before it sends them.
 _HELD_GRAMS = 1_500_000
+# Characters of the corpus for each range of n-gram hashes that one task adds up.
+_RANGE_CHARS = 128_000_000
 _P, _Q = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
@@ -56,10 +58,14 @@ def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.cumsum([0] + [len(t) for t in padded])
 
 
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    own = (codes.astype(np.uint64) + np.uint64(1)) * _Q
+    return own ^ own >> np.uint64(31)
+
+
 def _hashes(codes: np.ndarray) -> list[np.ndarray]:
     """For each order from 0 to ``_ORDER``, a hash of the n-gram that ends at each place."""
-    own = (codes.astype(np.uint64) + np.uint64(1)) * _Q
-    own ^= own >> np.uint64(31)
+    own = _mixed(codes)
     out, factor = [np.zeros(len(codes), np.uint64)], 1
     for k in range(_ORDER):
         longer = out[-1].copy()
@@ -76,6 +82,14 @@ def _keys(hashes: np.ndarray, order: int, backoff: bool) -> np.ndarray:
     return keys * _Q
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Places of ``keys`` in the order of their highest bits, those that their own numbers leave free."""
+    spare = np.uint64(len(keys).bit_length())
+    tagged = keys >> spare << spare | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & (np.uint64(1) << spare) - np.uint64(1)).astype(np.int64)
+
+
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of one language and half at a time, of about ``_CHUNK_CHARS`` characters."""
     for batch in batches:
@@ -90,8 +104,21 @@ def _halves(docs: DataFrame) -> DataFrame:
                        F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
 
 
+def _gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """The hashes that ``_hashes`` gives to whole n-grams, one in each row."""
+    factors = [pow(int(_P), _ORDER - 1 - k, 1 << 64) for k in range(_ORDER)]
+    return _mixed(grams) @ np.array(factors, np.uint64)
+
+
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(lang, half, gram, n)`` over all documents; a null language is a language of its own."""
+    """``(lang, half, gram, n)`` over all documents; a null language is a language of its own.
+
+    Tasks send their n-grams packed by hash range, which takes a fraction of
+    the space of a row for each, and one task adds up each range.
+    """
+    chars = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = max(4, (chars // _RANGE_CHARS).bit_length())
+
     def merged(parts: list[tuple]) -> tuple:
         hashes, grams, n = (np.concatenate(x) for x in zip(*parts))
         hashes, first, where = np.unique(hashes, return_index=True, return_inverse=True)
@@ -99,11 +126,19 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
     def frames(held: dict) -> Iterator[pd.DataFrame]:
         for (lang, half), parts in held.items():
-            _, grams, n = merged(parts)
-            for i in range(0, len(n), 100_000):
-                joined = grams[i:i + 100_000].tobytes().decode("utf-32-le", "replace")
-                yield pd.DataFrame({"lang": lang, "half": half, "n": n[i:i + 100_000],
-                                    "gram": [joined[k:k + _ORDER] for k in range(0, len(joined), _ORDER)]})
+            hashes, grams, n = merged(parts)
+            ranges, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+            spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(n)]))
+            yield pd.DataFrame({"lang": lang, "half": half, "range": ranges.astype(np.int64),
+                                "grams": [pack_numbers(grams[a:b]) for a, b in spans],
+                                "counts": [pack_numbers(n[a:b]) for a, b in spans]})
+
+    def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        grams = [unpack_numbers(g, np.uint32).reshape(-1, _ORDER) for g in rows["grams"]]
+        _, grams, n = merged([(_gram_hashes(g), g, unpack_numbers(c, np.int64)) for g, c in zip(grams, rows["counts"])])
+        joined = grams.tobytes().decode("utf-32-le", "replace")
+        return pd.DataFrame({"lang": key[0], "half": key[1], "n": n,
+                             "gram": [joined[k:k + _ORDER] for k in range(0, len(joined), _ORDER)]})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict = {}
@@ -112,9 +147,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             inside = np.ones(len(codes), bool)
             inside[(starts[:-1, None] + np.arange(_ORDER - 1)).ravel()] = False
             ends = np.flatnonzero(inside)
-            hashes, first, n = np.unique(_hashes(codes)[_ORDER][ends], return_index=True, return_counts=True)
-            grams = codes[ends[first][:, None] + np.arange(1 - _ORDER, 1)]
-            held.setdefault((chunk["lang"].iloc[0], chunk["half"].iloc[0]), []).append((hashes, grams, n))
+            hashes = _hashes(codes)[_ORDER][ends]
+            order = _order(hashes)
+            hashes = hashes[order]
+            starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+            grams = codes[ends[order[starts]][:, None] + np.arange(1 - _ORDER, 1)]
+            held.setdefault((chunk["lang"].iloc[0], chunk["half"].iloc[0]), []).append(
+                (hashes[starts], grams, np.diff(starts, append=len(hashes))))
             size = lambda: sum(len(part[2]) for parts in held.values() for part in parts)
             if size() > _HELD_GRAMS:
                 held = {key: [merged(parts)] for key, parts in held.items()}
@@ -123,8 +162,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                     held = {}
         yield from frames(held)
 
-    return (_halves(docs).mapInPandas(count, "lang string, half int, gram string, n long")
-            .groupBy("lang", "half", "gram").agg(F.sum("n").alias("n")))
+    sent = _halves(docs).mapInPandas(count, "lang string, half int, range long, grams binary, counts binary")
+    return sent.groupBy("lang", "half", "range").applyInPandas(add_up, "lang string, half int, gram string, n long")
 
 
 def _with_discounts(level: DataFrame) -> DataFrame:
@@ -183,7 +222,8 @@ def train_models(docs: DataFrame, folder: str) -> DataFrame:
             for (size, backoff), rows in batch.groupby(["size", "backoff"]):
                 codes = np.frombuffer("".join(rows["gram"]).encode("utf-32-le"), np.uint32)
                 ends = _hashes(codes)[size][size - 1::size] if size else np.zeros(len(rows), np.uint64)
-                yield rows[["lang", "half", "value"]].assign(key=_keys(ends, size, backoff).view(np.int64))
+                yield rows[["lang", "half"]].assign(value=rows["value"].astype(np.float32),
+                                                    key=_keys(ends, size, backoff).view(np.int64))
 
     def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         keys = rows["key"].to_numpy(np.int64).view(np.uint64)
@@ -198,7 +238,7 @@ def train_models(docs: DataFrame, folder: str) -> DataFrame:
 
     entries = kneser_ney(stored(count_ngrams(docs), "quality"))
     bits = max(1, (entries.count() // _FILE_ENTRIES).bit_length())
-    ranged = entries.mapInPandas(hashed, "lang string, half int, value double, key long").withColumn(
+    ranged = entries.mapInPandas(hashed, "lang string, half int, value float, key long").withColumn(
         "range", F.shiftrightunsigned("key", 64 - bits))
     files = ranged.groupBy("lang", "half", "range").applyInPandas(
         write, "lang string, half int, range long, file string")
@@ -215,7 +255,7 @@ def _model_file(path: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _look_up(keys: np.ndarray, files: list[tuple[int, str]]) -> np.ndarray:
     """The values of ``keys`` in the files ``(least key, path)``, which are in order; NaN where there is none."""
-    order = np.argsort(keys)
+    order = _order(keys)
     keys, found = keys[order], np.full(len(keys), np.nan)
     edges = [*np.searchsorted(keys, np.array([least for least, _ in files], np.uint64)).tolist(), len(keys)]
     for (_, path), a, b in zip(files, edges, edges[1:]):

@@ -27,11 +27,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.common import open_store, shared_folder, stored, table
+from trialscope.llm.common import open_store, pack_numbers, shared_folder, stored, table, unpack_numbers
 
 MAX_CONTEXT = 2
 # A context is tested from this many occurrences on, and kept from this gain in log probability for each of them.
@@ -48,16 +47,6 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
           "base_score double, score double")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, compressed: first the lowest byte of all, then the next."""
-    return zstandard.compress(np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.array(planes.T, order="C").view(kind).ravel()
-
-
 def _rounded(values: np.ndarray) -> np.ndarray:
     """Whole numbers as they are and others to seven digits; the zeros at their end pack well."""
     return np.where(values == np.rint(values), values, values.astype(np.float32))
@@ -68,7 +57,7 @@ def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     store, base = open_store(folder)
     store.create_dir(base, recursive=True)
     data = io.BytesIO()
-    np.savez(data, **{f"{key}.{v.dtype.str[1:]}": np.frombuffer(_pack(v), np.uint8) for key, v in arrays.items()})
+    np.savez(data, **{f"{key}.{v.dtype.str[1:]}": np.frombuffer(pack_numbers(v), np.uint8) for key, v in arrays.items()})
     part = f"{base}/{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(part, compression=None) as out:
         out.write(data.getvalue())
@@ -80,7 +69,7 @@ def _load(folder: str, name: str) -> dict[str, np.ndarray]:
     with store.open_input_file(f"{base}/{name}") as file:
         data = np.load(io.BytesIO(file.read()))
     named = (key.rsplit(".", 1) for key in data.files)
-    return {key: _unpack(data[f"{key}.{kind}"].tobytes(), np.dtype(kind)) for key, kind in named}
+    return {key: unpack_numbers(data[f"{key}.{kind}"].tobytes(), np.dtype(kind)) for key, kind in named}
 
 
 def text_tokens(text: str | None) -> list[bytes]:
@@ -127,8 +116,8 @@ def _ask(chunk: str, keys: np.ndarray, amounts: list[np.ndarray], bits: int) ->
         ranges, starts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
     table = _rounded(np.array(amounts, np.float64))
-    return pd.DataFrame({"chunk": chunk, "range": ranges.astype(np.int64), "keys": [_pack(keys[a:b]) for a, b in spans],
-                         "amounts": [_pack(table[:, a:b].ravel()) for a, b in spans]})
+    return pd.DataFrame({"chunk": chunk, "range": ranges.astype(np.int64), "keys": [pack_numbers(keys[a:b]) for a, b in spans],
+                         "amounts": [pack_numbers(table[:, a:b].ravel()) for a, b in spans]})
 
 
 def _add_up(rows: pd.DataFrame, settle: Callable[[np.ndarray], np.ndarray] | None = None) -> pd.DataFrame:
@@ -138,23 +127,23 @@ def _add_up(rows: pd.DataFrame, settle: Callable[[np.ndarray], np.ndarray] | Non
     more is sent back. ``different`` is the number of keys whose first total
     is above 0.
     """
-    keys = [_unpack(k, np.uint64) for k in rows["keys"]]
-    amounts = [_unpack(a, np.float64).reshape(-1, len(k)) if len(k) else None for a, k in zip(rows["amounts"], keys)]
+    keys = [unpack_numbers(k, np.uint64) for k in rows["keys"]]
+    amounts = [unpack_numbers(a, np.float64).reshape(-1, len(k)) if len(k) else None for a, k in zip(rows["amounts"], keys)]
     sent = [a for a in amounts if a is not None]
     if not sent:
-        return rows[["chunk", "range"]].assign(totals=_pack(np.zeros(0)), different=0)
+        return rows[["chunk", "range"]].assign(totals=pack_numbers(np.zeros(0)), different=0)
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = _rounded(np.array([np.bincount(at, column) for column in np.concatenate(sent, axis=1)]))
     totals = settle(totals) if settle else totals
     edges = np.cumsum([0] + [len(k) for k in keys])
     return rows[["chunk", "range"]].assign(
-        totals=[_pack(totals[:, at[a:b]].ravel()) for a, b in zip(edges, edges[1:])],
+        totals=[pack_numbers(totals[:, at[a:b]].ravel()) for a, b in zip(edges, edges[1:])],
         different=int(np.count_nonzero(totals[0])))
 
 
 def _answers(rows: pd.DataFrame) -> np.ndarray:
     """The totals that a chunk got back, in the order of its keys."""
-    return np.concatenate([_unpack(t, np.float64) for t in rows.sort_values("range")["totals"]])
+    return np.concatenate([unpack_numbers(t, np.float64) for t in rows.sort_values("range")["totals"]])
 
 
 def _runs(hashes: np.ndarray, ends: np.ndarray, size: int, bits: int) -> np.ndarray:
