@@ -18,6 +18,7 @@ belong to the result.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 from collections.abc import Iterator
@@ -62,6 +63,15 @@ def read_seek_table(file, size: int) -> np.ndarray:
     return np.column_stack((np.cumsum(rows[:, 0]) - rows[:, 0], rows))
 
 
+def _only_lowers_ascii(tokenizer) -> bool:
+    """Whether all that the tokenizer changes in an ASCII text before it splits it are capitals and white space."""
+    first = json.loads(tokenizer.to_str())["normalizer"] or {}
+    steps = first.get("normalizers", [first])
+    return {"type": "Lowercase"} in steps and all(
+        step.get("type") in ("Lowercase", "NFC", "NFD", "NFKC", "NFKD") or step.get("pattern") == {"Regex": "\\s+"}
+        for step in steps)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins or tells apart words across white space.
 
@@ -69,8 +79,13 @@ class WordEncoder:
     words only short ones, which return most often, stay remembered; that
     changes no result.
 
-    New words are encoded many at a time, with a control character that has an
-    id of its own between them. Words that hold this character are encoded singly.
+    New words are encoded many at a time. Vocabularies that mark the end of a
+    unit tell where words of letters alone end, since each is most often one
+    unit, and two with a comma or full stop. Where the units differ in number,
+    and for all other words, a control character that has an id of its own is
+    put between the words. Words that hold this character are encoded singly.
+    Texts in ASCII are lower-cased first if the tokenizer does so anyway, unless
+    that could make or break one of its special tokens.
     """
 
     def __init__(self, path: str):
@@ -78,14 +93,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        self.lowers = _only_lowers_ascii(self.tokenizer)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         mark = self._ids([_MARK.decode()])[0]
         self.mark_id = mark[0] if len(mark) == 1 else None
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_unit = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_unit[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _folded(self, text: str) -> str:
+        lower = text.lower() if self.lowers and text.isascii() else text
+        return text if any(token in lower for token in self.special) else lower
+
+    def _remember_units(self, words: list[bytes], size: int) -> list[bytes]:
+        """Encode words that are ``size`` units each; returns those that may not be."""
+        left = []
+        for i in range(0, len(words), _JOINED_WORDS):
+            part = words[i:i + _JOINED_WORDS]
+            ids = np.array(self._ids([b" ".join(part).decode("utf-8")])[0], f"<u{self.width}")
+            stops = ((np.flatnonzero(self.ends_unit[ids]) + 1) * self.width).tolist()
+            if len(stops) == len(part) * size:
+                data, stops = ids.tobytes(), stops[size - 1::size]
+                self.known.update(zip(part, [data[a:b] for a, b in zip([0, *stops], stops)]))
+            else:
+                left += part
+        return left
+
     def _remember(self, words: list[bytes]) -> None:
         """Encode words that are not known yet."""
+        units: dict[int, list[bytes]] = {0: [], 1: [], 2: []}
+        for word in words:
+            ended = word.endswith((b",", b"."))
+            units[1 + ended if (word[:-1] if ended else word).decode("utf-8").isalpha() else 0].append(word)
+        words = units[0] + self._remember_units(units[1], 1) + self._remember_units(units[2], 2)
         joined = [w for w in words if _MARK not in w] if self.mark_id is not None else []
         for i in range(0, len(joined), _JOINED_WORDS):
             part = joined[i:i + _JOINED_WORDS]
@@ -102,7 +145,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width`` bytes."""
-        split = [t.encode("utf-8").split() if t else [] for t in texts]
+        split = [self._folded(t).encode("utf-8").split() if t else [] for t in texts]
         if len(self.known) > _CACHE_WORDS:
             self.known = {w: ids for w, ids in self.known.items() if len(w) <= 7}
         self._remember(list(set().union(*split).difference(self.known)))
