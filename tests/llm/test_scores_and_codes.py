@@ -114,6 +114,16 @@ def test_a_context_counts_alike_in_a_large_corpus(spark):
     assert row.train_tokens > 400_000 and row.score > row.base_score + 4  # "rare" occurs 9 times in training
 
 
+def test_the_tree_stores_few_bytes_for_each_token(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffixtree, "shared_folder", lambda *_: f"file:{tmp_path}")
+    rnd = random.Random(2)
+    words = [f"w{int(rnd.paretovariate(0.7))}" for _ in range(200_000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i::100])) for i in range(100)], "doc_id long, text string")
+    got = suffixtree.score_texts(docs.coalesce(1), F.col("doc_id") % 5 == 0).collect()
+    size = sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert size < 2 * sum(r.n_tokens for r in got)
+
+
 def test_scores_of_an_empty_table_and_of_unknown_training_texts(spark):
     empty = spark.createDataFrame([], DOCS)
     assert suffixtree.score_texts(empty, F.lit(False)).collect() == []

@@ -14,7 +14,8 @@ into chunks whose words are stored as numbers. For each context length, every
 chunk sends the hashes of its different word runs, packed by hash range. The
 task of a range adds up what all chunks sent and returns the totals to them.
 A run that is common everywhere is therefore sent once for each chunk, and no
-range depends on a single word.
+range depends on a single word. What a test needs to know of a context is sent
+once for each run, by one of the chunks that hold it.
 """
 
 from __future__ import annotations
@@ -41,17 +42,12 @@ _CHUNK_TOKENS, _RANGE_TOKENS = 2_000_000, 4_000_000
 _STEP = 0x9E3779B97F4A7C15
 # No word holds white space, so this can't be one.
 _END = b"\n"
-_ASKED = "chunk string, range long, keys binary, amounts binary"
+_ASKED = "chunk string, range long, keys binary, counts binary, gains binary"
 _TOTALS = "chunk string, range long, totals binary, different long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 
 
-def _rounded(values: np.ndarray) -> np.ndarray:
-    """Whole numbers as they are and others to seven digits; the zeros at their end pack well."""
-    return np.where(values == np.rint(values), values, values.astype(np.float32))
-
-
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Store arrays in one file; a task that runs again replaces its file by an equal one."""
     store, base = open_store(folder)
@@ -109,51 +105,58 @@ def write_chunks(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
     return stored(picked.mapInPandas(write, "chunk string, tokens long, train_tokens long"), "suffix_tree")
 
 
-def _ask(chunk: str, keys: np.ndarray, amounts: list[np.ndarray], bits: int) -> pd.DataFrame:
-    """Rows that send ``amounts`` of the sorted, different ``keys`` to the ranges they belong to."""
-    ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+def _ask(chunk: str, keys: np.ndarray, counts: list[np.ndarray], low: int, gains: np.ndarray | None = None) -> pd.DataFrame:
+    """Rows that send whole numbers and ``gains`` of the sorted, different ``keys`` to the ranges they belong to.
+
+    A range has all keys that are equal but for their ``low`` lowest bits. Keys travel as their distances.
+    """
+    ranges, starts = np.unique(keys >> np.uint64(low), return_index=True)
     if not len(keys):  # the chunk must stay in the table
         ranges, starts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
     spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
-    table = _rounded(np.array(amounts, np.float64))
-    return pd.DataFrame({"chunk": chunk, "range": ranges.astype(np.int64), "keys": [pack_numbers(keys[a:b]) for a, b in spans],
-                         "amounts": [pack_numbers(table[:, a:b].ravel()) for a, b in spans]})
+    table, gains = np.array(counts).astype(np.int64), np.zeros(0) if gains is None else gains
+    return pd.DataFrame({"chunk": chunk, "range": ranges.astype(np.int64),
+                         "keys": [pack_numbers(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans],
+                         "counts": [pack_numbers(table[:, a:b].ravel()) for a, b in spans],
+                         "gains": [pack_numbers(gains[a:b].astype(np.float32)) for a, b in spans]})
 
 
-def _add_up(rows: pd.DataFrame, settle: Callable[[np.ndarray], np.ndarray] | None = None) -> pd.DataFrame:
-    """Totals over all chunks of what they sent to one range, in the order in which each chunk sent it.
+def _add_up(rows: pd.DataFrame, settle: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> pd.DataFrame:
+    """What each chunk needs to know about the keys it sent to one range, in the order in which it sent them.
 
-    ``settle`` turns the totals into what the chunks need to know, so that no
-    more is sent back. ``different`` is the number of keys whose first total
-    is above 0.
+    That is what ``settle`` makes of the totals over all chunks. Without it,
+    it is twice the total, and one more for the first chunk that sent the key.
+    ``different`` is the number of keys whose first total is above 0.
     """
-    keys = [unpack_numbers(k, np.uint64) for k in rows["keys"]]
-    amounts = [unpack_numbers(a, np.float64).reshape(-1, len(k)) if len(k) else None for a, k in zip(rows["amounts"], keys)]
-    sent = [a for a in amounts if a is not None]
+    rows = rows.sort_values("chunk")  # so that a task that runs again finds the same chunk first
+    keys = [np.cumsum(unpack_numbers(k, np.uint64), dtype=np.uint64) for k in rows["keys"]]
+    sent = [unpack_numbers(c, np.int64).reshape(-1, len(k)) for c, k in zip(rows["counts"], keys) if len(k)]
     if not sent:
-        return rows[["chunk", "range"]].assign(totals=pack_numbers(np.zeros(0)), different=0)
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = _rounded(np.array([np.bincount(at, column) for column in np.concatenate(sent, axis=1)]))
-    totals = settle(totals) if settle else totals
+        return rows[["chunk", "range"]].assign(totals=pack_numbers(np.zeros(0, np.int64)), different=0)
+    _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.array([np.bincount(at, column) for column in np.concatenate(sent, axis=1)]).astype(np.int64)
+    if settle:
+        answers = settle(totals, np.bincount(at, np.concatenate([unpack_numbers(g, np.float32) for g in rows["gains"]])))[at]
+    else:
+        answers = 2 * totals[0][at]
+        answers[first] += 1
     edges = np.cumsum([0] + [len(k) for k in keys])
     return rows[["chunk", "range"]].assign(
-        totals=[pack_numbers(totals[:, at[a:b]].ravel()) for a, b in zip(edges, edges[1:])],
-        different=int(np.count_nonzero(totals[0])))
+        totals=[pack_numbers(answers[a:b]) for a, b in zip(edges, edges[1:])], different=int(np.count_nonzero(totals[0])))
 
 
 def _answers(rows: pd.DataFrame) -> np.ndarray:
-    """The totals that a chunk got back, in the order of its keys."""
-    return np.concatenate([unpack_numbers(t, np.float64) for t in rows.sort_values("range")["totals"]])
+    """What a chunk got back, in the order of its keys."""
+    return np.concatenate([unpack_numbers(t, np.int64) for t in rows.sort_values("range")["totals"]])
 
 
-def _runs(hashes: np.ndarray, ends: np.ndarray, size: int, bits: int) -> np.ndarray:
-    """Hash of the ``size`` words that end at each of ``ends``: the bits of its range and 44 more."""
+def _runs(hashes: np.ndarray, ends: np.ndarray, size: int, spare: int) -> np.ndarray:
+    """Hash of the ``size`` words that end at each of ``ends``, without its ``spare`` lowest bits."""
     out, factor = np.zeros(len(ends), np.uint64), 1
     for back in range(size):
         out += hashes[ends - back] * np.uint64(factor)
         factor = factor * _STEP % (1 << 64)
-    spare = np.uint64(max(0, 20 - bits))
-    return out >> spare << spare
+    return out >> np.uint64(spare)
 
 
 def _gain(n: np.ndarray, followers: np.ndarray, single: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -187,14 +190,15 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
     n_chunks, tokens, train_tokens = chunks.agg(
         F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("train_tokens"), F.lit(0))).first()
     bits = max(4, (tokens // _RANGE_TOKENS).bit_length())
+    spare = max(0, 20 - bits)  # the hash of a run has the bits of its range and 44 more
 
-    def totals(asked: DataFrame, settle: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    def totals(asked: DataFrame, settle: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
         return asked.groupBy("range").applyInPandas(lambda rows: _add_up(rows, settle), _TOTALS)
 
-    def followers_if_kept(sums: np.ndarray) -> np.ndarray:
+    def followers_if_kept(counts: np.ndarray, repeated: np.ndarray) -> np.ndarray:
         """How many different tokens follow each context that passes the divergence test, and 0 for others."""
-        followers, single, repeated, n = np.rint(sums[0]), *sums[1:]
-        return np.where(_gain(n, followers, single, repeated) >= min_divergence * n, followers, 0.0)[None]
+        followers, single, n = counts
+        return np.where(_gain(n, followers, single, repeated) >= min_divergence * n, followers, 0)
 
     def places(chunk: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token its word's hash, its place in the text and whether it is learned from."""
@@ -208,7 +212,7 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
             order = np.argsort(chunk["hashes"])
             learned = np.repeat(~chunk["held_out"], chunk["sizes"])
             counts = np.bincount(chunk["words"], learned, len(order))
-            yield _ask(name, chunk["hashes"][order], [counts[order]], bits)
+            yield _ask(name, chunk["hashes"][order], [counts[order]], 64 - bits)
 
     words = stored(totals(chunks.repartition(max(1, n_chunks)).mapInPandas(ask_words, _ASKED)), "suffix_tree")
     different = words.select("range", "different").distinct().agg(F.coalesce(F.sum("different"), F.lit(0))).first()[0]
@@ -221,67 +225,79 @@ def score_texts(docs: DataFrame, held_out: Column, max_context: int = MAX_CONTEX
         seen = counts[chunk["words"]]
         log_p = np.log((seen + 0.5) / (train_tokens + 0.5 * (different + 1)))
         place, every = places(chunk)[1], np.arange(len(seen))
-        before = np.concatenate(([0.0], seen[:-1]))
+        before = np.concatenate(([0], seen[:-1]))
         is_open = (place > 0) & (before >= min_occurrences)
-        return {"open": is_open, "log_p": log_p[is_open], "context": before[is_open],
+        return {"at": every[is_open], "log_p": log_p[is_open], "context": before[is_open],
                 "base": sums_by_text(chunk, log_p, every), "known": sums_by_text(chunk, seen > 0, every),
                 "done": sums_by_text(chunk, log_p[~is_open], every[~is_open])}
 
-    def load(name: str, size: int) -> tuple[dict, dict, np.ndarray]:
-        """A chunk, what is known of its tokens, and where those are that a context of ``size`` may still predict."""
-        chunk, state = _load(folder, name), _load(folder, f"{name}-{size}")
-        state = first_state(chunk, state["counts"]) if size == 1 else state
-        return chunk, state, np.flatnonzero(state["open"])
-
-    def ask_runs(name: str, chunk: dict, size: int, is_open: np.ndarray) -> pd.DataFrame:
+    def next_state(chunk: dict, state: dict, size: int, n: np.ndarray, followers: np.ndarray) -> dict:
+        """Score open tokens by their context if it is kept; those with a frequent longer context stay open.
+
+        ``n`` counts the different runs of a context and its token, and ``followers`` is 0 for contexts not kept.
+        """
+        at, context, log_p = state["at"], state["context"], state["log_p"]
+        hashes, place, _ = places(chunk)
+        n = n[np.unique(_runs(hashes, at, size + 1, spare), return_inverse=True)[1]]
+        followers = followers[np.unique(_runs(hashes, at - 1, size, spare), return_inverse=True)[1]]
+        log_p = np.where(followers > 0, np.log((n + followers * np.exp(log_p)) / (context + followers)), log_p)
+        seen = np.zeros(len(hashes) + 1, np.int64)
+        seen[at + 1] = n  # how often the longer context of the next token occurs
+        is_open = (place[at] > size) & (seen[at] >= min_occurrences) & (size < max_context)
+        return state | {"at": at[is_open], "log_p": log_p[is_open], "context": seen[at[is_open]],
+                        "done": state["done"] + sums_by_text(chunk, log_p[~is_open], at[~is_open])}
+
+    def load(name: str, size: int) -> tuple[dict, dict]:
+        """A chunk and what is known of its tokens before contexts of ``size`` predict them.
+
+        Only what the chunk was told is stored, since that is much smaller than what follows from it.
+        """
+        chunk = _load(folder, name)
+        state = first_state(chunk, _load(folder, f"{name}-words")["n"])
+        for shorter in range(1, size):
+            state = next_state(chunk, state, shorter, _load(folder, f"{name}-{shorter}-runs")["n"],
+                               _load(folder, f"{name}-{shorter}-contexts")["followers"])
+        return chunk, state
+
+    def ask_runs(name: str, chunk: dict, size: int, ends: np.ndarray) -> pd.DataFrame:
         """Ask how often each open token follows its context of ``size``."""
         hashes, _, learned = places(chunk)
-        ends = np.flatnonzero(is_open)
-        runs, at = np.unique(_runs(hashes, ends, size + 1, bits), return_inverse=True)
-        return _ask(name, runs, [np.bincount(at, learned[ends], len(runs))], bits)
+        runs, at = np.unique(_runs(hashes, ends, size + 1, spare), return_inverse=True)
+        return _ask(name, runs, [np.bincount(at, learned[ends], len(runs))], 64 - bits - spare)
 
     def start(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         chunk = _load(folder, key[0])
-        counts = np.empty(len(chunk["hashes"]))
-        counts[np.argsort(chunk["hashes"])] = _answers(rows)
-        _save(folder, f"{key[0]}-1", {"counts": counts})
-        return ask_runs(key[0], chunk, 1, first_state(chunk, counts)["open"])
+        counts = np.empty(len(chunk["hashes"]), np.int64)
+        counts[np.argsort(chunk["hashes"])] = _answers(rows) >> 1
+        _save(folder, f"{key[0]}-words", {"n": counts})
+        return ask_runs(key[0], chunk, 1, first_state(chunk, counts)["at"])
 
     def ask_contexts(size: int) -> Callable:
-        """Sum over all chunks what the divergence test of each context needs."""
+        """Sum over all different runs what the divergence test of each context needs."""
         def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            chunk, state, ends = load(key[0], size)
-            hashes, _, learned = places(chunk)
-            n = _answers(rows)[np.unique(_runs(hashes, ends, size + 1, bits), return_inverse=True)[1]]
-            _save(folder, f"{key[0]}-{size}-n", {"n": n.astype(np.int64)})
-            contexts, at = np.unique(_runs(hashes, ends - 1, size, bits), return_inverse=True)
-            use = learned[ends]  # such a token counts itself, so n is at least 1
-            n, at, log_p = n[use], at[use], state["log_p"][use]
-            repeated = np.where(n > 1, np.log(np.maximum(n - 1, 1)) - log_p, 0.0)
-            return _ask(key[0], contexts, [np.bincount(at, x, len(contexts))
-                                           for x in (1 / n, n == 1, repeated, np.ones(len(n)))], bits)
+            chunk, state = load(key[0], size)
+            hashes, ends, answers = places(chunk)[0], state["at"], _answers(rows)
+            n = answers >> 1
+            _save(folder, f"{key[0]}-{size}-runs", {"n": n})
+            contexts, at = np.unique(_runs(hashes, ends - 1, size, spare), return_inverse=True)
+            # Many chunks may hold a run; the one that sent it first speaks for all.
+            own = (answers % 2 == 1) & (n > 0)
+            token = np.unique(_runs(hashes, ends, size + 1, spare), return_index=True)[1][own]
+            n, at, log_p = n[own], at[token], state["log_p"][token]
+            repeated = np.where(n > 1, n * (np.log(np.maximum(n - 1, 1)) - log_p), 0.0)
+            sums = [np.bincount(at, x, len(contexts)) for x in (np.ones(len(n)), n == 1, n, repeated)]
+            return _ask(key[0], contexts, sums[:3], 64 - bits - spare, sums[3])
         return ask
 
     def descend(size: int) -> Callable:
-        """Score open tokens by their context if it is kept; those with a frequent longer context stay open."""
+        """Go on to contexts one word longer, or return the scores after the longest."""
         def step(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            chunk, state, at = load(key[0], size)
-            context, log_p = state["context"], state["log_p"].astype(np.float64)
-            n = _load(folder, f"{key[0]}-{size}-n")["n"]
-            hashes, place, _ = places(chunk)
-            which = np.unique(_runs(hashes, at - 1, size, bits), return_inverse=True)[1]
-            followers = _answers(rows)[which]
-            log_p = np.where(followers > 0, np.log((n + followers * np.exp(log_p)) / (context + followers)), log_p)
-            seen = np.zeros(len(hashes) + 1)
-            seen[at + 1] = n  # how often the longer context of the next token occurs
-            is_open = (place[at] > size) & (seen[at] >= min_occurrences) & (size < max_context)
-            state["done"] += sums_by_text(chunk, log_p[~is_open], at[~is_open])
+            chunk, state = load(key[0], size)
+            followers = _answers(rows)
+            state = next_state(chunk, state, size, _load(folder, f"{key[0]}-{size}-runs")["n"], followers)
             if size < max_context:
-                still = np.zeros(len(hashes), bool)
-                still[at[is_open]] = True
-                _save(folder, f"{key[0]}-{size + 1}", state | {
-                    "open": still, "log_p": log_p[is_open].astype(np.float32), "context": seen[at[is_open]]})
-                return ask_runs(key[0], chunk, size + 1, still)
+                _save(folder, f"{key[0]}-{size}-contexts", {"followers": followers})
+                return ask_runs(key[0], chunk, size + 1, state["at"])
             ids = pd.array(chunk["doc_id"], "Int64")
             ids[chunk["missing"]] = pd.NA
             return pd.DataFrame({
